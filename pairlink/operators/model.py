@@ -1,9 +1,9 @@
 """Fitting, describing and applying the logistic link classifier.
 
 Fits use Spark ML (distributed gradient sums, driver-side solver steps). Stored
-models are plain rows (intercept, weights, threshold), and scoring with them is a
-column expression joined to a broadcast table of models whose row count is checked,
-so scoring stays a single JVM-side pass over the pairs.
+models are plain rows (intercept, weights, threshold); scoring with them is a column
+expression over each pair and a literal array of the models, whose row count is
+checked first, so scoring stays a single JVM-side pass over the pairs.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pairlink.functions.columns import (
     sigmoid,
 )
 
-# Largest model table that scoring broadcasts to every task.
+# Largest model (or run) table that is shipped whole to every task.
 MAX_BROADCAST_MODELS = 10_000
 
 TERM_SCHEMA = T.StructType(
@@ -173,8 +173,8 @@ def score_pairs(
 def checked_broadcast(small: DataFrame, limit: int = MAX_BROADCAST_MODELS) -> DataFrame:
     """Broadcast a side table after proving its row count is bounded.
 
-    Raises when the table is larger than ``limit``; callers then fall back to
-    processing the side table in chunks of at most ``limit`` rows.
+    Raises when the table is larger than ``limit``; callers then process the side
+    table in chunks of at most ``limit`` rows.
     """
     n = small.count()
     if n > limit:
@@ -182,21 +182,39 @@ def checked_broadcast(small: DataFrame, limit: int = MAX_BROADCAST_MODELS) -> Da
     return F.broadcast(small)
 
 
-def score_with_model_table(
+MODEL_FIELDS = ("intercept", *WEIGHT_COLUMNS, "threshold")
+
+
+def model_rows(models: DataFrame, keys: Sequence[str] = ("model_id",), limit: int = MAX_BROADCAST_MODELS) -> list:
+    """The (bounded) rows of a model table, checked against ``limit`` before collecting."""
+    side = models.select(*keys, *MODEL_FIELDS)
+    n = side.count()
+    if n > limit:
+        raise ValueError(f"model table has {n} rows; score it in chunks of at most {limit}")
+    return side.collect()
+
+
+def with_each_model(
     pairs: DataFrame,
     models: DataFrame,
-    model_keys: Sequence[str] = ("model_id",),
+    keys: Sequence[str] = ("model_id",),
     features: Sequence[str] = SIMILARITIES,
 ) -> DataFrame:
-    """Score every pair under every model of a model table in one pass.
+    """Score every pair under every model of a (size-checked) model table in one pass.
 
-    ``models`` holds intercept, w_title, w_artist, w_album and threshold per model; it
-    is broadcast (size checked), so the pair table is read once and never shuffled.
+    The models become a literal array of structs that each row explodes, so the
+    pair table is read once, never shuffled and never joined. Adds the model keys,
+    ``threshold``, ``margin``, ``score`` and ``prediction``.
     """
-    side = models.select(*model_keys, "intercept", *WEIGHT_COLUMNS, "threshold")
-    joined = pairs.join(checked_broadcast(side), how="inner")
+    rows = model_rows(models, keys)
+    if not rows:
+        raise ValueError("no models to score with")
+    fields = (*keys, *MODEL_FIELDS)
+    structs = [F.struct(*[F.lit(r[f]).alias(f) for f in fields]) for r in rows]
+    exploded = pairs.withColumn("_m", F.explode(F.array(*structs)))
+    exploded = exploded.select("*", *[F.col(f"_m.{f}").alias(f) for f in fields]).drop("_m")
     margin = linear_margin("intercept", list(WEIGHT_COLUMNS), features)
-    out = joined.withColumn("margin", margin).withColumn("score", sigmoid("margin"))
+    out = exploded.withColumn("margin", margin).withColumn("score", sigmoid("margin"))
     out = out.withColumn("prediction", link_decision("score", F.col("threshold")))
     return out.drop("intercept", *WEIGHT_COLUMNS)
 
