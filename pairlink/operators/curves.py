@@ -8,12 +8,12 @@ Instead:
 1. count links and non-links per (group, distinct score) — a partially
    pre-aggregated shuffle, so a score shared by a third of all rows is one row;
 2. cut the score axis into buckets at approximate quantiles of all scores (one
-   sketch pass; the bounds are a few thousand doubles) and assign buckets with
+   sketch-only pass; the bounds are at most 100k doubles) and assign buckets with
    ``Bucketizer`` (a JVM binary search). A bucket holds about 1/B of all rows in
    total, so no (group, bucket) window partition can grow with the table;
-3. total each (group, bucket), and turn those totals into per-bucket offsets with a
-   window over the small bucket table;
-4. finish the running sum inside each (group, bucket) window and add the offset.
+3. finish the running sum inside each (group, bucket) window;
+4. total each (group, bucket), turn those totals into per-bucket offsets with a
+   window over the small bucket table, and add each bucket's offset to its rows.
 
 The result is exact; only the bucket boundaries are approximate, and they merely
 balance the work.
@@ -31,6 +31,8 @@ from pairlink.functions.columns import f_measure_or_zero, ratio, ratio_or_zero
 
 MIN_BUCKETS = 64
 MAX_BUCKETS = 100_000
+# Largest bucket-offset table (rows) that is broadcast rather than shuffled.
+MAX_BROADCAST_OFFSETS = 2_000_000
 
 
 def _scored(df: DataFrame, by: Sequence[str], score: str, label: str) -> DataFrame:
@@ -39,19 +41,33 @@ def _scored(df: DataFrame, by: Sequence[str], score: str, label: str) -> DataFra
     return df.filter(usable).select(*by, s.cast("double").alias("s"), y.cast("double").alias("y"))
 
 
-def bucket_splits(scored: DataFrame, buckets: int | None = None) -> list[float]:
-    """Strictly increasing split points for ``Bucketizer``, at approximate quantiles."""
+def _bucket_count(scored: DataFrame, buckets: int | None) -> int:
     if buckets is None:
         buckets = scored.rdd.getNumPartitions() * 64
-    buckets = max(MIN_BUCKETS, min(MAX_BUCKETS, int(buckets)))
-    probs = [i / buckets for i in range(1, buckets)]
-    qs = scored.approxQuantile("s", probs, 1.0 / (4 * buckets))
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, int(buckets)))
+
+
+def bucket_plan(scored: DataFrame, by: Sequence[str], buckets: int | None = None) -> tuple[list[float], int]:
+    """Split points for ``Bucketizer`` at approximate quantiles of all scores, and an
+    estimate of the number of groups; both from one sketch-only pass."""
+    b = _bucket_count(scored, buckets)
+    probs = [i / b for i in range(1, b)]
+    groups = F.approx_count_distinct(F.struct(*by)) if by else F.lit(1)
+    row = scored.agg(
+        F.percentile_approx("s", probs, 4 * b).alias("q"), groups.alias("g")
+    ).collect()[0]
+    qs = row["q"] or []
     inner = sorted({q for q in qs if q == q and q not in (float("inf"), float("-inf"))})
-    return [float("-inf"), *inner, float("inf")]
+    return [float("-inf"), *inner, float("inf")], int(row["g"] or 0)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    lk, rk = left.alias("l"), right.alias("r")
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], broadcast_right: bool | None = None) -> DataFrame:
+    lk = left.alias("l")
+    rk = right.alias("r")
+    if broadcast_right is True:
+        rk = F.broadcast(rk)
+    elif broadcast_right is False:
+        rk = rk.hint("merge")
     cond = None
     for k in keys:
         c = F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}"))
@@ -76,16 +92,28 @@ def cumulative_counts(
     """
     by = list(by)
     scored = _scored(df, by, score, label)
-    splits = bucket_splits(scored, buckets)
+    splits, groups = bucket_plan(scored, by, buckets)
     per_score = scored.groupBy(*by, "s").agg(
         F.count_if(F.col("y") == 1.0).cast("bigint").alias("pos"),
         F.count_if(F.col("y") != 1.0).cast("bigint").alias("neg"),
     )
     binned = Bucketizer(splits=splits, inputCol="s", outputCol="_b").transform(per_score)
     binned = binned.withColumn("b", F.col("_b").cast("int")).drop("_b")
-    per_bucket = binned.groupBy(*by, "b").agg(
-        F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"), F.count("*").alias("bk")
+    # Running sums inside each (group, bucket): bounded window partitions.
+    in_bucket = Window.partitionBy(*by, "b").orderBy(F.desc("s"))
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = binned.select(
+        *by, "b", "s", "pos", "neg",
+        F.sum("pos").over(running).alias("in_pos"),
+        F.sum("neg").over(running).alias("in_neg"),
+        F.row_number().over(in_bucket).alias("in_k"),
+    )
+    # Bucket totals are the last running sums of each bucket; ``inside`` is already
+    # partitioned by (group, bucket), so this aggregate needs no further shuffle.
+    per_bucket = inside.groupBy(*by, "b").agg(
+        F.max("in_pos").alias("bpos"), F.max("in_neg").alias("bneg"), F.max("in_k").alias("bk")
     )
+    # Totals of the buckets above each bucket: a window over (groups x buckets) rows.
     above = Window.partitionBy(*by).orderBy(F.desc("b")).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)
     offsets = per_bucket.select(
@@ -102,17 +130,18 @@ def cumulative_counts(
         F.sum("bneg").cast("bigint").alias("N"),
         F.sum("bk").cast("bigint").alias("K"),
     )
-    in_bucket = Window.partitionBy(*by, "b").orderBy(F.desc("s"))
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = _null_safe_join(binned, offsets, [*by, "b"])
+    # The offset table has at most (groups x buckets) rows: ship it to every task when
+    # that bound is small, else join it by a shuffle on (group, bucket).
+    small = max(groups, 1) * 2 * len(splits) <= MAX_BROADCAST_OFFSETS
+    joined = _null_safe_join(inside, offsets, [*by, "b"], broadcast_right=small)
     points = joined.select(
         *by,
         F.col("s").alias("threshold"),
         "pos",
         "neg",
-        (F.col("off_pos") + F.sum("pos").over(running)).cast("bigint").alias("cum_pos"),
-        (F.col("off_neg") + F.sum("neg").over(running)).cast("bigint").alias("cum_neg"),
-        (F.col("off_k") + F.row_number().over(in_bucket)).cast("int").alias("point"),
+        (F.col("off_pos") + F.col("in_pos")).cast("bigint").alias("cum_pos"),
+        (F.col("off_neg") + F.col("in_neg")).cast("bigint").alias("cum_neg"),
+        (F.col("off_k") + F.col("in_k")).cast("int").alias("point"),
         F.col("P").cast("bigint").alias("P"),
         F.col("N").cast("bigint").alias("N"),
     )

@@ -211,7 +211,9 @@ def with_each_model(
         raise ValueError("no models to score with")
     fields = (*keys, *MODEL_FIELDS)
     structs = [F.struct(*[F.lit(r[f]).alias(f) for f in fields]) for r in rows]
-    exploded = pairs.withColumn("_m", F.explode(F.array(*structs)))
+    from pairlink.sources.storage import spread
+
+    exploded = spread(pairs).withColumn("_m", F.explode(F.array(*structs)))
     exploded = exploded.select("*", *[F.col(f"_m.{f}").alias(f) for f in fields]).drop("_m")
     margin = linear_margin("intercept", list(WEIGHT_COLUMNS), features)
     out = exploded.withColumn("margin", margin).withColumn("score", sigmoid("margin"))

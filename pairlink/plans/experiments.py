@@ -40,7 +40,7 @@ from pairlink.functions.columns import (
 from pairlink.operators.metrics import with_binary_metrics
 from pairlink.operators.model import fit_pipeline, model_weights
 from pairlink.operators.split import SPLIT_OUTPUT, first_rows_per_class, train_probability
-from pairlink.sources.storage import materialize
+from pairlink.sources.storage import materialize, spread
 
 POOL = "all"
 
@@ -237,7 +237,8 @@ def evaluate_runs(
 def _evaluate_chunk(rows, samples, side, test_sets, pool, features):
     sets = sorted(test_sets)
     test_col = F.explode(F.array(F.col("dataset"), F.lit(pool))).alias("test_set")
-    tested = rows.select(test_col, "label", *features).filter(F.col("test_set").isin(sets))
+    tested = spread(rows.select("dataset", "label", *features)).select(test_col, "label", *features)
+    tested = tested.filter(F.col("test_set").isin(sets))
     full = tested.join(side, "test_set").select(
         "run_id", "label", _predicted(features).alias("pred"), F.lit(1).alias("w")
     )

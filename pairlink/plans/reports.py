@@ -12,6 +12,7 @@ pair rows on the executors, and writes small result tables:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -179,12 +180,15 @@ def random_split_sweep(
         "overwrite"
     ).parquet(f"{out_dir}/pooled_roc")
 
-    tuning = []
-    for size in sizes:
+    def search(size):
         key = ex.SampleSpec("random", ex.POOL, size, seed).key
         sample = res.samples.filter(F.col("sample_id") == key).drop("sample_id")
         grid_table, _ = model.cross_validate(model.fold_by_hash(sample, 3, seed), reg_grid, max_iter=10)
-        tuning.append(grid_table.withColumn("sample_size", F.lit(size)))
+        return grid_table.withColumn("sample_size", F.lit(size))
+
+    # Each search is a chain of small Spark jobs on a checkpointed sample; run them side by side.
+    with ThreadPoolExecutor(max_workers=len(sizes)) as pool:
+        tuning = list(pool.map(search, sizes))
     out = tuning[0]
     for t in tuning[1:]:
         out = out.unionByName(t)

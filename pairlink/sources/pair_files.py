@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from pairlink.sources.storage import spread
+
 # Header names of the similarity fields in delivered files, and our column names.
 FIELD_NAMES = {
     "left_id": "left_id",
@@ -88,7 +90,7 @@ def dataset_of(file_name: F.Column) -> F.Column:
 def _data_lines(lines: DataFrame) -> DataFrame:
     """Non-header, non-blank lines with their delivery's header and split fields."""
     clean = _clean(F.col("line"))
-    body = lines.filter((F.col("line_no") > 1) & (F.trim(clean) != F.lit(""))).select(
+    body = spread(lines.filter((F.col("line_no") > 1) & (F.trim(clean) != F.lit("")))).select(
         "file_name", "received_at", "line_no", "line", F.split(clean, ";", -1).alias("fields")
     )
     return body.join(_headers(lines), ["file_name", "received_at"], "inner")

@@ -43,3 +43,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over the session's parallelism when the input has fewer partitions.
+
+    Used before CPU-heavy expansions (scoring under many models or runs, line parsing).
+    A large table already has at least that many partitions and is left untouched.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
