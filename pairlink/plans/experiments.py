@@ -111,6 +111,7 @@ def draw_samples(rows: DataFrame, specs: Sequence[SampleSpec], pool: str = POOL)
     ``rows`` are complete, labelled pairs with the split output columns.
     """
     cols = list(SPLIT_OUTPUT)
+    rows = spread(rows)
     parts: list[DataFrame] = []
     first_n = [s for s in specs if s.method == "first_n"]
     if first_n:
@@ -119,9 +120,17 @@ def draw_samples(rows: DataFrame, specs: Sequence[SampleSpec], pool: str = POOL)
         set_col = F.explode(F.array(F.col("dataset"), F.lit(pool))).alias("train_set")
         tagged = rows.select(set_col, *cols).filter(F.col("train_set").isin(sets))
         top = first_rows_per_class(tagged, k_max, by=["train_set"], order=["row_order", "dataset"])
-        for s in first_n:
-            keep = (F.col("train_set") == F.lit(s.train_set)) & (F.col("rn") <= F.lit(s.sample_size // 2))
-            parts.append(top.filter(keep).select(F.lit(s.key).alias("sample_id"), *cols))
+        # One pass over the trimmed rows: each row lists every sample it belongs to
+        # (a smaller sample is a prefix of a larger one).
+        member_of = [
+            F.when(
+                (F.col("train_set") == F.lit(s.train_set)) & (F.col("rn") <= F.lit(s.sample_size // 2)),
+                F.lit(s.key),
+            )
+            for s in first_n
+        ]
+        drawn = top.select(F.explode(F.array(*member_of)).alias("sample_id"), *cols)
+        parts.append(drawn.filter(F.col("sample_id").isNotNull()))
     random = [s for s in specs if s.method == "random"]
     if random:
         sizes = {
@@ -146,7 +155,7 @@ def draw_samples(rows: DataFrame, specs: Sequence[SampleSpec], pool: str = POOL)
     # A shuffle of the small sample (not coalesce, which would also shrink the scan's
     # parallelism): about 100k sample rows per partition.
     expected = sum(s.sample_size for s in specs)
-    return materialize(out.repartition(max(1, -(-expected // 100_000))))
+    return materialize(out.repartition(max(1, -(-expected // 100_000))), "training-samples")
 
 
 def sample_class_counts(samples: DataFrame) -> dict[str, tuple[int, int]]:
@@ -163,9 +172,13 @@ def fit_models(
     fits: Sequence[FitSpec],
     counts: dict[str, tuple[int, int]],
     features: Sequence[str] = SIMILARITIES,
-    parallelism: int = 4,
+    parallelism: int = 16,
 ) -> dict[str, PipelineModel]:
-    """One Spark ML pipeline fit per distinct FitSpec, several at a time."""
+    """One Spark ML pipeline fit per distinct FitSpec, several at a time.
+
+    Each fit reads a small sample and runs a chain of small jobs, so fits are
+    submitted from a thread pool and share the cluster.
+    """
     for f in fits:
         links, non_links = counts.get(f.sample.key, (0, 0))
         if links == 0 or non_links == 0:
@@ -270,7 +283,7 @@ def run_experiments(
     runs: Sequence[RunSpec],
     pool: str = POOL,
     features: Sequence[str] = SIMILARITIES,
-    parallelism: int = 4,
+    parallelism: int = 16,
 ) -> ExperimentResult:
     """Draw samples, fit each distinct model once, evaluate every run.
 

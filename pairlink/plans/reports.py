@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pairlink.functions.columns import SIMILARITIES, WEIGHT_COLUMNS
+from pairlink.functions.columns import SIMILARITIES, WEIGHT_COLUMNS, link_decision, sigmoid
 from pairlink.operators import curves, metrics, model
 from pairlink.operators.split import usable_rows
 from pairlink.plans import experiments as ex
@@ -251,14 +251,34 @@ def write_model_reports(pairs: DataFrame, models: DataFrame, out_dir: str) -> Da
 
 
 def saved_model_evaluation(pairs: DataFrame, models: DataFrame) -> DataFrame:
-    """Confusion cells, link-class metrics and exact ROC area of every stored model on every dataset."""
+    """Confusion cells, link-class metrics and exact ROC area of every stored model on every dataset.
+
+    The decision is a function of the margin, so the confusion cells come from the
+    same per-(model, dataset, margin) counts as the ROC area: one scoring pass.
+    """
     rows = usable_rows(pairs).select("dataset", "label", *SIMILARITIES)
-    scored = model.with_each_model(rows, models)
-    by = ["model_id", "dataset"]
-    counts = metrics.with_binary_metrics(metrics.confusion_counts(scored, by))
-    area = curves.roc_auc(scored, by, "margin", "label").select(*by, "roc_auc")
-    return counts.join(area, by, "left").select(
-        "model_id", "dataset", "n", "tp", "tn", "fp", "fn", "precision", "recall", "f1", "accuracy", "roc_auc"
+    scored = model.with_each_model(rows, models).withColumnRenamed("threshold", "cutoff")
+    points, _ = curves.cumulative_counts(scored, ["model_id", "dataset", "cutoff"], "margin", "label")
+    predicted = link_decision(sigmoid("threshold"), F.col("cutoff")) == 1.0
+
+    def cells(cond, col):
+        return F.coalesce(F.sum(F.when(cond, F.col(col))), F.lit(0)).cast("bigint")
+
+    per_group = points.groupBy("model_id", "dataset").agg(
+        cells(predicted, "pos").alias("tp"),
+        cells(~predicted, "neg").alias("tn"),
+        cells(predicted, "neg").alias("fp"),
+        cells(~predicted, "pos").alias("fn"),
+        F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0)).alias("_area"),
+        F.first("P").alias("_links"),
+        F.first("N").alias("_non_links"),
+    )
+    counts = metrics.with_binary_metrics(
+        per_group.withColumn("n", F.col("tp") + F.col("tn") + F.col("fp") + F.col("fn"))
+    )
+    return counts.select(
+        "model_id", "dataset", "n", "tp", "tn", "fp", "fn", "precision", "recall", "f1", "accuracy",
+        F.try_divide(F.col("_area"), (F.col("_links") * F.col("_non_links")).cast("double")).alias("roc_auc"),
     )
 
 

@@ -35,14 +35,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/pairlink/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute df once and cut its lineage with a reliable checkpoint.
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Compute df once, write it as a Parquet table in the shared folder, read it back.
 
-    Used for small, reused intermediates (training samples, cut-offs), so each
-    later action reads the checkpoint instead of recomputing from the source.
+    Used for small, reused intermediates (training samples), so each later action
+    reads the written table instead of recomputing from the source. Unlike an eager
+    ``checkpoint()``, this computes df only once, and the copy survives executor loss.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:
