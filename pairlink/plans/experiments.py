@@ -39,7 +39,7 @@ from pairlink.functions.columns import (
 )
 from pairlink.operators.metrics import with_binary_metrics
 from pairlink.operators.model import fit_pipeline, model_weights
-from pairlink.operators.split import SPLIT_OUTPUT, first_rows_per_class, train_probability
+from pairlink.operators.split import SPLIT_OUTPUT, first_rows_per_class, train_probability, window_limit
 from pairlink.sources.storage import materialize, spread
 
 POOL = "all"
@@ -114,12 +114,14 @@ def draw_samples(rows: DataFrame, specs: Sequence[SampleSpec], pool: str = POOL)
     rows = spread(rows)
     parts: list[DataFrame] = []
     first_n = [s for s in specs if s.method == "first_n"]
-    if first_n:
-        sets = sorted({s.train_set for s in first_n})
-        k_max = max(s.sample_size // 2 for s in first_n)
-        set_col = F.explode(F.array(F.col("dataset"), F.lit(pool))).alias("train_set")
+    limit = window_limit(rows.sparkSession)
+    set_col = F.explode(F.array(F.col("dataset"), F.lit(pool))).alias("train_set")
+    order = ["row_order", "dataset"]
+    small = [s for s in first_n if s.sample_size // 2 <= limit]
+    if small:
+        sets = sorted({s.train_set for s in small})
         tagged = rows.select(set_col, *cols).filter(F.col("train_set").isin(sets))
-        top = first_rows_per_class(tagged, k_max, by=["train_set"], order=["row_order", "dataset"])
+        top = first_rows_per_class(tagged, max(s.sample_size // 2 for s in small), by=["train_set"], order=order)
         # One pass over the trimmed rows: each row lists every sample it belongs to
         # (a smaller sample is a prefix of a larger one).
         member_of = [
@@ -127,10 +129,15 @@ def draw_samples(rows: DataFrame, specs: Sequence[SampleSpec], pool: str = POOL)
                 (F.col("train_set") == F.lit(s.train_set)) & (F.col("rn") <= F.lit(s.sample_size // 2)),
                 F.lit(s.key),
             )
-            for s in first_n
+            for s in small
         ]
         drawn = top.select(F.explode(F.array(*member_of)).alias("sample_id"), *cols)
         parts.append(drawn.filter(F.col("sample_id").isNotNull()))
+    for s in first_n:
+        if s.sample_size // 2 > limit:
+            tagged = rows.select(set_col, *cols).filter(F.col("train_set") == F.lit(s.train_set))
+            top = first_rows_per_class(tagged, s.sample_size // 2, by=["train_set"], order=order)
+            parts.append(top.select(F.lit(s.key).alias("sample_id"), *cols))
     random = [s for s in specs if s.method == "random"]
     if random:
         sizes = {

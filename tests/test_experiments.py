@@ -78,3 +78,16 @@ def test_evaluation_plan_has_no_python_and_one_shuffle_of_rows(pairs):
     plan = res.results._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_large_samples_take_the_banded_path_with_equal_results(spark, pairs):
+    rows = split.usable_rows(pairs)
+    fit = ex.FitSpec(ex.SampleSpec("first_n", "1_2", 400), 10, 0.0)
+    runs = [ex.RunSpec(1, fit, "1_2"), ex.RunSpec(2, fit, "all")]
+    expected = sorted(tuple(r) for r in ex.run_experiments(rows, runs).results.select("run_id", "train_links", "test_links", "test_non_links").collect())
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "50")
+    try:
+        got = sorted(tuple(r) for r in ex.run_experiments(rows, runs).results.select("run_id", "train_links", "test_links", "test_non_links").collect())
+    finally:
+        spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
+    assert got == expected

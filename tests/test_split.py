@@ -85,3 +85,21 @@ def test_class_and_split_counts(spark, tiny_tables):
     sc = {(r.split, r.label): r.n for r in split.split_counts(split.split_first_n(pairs, "1_2", 100)).collect()}
     assert sc[("train", 1.0)] == 50 and sc[("train", 0.0)] == 50
     assert sc[(None, None)] == sc[("train", None)] + sc[("test", None)]
+
+
+def test_large_k_path_equals_window(spark, small_tables):
+    """Above the window group limit the banded path gives exactly the same first rows."""
+    pairs = spark.read.parquet(f"{small_tables}/link_pairs.parquet")
+    rows = split.usable_rows(pairs, "1_2").select(*split.SPLIT_OUTPUT)
+    expected = sorted((r.label, r.row_order) for r in split.first_rows_per_class(rows, 300).collect())
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "10")
+    try:
+        got_rows = split.first_rows_per_class(rows, 300)
+        plan = got_rows._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r.label, r.row_order) for r in got_rows.collect())
+        tagged = split.split_first_n(pairs, "1_2", 600).filter("split = 'train'").count()
+    finally:
+        spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
+    assert got == expected
+    assert tagged == 600
+    assert "WindowGroupLimit" not in plan
