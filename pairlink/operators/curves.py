@@ -35,7 +35,15 @@ MAX_BUCKETS = 100_000
 MAX_BROADCAST_OFFSETS = 2_000_000
 
 
+# Column names the curve computations use for themselves; grouping columns must differ.
+RESERVED = {"s", "y", "b", "pos", "neg", "in_pos", "in_neg", "in_k", "bpos", "bneg", "bk",
+            "off_pos", "off_neg", "off_k", "p", "n", "k", "threshold", "point", "cum_pos", "cum_neg"}
+
+
 def _scored(df: DataFrame, by: Sequence[str], score: str, label: str) -> DataFrame:
+    clash = sorted(c for c in by if c.lower() in RESERVED)
+    if clash:
+        raise ValueError(f"grouping columns {clash} clash with curve column names; rename them first")
     s, y = F.col(score), F.col(label)
     usable = s.isNotNull() & ~F.isnan(s) & y.isNotNull()
     return df.filter(usable).select(*by, s.cast("double").alias("s"), y.cast("double").alias("y"))

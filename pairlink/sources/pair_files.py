@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -115,6 +115,38 @@ def _parsed(data: DataFrame) -> DataFrame:
     )
 
 
+def read_delivered_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Delivered files on disk as lines: (file_name, line_no, line, received_at).
+
+    ``received_at`` is the file's modification time. Line numbers are exact without
+    ranking a whole file in one task: lines are numbered inside each file split (a
+    split is at most ``spark.sql.files.maxPartitionBytes``, and a line belongs to
+    exactly one split), then shifted by the line count of the file's earlier splits.
+    """
+    raw = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("seq"),
+        F.col("value").alias("line"),
+    )
+    in_block = Window.partitionBy("path", "block").orderBy("seq")
+    numbered = raw.withColumn("idx", F.row_number().over(in_block))
+    blocks = numbered.groupBy("path", "block").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("path", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    lines = numbered.join(offsets, ["path", "block"])
+    return lines.select(
+        "file_name", (F.col("offset") + F.col("idx")).cast("bigint").alias("line_no"), "line", "received_at"
+    )
+
+
+def read_pair_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Typed pair rows from ';'-separated files on disk, fields matched by header name."""
+    return read_pairs(read_delivered_files(spark, paths))
+
+
 def read_pairs(lines: DataFrame) -> DataFrame:
     """Typed pair rows from every delivery; repeated lines and deliveries stay repeated."""
     return _parsed(_data_lines(lines)).select(*PARSED_COLUMNS)

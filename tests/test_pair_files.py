@@ -132,3 +132,45 @@ def test_delivery_report(lines):
     a = rep["pairs_1_3"]
     assert (a.data_lines, a.loaded_lines, a.rejected_lines) == (9, 5, 4)
     assert a.late is True  # arrived 2026-03-01, batch day 2026-02-20
+
+
+def test_csv_files_on_disk_read_by_header_name(spark, tmp_path):
+    # Made-up delivered files written to disk: columns in two orders, a byte-order
+    # mark, Windows line ends, a decimal comma, NaN and a missing verdict.
+    folder = tmp_path / "delivered"
+    folder.mkdir()
+    (folder / "pairs_1_2_a_2026-01-05.csv").write_bytes(
+        "﻿left_id;right_id;verified;title-title;artist-artist;album-album\r\n"
+        "1;101;true;1.0;0.9;0.8\r\n2;102;false;0.2;0.1;0.0\r\n3;103;TRUE;0.7;1;0.6\r\n"
+        "4;104;true;0.9;0.8;\r\n5;105;;0.5;0.5;0.5\r\n6;106;false;NaN;0.3;0.2\r\n"
+        "7;107;false;0,4;0.3;0.2\r\n8;108;false;0.6;0.2;0.1\r\n8;108;false;0.6;0.2;0.1\r\n".encode()
+    )
+    (folder / "pairs_1_3_b_2026-01-06.csv").write_text(
+        "left_id;right_id;verified;title-title;album-album;artist-artist\n9;109;true;0.9;0.1;0.2\n"
+    )
+    rows = pair_files.read_pair_csv(spark, str(folder)).collect()
+    assert len(rows) == 10
+    by_line = {(r.dataset, r.row_order): r for r in rows}
+    assert by_line[("1_2", 2)].left_id == 1 and by_line[("1_2", 10)].left_id == 8
+    assert by_line[("1_3", 2)].artist_sim == 0.2 and by_line[("1_3", 2)].album_sim == 0.1
+    from pairlink.operators.prepare import drop_incomplete
+
+    kept = sorted(r.left_id for r in drop_incomplete(pair_files.read_pair_csv(spark, str(folder))).collect())
+    assert kept == [1, 2, 3, 8, 8, 9]
+
+
+def test_line_numbers_survive_many_splits(spark, tmp_path):
+    # Made-up file large enough to be read in several splits.
+    path = tmp_path / "pairs_1_4_big_2026-02-01.csv"
+    body = "".join(f"{i};{i + 1000};{'true' if i % 3 == 0 else 'false'};0.5;0.5;0.5\n" for i in range(1, 20001))
+    path.write_text("left_id;right_id;verified;title-title;artist-artist;album-album\n" + body)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        lines = pair_files.read_delivered_files(spark, str(path))
+        parts = spark.read.text(str(path)).rdd.getNumPartitions()
+        got = [(r.line_no, r.line) for r in lines.orderBy("line_no").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert parts > 1
+    assert [n for n, _ in got] == list(range(1, 20002))
+    assert all(line.startswith(f"{n - 1};") for n, line in got[1:])
