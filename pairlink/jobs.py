@@ -452,6 +452,23 @@ def save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def model_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the stored first-N and random 1_2 models (1000 pairs) agree and disagree."""
+    return reports.model_disagreement(
+        _pairs(spark, tables_dir), read_link_models(spark, tables_dir), "first_n_1_2_1000", "random_1_2_1000"
+    )
+
+
+def threshold_for_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored model and dataset, the lowest probability threshold with link precision of at least 0.9."""
+    return reports.threshold_for_precision(_pairs(spark, tables_dir), read_link_models(spark, tables_dir), 0.9)
+
+
+def seed_spread_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout on 1_2 with random splits over five seeds per size: mean and spread of the metrics."""
+    return reports.seed_spread_sweep(_pairs(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- streams
 
 

@@ -346,3 +346,76 @@ def save_experiment_models(pairs: DataFrame, grid: DataFrame, out_dir: str) -> D
         links, non_links = counts[f.sample.key]
         out.append((name, path, links, non_links, *[w[c] for c in ("intercept", *WEIGHT_COLUMNS, "threshold")]))
     return pairs.sparkSession.createDataFrame(out, SAVED_MODELS_SCHEMA)
+
+
+def model_disagreement(pairs: DataFrame, models: DataFrame, model_a: str, model_b: str) -> DataFrame:
+    """Per dataset, how often two stored models are right or wrong together (McNemar cells).
+
+    Both models score each complete pair in the same projection: one pass, no join.
+    """
+    picked = {}
+    for name in (model_a, model_b):
+        row = models.filter(F.col("model_name") == name).orderBy("model_id").limit(1).collect()
+        if not row:
+            raise ValueError(f"no stored model named {name}")
+        picked[name] = row[0]
+    rows = usable_rows(pairs)
+
+    def right(r):
+        margin = F.lit(r["intercept"])
+        for w, x in zip(WEIGHT_COLUMNS, SIMILARITIES, strict=True):
+            margin = margin + F.lit(r[w]) * F.col(x)
+        return link_decision(sigmoid(margin), r["threshold"]) == F.col("label")
+
+    a, b = right(picked[model_a]), right(picked[model_b])
+    out = rows.groupBy("dataset").agg(
+        F.count("*").alias("n"),
+        F.count_if(a & b).cast("bigint").alias("both_right"),
+        F.count_if(a & ~b).cast("bigint").alias("only_a_right"),
+        F.count_if(~a & b).cast("bigint").alias("only_b_right"),
+        F.count_if(~a & ~b).cast("bigint").alias("both_wrong"),
+    )
+    return out.select(
+        "dataset", F.lit(model_a).alias("model_a"), F.lit(model_b).alias("model_b"),
+        "n", "both_right", "only_a_right", "only_b_right", "both_wrong",
+    )
+
+
+def threshold_for_precision(pairs: DataFrame, models: DataFrame, target: float = 0.9) -> DataFrame:
+    """Per stored model and dataset: the smallest probability threshold whose link
+    precision reaches ``target`` (so the largest recall among such thresholds)."""
+    rows = usable_rows(pairs).select("dataset", "label", *SIMILARITIES)
+    scored = model.with_each_model(rows, models)
+    points, _ = curves.cumulative_counts(scored, ["model_id", "dataset"], "score", "label")
+    summary = points.select(
+        "model_id", "dataset", "threshold",
+        (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("precision"),
+        F.coalesce(F.try_divide(F.col("cum_pos").cast("double"), F.col("P").cast("double")), F.lit(0.0)).alias("recall"),
+    ).filter(F.col("precision") >= F.lit(float(target)))
+    best = summary.groupBy("model_id", "dataset").agg(F.min_by(F.struct("threshold", "precision", "recall"), "threshold").alias("b"))
+    return best.select("model_id", "dataset", "b.threshold", "b.precision", "b.recall")
+
+
+def seed_spread_sweep(
+    pairs: DataFrame, sizes=SIZES, seeds=(12345, 12346, 12347, 12348, 12349), dataset: str = "1_2"
+) -> DataFrame:
+    """Random-split holdout on one dataset repeated over seeds: mean and spread of
+    precision, recall and F1 per size, to show how noisy a learning curve is."""
+    rows = usable_rows(pairs)
+    runs, run_id = [], 1
+    for size in sizes:
+        for seed in seeds:
+            fit = ex.FitSpec(ex.SampleSpec("random", dataset, size, seed), 10, 0.0)
+            runs.append(ex.RunSpec(run_id, fit, dataset))
+            run_id += 1
+    res = ex.run_experiments(rows, runs)
+    table = tag_runs(res.results, runs)
+    return table.groupBy("sample_size").agg(
+        F.count("*").cast("int").alias("runs"),
+        F.avg("precision").alias("mean_precision"),
+        F.stddev_samp("precision").alias("sd_precision"),
+        F.avg("recall").alias("mean_recall"),
+        F.stddev_samp("recall").alias("sd_recall"),
+        F.avg("f1").alias("mean_f1"),
+        F.stddev_samp("f1").alias("sd_f1"),
+    )
