@@ -95,7 +95,8 @@ def cumulative_counts(
     """Per group and distinct score: counts at the score and at or above it.
 
     Returns (points, totals). ``points``: *by, threshold, pos, neg, cum_pos, cum_neg,
-    point (1 for the highest score), P, N. ``totals``: *by, P, N, K (distinct scores).
+    point (1 for the highest score), and the group's P, N and K (distinct scores) on
+    every row. ``totals``: *by, P, N, K, one row per group, taken from ``points``.
     Rows with a null label or a null or NaN score are left out.
     """
     by = list(by)
@@ -132,11 +133,7 @@ def cumulative_counts(
         F.coalesce(F.sum("bk").over(above), F.lit(0)).alias("off_k"),
         F.sum("bpos").over(whole).alias("P"),
         F.sum("bneg").over(whole).alias("N"),
-    )
-    totals = per_bucket.groupBy(*by).agg(
-        F.sum("bpos").cast("bigint").alias("P"),
-        F.sum("bneg").cast("bigint").alias("N"),
-        F.sum("bk").cast("bigint").alias("K"),
+        F.sum("bk").over(whole).alias("K"),
     )
     # The offset table has at most (groups x buckets) rows: ship it to every task when
     # that bound is small, else join it by a shuffle on (group, bucket).
@@ -152,10 +149,56 @@ def cumulative_counts(
         (F.col("off_k") + F.col("in_k")).cast("int").alias("point"),
         F.col("P").cast("bigint").alias("P"),
         F.col("N").cast("bigint").alias("N"),
+        F.col("K").cast("int").alias("K"),
     )
+    totals = points.filter(F.col("point") == 1).select(*by, "P", "N", F.col("K").cast("bigint").alias("K"))
     return points, totals
 
 
+def _expand(points: DataFrame, by: Sequence[str], parts: list) -> DataFrame:
+    """Each points row becomes its own curve point(s) plus any end points it anchors.
+
+    ``parts`` are struct columns (null when not emitted); one pass, no union of
+    separately computed branches.
+    """
+    rows = points.select(*by, F.explode(F.array(*parts)).alias("_r"))
+    return rows.filter(F.col("_r").isNotNull()).select(*by, "_r.*")
+
+
+def _pt(point, threshold, x_name, x, y_name, y, curve=None):
+    fields = [] if curve is None else [F.lit(curve).alias("curve")]
+    fields += [
+        F.col(point).cast("int").alias("point") if isinstance(point, str) else point.cast("int").alias("point"),
+        (F.col(threshold) if isinstance(threshold, str) else threshold).cast("double").alias("threshold"),
+        x.cast("double").alias(x_name),
+        y.cast("double").alias(y_name),
+    ]
+    return F.struct(*fields)
+
+
+def _null():
+    return F.lit(None).cast("double")
+
+
+def _roc_parts(curve=None, x="fpr", y="tpr"):
+    fpr, tpr = ratio_or_zero("cum_neg", "N"), ratio_or_zero("cum_pos", "P")
+    return [
+        _pt("point", "threshold", x, fpr, y, tpr, curve),
+        F.when(F.col("point") == 1, _pt(F.lit(0), _null(), x, F.lit(0.0), y, F.lit(0.0), curve)),
+        F.when(F.col("point") == F.col("K"), _pt(F.col("K") + 1, _null(), x, F.lit(1.0), y, F.lit(1.0), curve)),
+    ]
+
+
+def _pr_parts(curve=None, first_precision_one=True, x="recall", y="precision"):
+    recall = ratio_or_zero("cum_pos", "P")
+    precision = ratio_or_zero("cum_pos", F.col("cum_pos") + F.col("cum_neg"))
+    first = F.lit(1.0) if first_precision_one else precision
+    return [
+        _pt("point", "threshold", x, recall, y, precision, curve),
+        F.when(F.col("point") == 1, _pt(F.lit(0), _null(), x, F.lit(0.0), y, first, curve)),
+    ]
+
+
 def roc_curve(
     df: DataFrame, by: Sequence[str] = (), score: str = "score", label: str = "label", buckets=None
 ) -> DataFrame:
@@ -164,20 +207,8 @@ def roc_curve(
     A row is a predicted link at threshold t when its score is >= t; a ratio with a
     zero denominator is 0. Points are numbered 0..K+1.
     """
-    points, totals = cumulative_counts(df, by, score, label, buckets)
-    body = points.select(
-        *by,
-        "point",
-        "threshold",
-        ratio_or_zero("cum_neg", "N").alias("fpr"),
-        ratio_or_zero("cum_pos", "P").alias("tpr"),
-    )
-    null = F.lit(None).cast("double")
-    start = totals.select(*by, F.lit(0).alias("point"), null.alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
-    end = totals.select(
-        *by, (F.col("K") + 1).cast("int").alias("point"), null.alias("threshold"), F.lit(1.0).alias("fpr"), F.lit(1.0).alias("tpr")
-    )
-    return start.unionByName(body).unionByName(end)
+    points, _ = cumulative_counts(df, by, score, label, buckets)
+    return _expand(points, by, _roc_parts())
 
 
 def pr_curve(
@@ -193,21 +224,8 @@ def pr_curve(
     The first point has precision 1, or with ``first_precision_one=False`` the
     precision of the first threshold (the newer convention).
     """
-    points, totals = cumulative_counts(df, by, score, label, buckets)
-    body = points.select(
-        *by,
-        "point",
-        "threshold",
-        ratio_or_zero("cum_pos", "P").alias("recall"),
-        ratio_or_zero("cum_pos", F.col("cum_pos") + F.col("cum_neg")).alias("precision"),
-    )
-    null = F.lit(None).cast("double")
-    if first_precision_one:
-        start = totals.select(*by, F.lit(0).alias("point"), null.alias("threshold"), F.lit(0.0).alias("recall"), F.lit(1.0).alias("precision"))
-    else:
-        first = body.filter(F.col("point") == 1).select(*by, "precision")
-        start = first.select(*by, F.lit(0).alias("point"), null.alias("threshold"), F.lit(0.0).alias("recall"), "precision")
-    return start.unionByName(body)
+    points, _ = cumulative_counts(df, by, score, label, buckets)
+    return _expand(points, by, _pr_parts(first_precision_one=first_precision_one))
 
 
 def threshold_summary(
@@ -239,16 +257,14 @@ def roc_auc(
 
     links, non_links and roc_auc; the area is null when a class is empty.
     """
-    points, totals = cumulative_counts(df, by, score, label, buckets)
+    points, _ = cumulative_counts(df, by, score, label, buckets)
     area = points.groupBy(*by).agg(
-        F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0)).alias("_area")
+        F.first("P").alias("links"),
+        F.first("N").alias("non_links"),
+        F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0)).alias("_area"),
     )
-    joined = _null_safe_join(totals, area, list(by))
-    return joined.select(
-        *by,
-        F.col("P").alias("links"),
-        F.col("N").alias("non_links"),
-        ratio("_area", F.col("P") * F.col("N")).alias("roc_auc"),
+    return area.select(
+        *by, "links", "non_links", ratio("_area", F.col("links") * F.col("non_links")).alias("roc_auc")
     )
 
 
@@ -302,12 +318,7 @@ def decision_curves(
 ) -> DataFrame:
     """ROC ('roc') and precision-recall ('pr') points of a 0/1 decision used as the score.
 
-    Columns: *by, curve, point, threshold, x, y.
+    Columns: *by, curve, point, threshold, x, y. Both curves come from one pass.
     """
-    roc = roc_curve(df, by, decision, label, buckets=MIN_BUCKETS).select(
-        *by, F.lit("roc").alias("curve"), "point", "threshold", F.col("fpr").alias("x"), F.col("tpr").alias("y")
-    )
-    pr = pr_curve(df, by, decision, label, buckets=MIN_BUCKETS).select(
-        *by, F.lit("pr").alias("curve"), "point", "threshold", F.col("recall").alias("x"), F.col("precision").alias("y")
-    )
-    return roc.unionByName(pr)
+    points, _ = cumulative_counts(df, by, decision, label, buckets=MIN_BUCKETS)
+    return _expand(points, by, _roc_parts("roc", "x", "y") + _pr_parts("pr", True, "x", "y"))
