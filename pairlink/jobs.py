@@ -275,8 +275,9 @@ def ingest_pair_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _first_n_sample(spark, tables_dir, dataset="1_2", size=1000) -> DataFrame:
     rows = _usable(spark, tables_dir).filter(F.col("dataset") == dataset)
-    sample = split.first_rows_per_class(rows, size // 2).drop("rn")
-    return storage.materialize(sample.repartition(1))
+    sample = storage.materialize(split.first_rows_per_class(rows, size // 2).drop("rn").repartition(1), "sample")
+    model.check_trainable(sample)
+    return sample
 
 
 def fit_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:

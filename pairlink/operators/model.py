@@ -24,7 +24,6 @@ from pairlink.functions.columns import (
     PAIR_KEYS,
     SIMILARITIES,
     WEIGHT_COLUMNS,
-    label_from_verdict,
     link_decision,
     linear_margin,
     sigmoid,
@@ -170,28 +169,15 @@ def score_pairs(
     return out.withColumn("prediction", link_decision("score", weights.get("threshold", 0.5)))
 
 
-def checked_broadcast(small: DataFrame, limit: int = MAX_BROADCAST_MODELS) -> DataFrame:
-    """Broadcast a side table after proving its row count is bounded.
-
-    Raises when the table is larger than ``limit``; callers then process the side
-    table in chunks of at most ``limit`` rows.
-    """
-    n = small.count()
-    if n > limit:
-        raise ValueError(f"side table has {n} rows, more than the broadcast limit {limit}")
-    return F.broadcast(small)
-
-
 MODEL_FIELDS = ("intercept", *WEIGHT_COLUMNS, "threshold")
 
 
 def model_rows(models: DataFrame, keys: Sequence[str] = ("model_id",), limit: int = MAX_BROADCAST_MODELS) -> list:
     """The (bounded) rows of a model table, checked against ``limit`` before collecting."""
-    side = models.select(*keys, *MODEL_FIELDS)
-    n = side.count()
-    if n > limit:
-        raise ValueError(f"model table has {n} rows; score it in chunks of at most {limit}")
-    return side.collect()
+    rows = models.select(*keys, *MODEL_FIELDS).limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"model table has more than {limit} rows; score it in chunks of at most {limit}")
+    return rows
 
 
 def with_each_model(
@@ -287,7 +273,3 @@ def cross_validate(
     schema = "reg_param double, mean_auc double, is_best boolean"
     table = train.sparkSession.createDataFrame(rows, schema)
     return table, cv_model.bestModel
-
-
-def label_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn("label", label_from_verdict("verified"))

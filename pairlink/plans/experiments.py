@@ -331,11 +331,11 @@ def run_experiments(
 
 def runs_from_table(grid: DataFrame, limit: int = 100_000) -> list[RunSpec]:
     """Turn an experiment grid table into run specs (the grid is a small, bounded table)."""
-    n = grid.count()
-    if n > limit:
-        raise ValueError(f"experiment grid has {n} rows; split it into grids of at most {limit}")
+    rows = grid.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"experiment grid has more than {limit} rows; split it into grids of at most {limit}")
     out = []
-    for r in grid.collect():
+    for r in rows:
         seed = r["seed"] if r["split_method"] == "random" else None
         sample = SampleSpec(r["split_method"], r["train_set"], int(r["sample_size"]), seed)
         fit = FitSpec(sample, int(r["max_iter"]), float(r["reg_param"]))

@@ -103,3 +103,15 @@ def test_saved_experiment_models_round_trip(spark, tiny_tables):
     saved = jobs.save_model(spark, tiny_tables).collect()
     assert len(saved) == 9
     assert all(np.isfinite([r.intercept, r.w_title, r.w_artist, r.w_album]).all() for r in saved)
+
+
+def test_fitted_pipeline_scores_like_its_weights(spark, tiny_tables):
+    pairs = read_pairs_table(spark, tiny_tables)
+    sample = split.split_first_n(pairs, "1_2", 100).filter("split = 'train'")
+    fitted = model.fit_pipeline(sample)
+    by_model = model.score_with_model(split.usable_rows(pairs).select("dataset", "row_order", "left_id", "right_id", "label", *SIMILARITIES), fitted)
+    by_weights = model.score_pairs(pairs, model.model_weights(fitted))
+    a = {(r.dataset, r.row_order, r.left_id): (r.margin, r.prediction) for r in by_model.collect()}
+    b = {(r.dataset, r.row_order, r.left_id): (r.margin, r.prediction) for r in by_weights.collect()}
+    assert a.keys() == b.keys()
+    assert all(abs(a[k][0] - b[k][0]) < 1e-9 and a[k][1] == b[k][1] for k in a)
