@@ -50,8 +50,10 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin rows over the session's parallelism when the input has fewer partitions.
 
-    Used before CPU-heavy expansions (scoring under many models or runs, line parsing).
-    A large table already has at least that many partitions and is left untouched.
+    Used before CPU-heavy expansions (scoring under many models or runs) on inputs
+    that are a scan plus narrow steps: reading the partition count of a plan that
+    already contains a shuffle would run that shuffle. A large table already has at
+    least that many partitions and is left untouched.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
