@@ -192,39 +192,50 @@ _BY = ["matcher", "dataset"]
 
 
 def _labelled_scores(spark, tables_dir):
+    """One row per score_id, labelled; and the raw labelled scan for sketching bounds."""
+    raw = _scores(spark, tables_dir).select(*_BY, "verified", "score").withColumn(
+        "label", F.col("verified").cast("double")
+    )
     once = metrics.one_row_per_score(_scores(spark, tables_dir), [*_BY, "verified", "score"])
-    return once.withColumn("label", F.col("verified").cast("double"))
+    return once.withColumn("label", F.col("verified").cast("double")), raw
 
 
 def roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return curves.roc_curve(_labelled_scores(spark, tables_dir), _BY, "score", "label")
+    once, raw = _labelled_scores(spark, tables_dir)
+    return curves.roc_curve(once, _BY, "score", "label", bounds_from=raw)
 
 
 def pr_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return curves.pr_curve(_labelled_scores(spark, tables_dir), _BY, "score", "label")
+    once, raw = _labelled_scores(spark, tables_dir)
+    return curves.pr_curve(once, _BY, "score", "label", bounds_from=raw)
 
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return curves.roc_auc(_labelled_scores(spark, tables_dir), _BY, "score", "label")
+    once, raw = _labelled_scores(spark, tables_dir)
+    return curves.roc_auc(once, _BY, "score", "label", bounds_from=raw)
 
 
 def approx_roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return curves.approx_roc_auc(_labelled_scores(spark, tables_dir), _BY, "score", "label")
+    once, _ = _labelled_scores(spark, tables_dir)
+    return curves.approx_roc_auc(once, _BY, "score", "label")
 
 
 def threshold_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return curves.threshold_summary(_labelled_scores(spark, tables_dir), _BY, "score", "label")
+    once, raw = _labelled_scores(spark, tables_dir)
+    return curves.threshold_summary(once, _BY, "score", "label", bounds_from=raw)
 
 
 def best_f1_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    summary = curves.threshold_summary(_labelled_scores(spark, tables_dir), _BY, "score", "label")
+    once, raw = _labelled_scores(spark, tables_dir)
+    summary = curves.threshold_summary(once, _BY, "score", "label", bounds_from=raw)
     return curves.best_f1_threshold(summary, _BY)
 
 
 def decision_roc_pr_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROC and PR points of each matcher's 0/1 decision per dataset."""
+    raw = metrics.decision_labels(_scores(spark, tables_dir).select(*_BY, "verified", "decision"))
     once = metrics.one_row_per_score(_scores(spark, tables_dir), [*_BY, "verified", "decision"])
-    return curves.decision_curves(metrics.decision_labels(once), _BY, "prediction", "label")
+    return curves.decision_curves(metrics.decision_labels(once), _BY, "prediction", "label", bounds_from=raw)
 
 
 def matcher_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:

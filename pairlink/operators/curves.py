@@ -91,6 +91,7 @@ def cumulative_counts(
     score: str = "score",
     label: str = "label",
     buckets: int | None = None,
+    bounds_from: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Per group and distinct score: counts at the score and at or above it.
 
@@ -98,10 +99,16 @@ def cumulative_counts(
     point (1 for the highest score), and the group's P, N and K (distinct scores) on
     every row. ``totals``: *by, P, N, K, one row per group, taken from ``points``.
     Rows with a null label or a null or NaN score are left out.
+
+    ``bounds_from`` (same columns as ``df``) may supply the rows the bucket bounds are
+    sketched from, e.g. the raw scan before a de-duplicating shuffle: the bounds only
+    balance the work, so a superset with repeated rows serves as well and saves
+    running that shuffle twice.
     """
     by = list(by)
     scored = _scored(df, by, score, label)
-    splits, groups = bucket_plan(scored, by, buckets)
+    sketched = scored if bounds_from is None else _scored(bounds_from, by, score, label)
+    splits, groups = bucket_plan(sketched, by, buckets)
     per_score = scored.groupBy(*by, "s").agg(
         F.count_if(F.col("y") == 1.0).cast("bigint").alias("pos"),
         F.count_if(F.col("y") != 1.0).cast("bigint").alias("neg"),
@@ -200,14 +207,19 @@ def _pr_parts(curve=None, first_precision_one=True, x="recall", y="precision"):
 
 
 def roc_curve(
-    df: DataFrame, by: Sequence[str] = (), score: str = "score", label: str = "label", buckets=None
+    df: DataFrame,
+    by: Sequence[str] = (),
+    score: str = "score",
+    label: str = "label",
+    buckets=None,
+    bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """(fpr, tpr) per distinct score, highest first, between (0, 0) and a final (1, 1).
 
     A row is a predicted link at threshold t when its score is >= t; a ratio with a
     zero denominator is 0. Points are numbered 0..K+1.
     """
-    points, _ = cumulative_counts(df, by, score, label, buckets)
+    points, _ = cumulative_counts(df, by, score, label, buckets, bounds_from)
     return _expand(points, by, _roc_parts())
 
 
@@ -218,21 +230,27 @@ def pr_curve(
     label: str = "label",
     buckets=None,
     first_precision_one: bool = True,
+    bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """(recall, precision) per distinct score, after a first point at recall 0.
 
     The first point has precision 1, or with ``first_precision_one=False`` the
     precision of the first threshold (the newer convention).
     """
-    points, _ = cumulative_counts(df, by, score, label, buckets)
+    points, _ = cumulative_counts(df, by, score, label, buckets, bounds_from)
     return _expand(points, by, _pr_parts(first_precision_one=first_precision_one))
 
 
 def threshold_summary(
-    df: DataFrame, by: Sequence[str] = (), score: str = "score", label: str = "label", buckets=None
+    df: DataFrame,
+    by: Sequence[str] = (),
+    score: str = "score",
+    label: str = "label",
+    buckets=None,
+    bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """Precision, recall and F1 of the link class at every distinct score threshold."""
-    points, _ = cumulative_counts(df, by, score, label, buckets)
+    points, _ = cumulative_counts(df, by, score, label, buckets, bounds_from)
     out = points.select(
         *by,
         "threshold",
@@ -251,13 +269,18 @@ def best_f1_threshold(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def roc_auc(
-    df: DataFrame, by: Sequence[str] = (), score: str = "score", label: str = "label", buckets=None
+    df: DataFrame,
+    by: Sequence[str] = (),
+    score: str = "score",
+    label: str = "label",
+    buckets=None,
+    bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """Exact trapezoid area under the ROC curve per group, ties counting one half.
 
     links, non_links and roc_auc; the area is null when a class is empty.
     """
-    points, _ = cumulative_counts(df, by, score, label, buckets)
+    points, _ = cumulative_counts(df, by, score, label, buckets, bounds_from)
     area = points.groupBy(*by).agg(
         F.first("P").alias("links"),
         F.first("N").alias("non_links"),
@@ -314,11 +337,15 @@ def approx_roc_auc(
 
 
 def decision_curves(
-    df: DataFrame, by: Sequence[str] = (), decision: str = "prediction", label: str = "label"
+    df: DataFrame,
+    by: Sequence[str] = (),
+    decision: str = "prediction",
+    label: str = "label",
+    bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """ROC ('roc') and precision-recall ('pr') points of a 0/1 decision used as the score.
 
     Columns: *by, curve, point, threshold, x, y. Both curves come from one pass.
     """
-    points, _ = cumulative_counts(df, by, decision, label, buckets=MIN_BUCKETS)
+    points, _ = cumulative_counts(df, by, decision, label, MIN_BUCKETS, bounds_from)
     return _expand(points, by, _roc_parts("roc", "x", "y") + _pr_parts("pr", True, "x", "y"))

@@ -51,7 +51,8 @@ def matcher_leaderboard(scores: DataFrame) -> DataFrame:
     once = one_row_per_score(scores, ["matcher", "verified", "decision", "score"])
     decisions = with_binary_metrics(confusion_counts(decision_labels(once), ["matcher"]))
     labelled = once.withColumn("label", F.col("verified").cast("double"))
-    area = roc_auc(labelled, ["matcher"], "score", "label").select("matcher", "roc_auc")
+    raw = scores.select("matcher", "score", F.col("verified").cast("double").alias("label"))
+    area = roc_auc(labelled, ["matcher"], "score", "label", bounds_from=raw).select("matcher", "roc_auc")
     names = once.select("matcher").distinct()
     board = (
         names.join(decisions.select("matcher", "n", "precision", "recall", "f1", "accuracy"), "matcher", "left")
