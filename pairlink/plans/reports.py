@@ -175,10 +175,9 @@ def random_split_sweep(
 
     pooled = table.filter((F.col("train_set") == ex.POOL) & (F.col("test_set") == ex.POOL))
     matrix = metrics.confusion_matrix(pooled, ["sample_size"])
-    matrix.write.mode("overwrite").parquet(f"{out_dir}/pooled_confusion_matrix")
-    sinks.decision_curve_points(pooled, ["sample_size"]).filter(F.col("section") == "roc").write.mode(
-        "overwrite"
-    ).parquet(f"{out_dir}/pooled_roc")
+    sinks.write_long_report(matrix, f"{out_dir}/pooled_confusion_matrix", ["sample_size"])
+    roc = sinks.decision_curve_points(pooled, ["sample_size"]).filter(F.col("section") == "roc")
+    sinks.write_long_report(roc, f"{out_dir}/pooled_roc", ["sample_size"])
 
     def search(size):
         key = ex.SampleSpec("random", ex.POOL, size, seed).key
@@ -192,7 +191,7 @@ def random_split_sweep(
     out = tuning[0]
     for t in tuning[1:]:
         out = out.unionByName(t)
-    out.write.mode("overwrite").parquet(f"{out_dir}/pooled_penalty_search")
+    sinks.write_long_report(out, f"{out_dir}/pooled_penalty_search", ["sample_size"])
     return sinks.read_results(pairs.sparkSession, path, RANDOM_SWEEP_SCHEMA)
 
 
