@@ -65,7 +65,10 @@ def lines(spark):
 def test_read_pairs_by_header_name(lines):
     rows = pair_files.read_pairs(lines).collect()
     by_key = {(r.file_name[:9], r.received_at, r.row_order): r for r in rows}
-    a = lambda n: by_key[("pairs_1_3", T0, n)]
+
+    def a(n):
+        return by_key[("pairs_1_3", T0, n)]
+
     assert a(2).left_id == 1 and a(2).verified is True and a(2).album_sim == 0.8 and a(2).dataset == "1_3"
     assert a(3).verified is False and a(3).title_sim is None and a(3).artist_sim == 0.3
     assert a(4).verified is True and a(4).title_sim != a(4).title_sim and a(4).album_sim == 0.1
