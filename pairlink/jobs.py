@@ -481,6 +481,16 @@ def seed_spread_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.seed_spread_sweep(_pairs(spark, tables_dir))
 
 
+def stored_model_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed link rate in ten probability bins of every stored model on every dataset."""
+    return reports.stored_model_calibration(_pairs(spark, tables_dir), read_link_models(spark, tables_dir))
+
+
+def similarity_drift_by_batch_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, link rate and median similarities per dataset and delivery batch day of loaded files."""
+    return pair_files.similarity_drift_by_batch_day(read_pair_lines(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- streams
 
 

@@ -418,3 +418,15 @@ def seed_spread_sweep(
         F.avg("f1").alias("mean_f1"),
         F.stddev_samp("f1").alias("sd_f1"),
     )
+
+
+def stored_model_calibration(pairs: DataFrame, models: DataFrame, bins: int = 10) -> DataFrame:
+    """Per stored model, dataset and probability bin: pairs, mean probability and
+    observed link rate, to judge whether saved models' scores read as probabilities."""
+    from pairlink.operators.matchers import score_bin
+
+    rows = usable_rows(pairs).select("dataset", "label", *SIMILARITIES)
+    scored = model.with_each_model(rows, models)
+    return scored.groupBy("model_id", "dataset", score_bin("score", bins).alias("bin")).agg(
+        F.count("*").alias("n"), F.avg("score").alias("mean_score"), F.avg("label").alias("link_rate")
+    )

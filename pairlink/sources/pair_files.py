@@ -187,9 +187,7 @@ def delivery_report(lines: DataFrame, late_after_days: int = 2) -> DataFrame:
         F.count_if(F.col("reason").isNull()).cast("bigint").alias("loaded_lines"),
         F.count_if(F.col("reason").isNotNull()).cast("bigint").alias("rejected_lines"),
     )
-    day_text = F.regexp_extract(F.col("file_name"), r"(\d{4}-\d{2}-\d{2})\.csv$", 1)
-    batch_day = F.when(day_text != "", F.try_to_date(day_text, "yyyy-MM-dd"))
-    report = arrivals.join(counts, "file_name", "left").withColumn("batch_day", batch_day)
+    report = arrivals.join(counts, "file_name", "left").withColumn("batch_day", batch_day_of(F.col("file_name")))
     deadline = (F.unix_date("batch_day").cast("bigint") + F.lit(late_after_days)) * F.lit(86_400_000_000)
     late = F.when(F.col("batch_day").isNotNull(), F.unix_micros("first_received") > deadline)
     return report.select(
@@ -199,6 +197,29 @@ def delivery_report(lines: DataFrame, late_after_days: int = 2) -> DataFrame:
     )
 
 
+def batch_day_of(file_name: F.Column) -> F.Column:
+    """The yyyy-mm-dd date just before '.csv' at the end of a delivered file name, else null."""
+    text = F.regexp_extract(file_name, r"(\d{4}-\d{2}-\d{2})\.csv$", 1)
+    return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def similarity_drift_by_batch_day(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per dataset and delivery batch day of loaded pair files: rows, verified-link rate
+    and approximate median of each similarity, to spot a source that drifts."""
+    loaded = loadable_pairs(lines).withColumn("batch_day", batch_day_of(F.col("file_name")))
+
+    def median(c):
+        return F.percentile_approx(F.when(F.col(c).isNotNull() & ~F.isnan(c), F.col(c)), 0.5, accuracy)
+
+    return loaded.groupBy("dataset", "batch_day").agg(
+        F.count("*").alias("n_rows"),
+        F.avg(F.col("verified").cast("double")).alias("link_rate"),
+        median("title_sim").alias("median_title"),
+        median("artist_sim").alias("median_artist"),
+        median("album_sim").alias("median_album"),
+    )
+
+
 @dataclass(frozen=True)
 class IngestPaths:
     root: str

@@ -63,3 +63,33 @@ def test_approx_distinct_within_five_percent(spark, tables):
     for r in jobs.approx_distinct_records(spark, tables).collect():
         for got, want in zip((r.left_records, r.right_records, r.pairs), exact[r.dataset], strict=True):
             assert abs(got - want) <= 0.05 * want
+
+
+def test_similarity_drift_medians_within_rank_bound(spark, tables):
+    from pairlink.reference_sql import reference_sql
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW pair_lines AS SELECT * FROM read_parquet('{tables}/pair_lines.parquet')")
+    con.execute(f"CREATE VIEW link_pairs AS SELECT * FROM read_parquet('{tables}/link_pairs.parquet')")
+    con.execute("CREATE TEMP TABLE loaded AS " + reference_sql()["ingest_pair_files"])
+    for r in jobs.similarity_drift_by_batch_day(spark, tables).collect():
+        day = "batch_day IS NULL" if r.batch_day is None else f"batch_day = DATE '{r.batch_day}'"
+        where = (
+            "TRY_CAST(nullif(regexp_extract(file_name, '(\\d{4}-\\d{2}-\\d{2})\\.csv$', 1), '') AS DATE) AS batch_day"
+        )
+        base = f"(SELECT *, {where} FROM loaded) WHERE dataset IS NOT DISTINCT FROM ? AND {day}"
+        n, links, judged = con.execute(
+            f"SELECT count(*), count(*) FILTER (WHERE verified), count(verified) FROM {base}", [r.dataset]
+        ).fetchall()[0]
+        assert n == r.n_rows
+        assert (r.link_rate is None and judged == 0) or abs(r.link_rate - links / judged) < 1e-12
+        for col, value in (("title_sim", r.median_title), ("artist_sim", r.median_artist), ("album_sim", r.median_album)):
+            if value is None:
+                continue
+            below, upto, m = con.execute(
+                f"SELECT count(*) FILTER (WHERE {col} < ?), count(*) FILTER (WHERE {col} <= ?), count(*) "
+                f"FROM {base} AND {col} IS NOT NULL AND NOT isnan({col})",
+                [value, value, r.dataset],
+            ).fetchall()[0]
+            assert below <= 0.51 * m and upto >= 0.49 * m
