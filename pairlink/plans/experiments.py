@@ -9,13 +9,15 @@ The plan is built for a pair table far larger than any training sample:
    checkpoint instead of rescanning the pairs.
 3. Fits: one Spark ML fit per distinct (sample, iterations, penalty); fits run in a
    small thread pool because each is a chain of tiny Spark jobs.
-4. Evaluation: a single pass over the pairs. Each row meets a broadcast table of
-   runs (row count checked), is scored with each run's weights and folded into
-   per-run confusion counts by a map-side partial aggregate. When a run's test rows
-   exclude its training rows, the training rows are subtracted from the counts with
-   weight -1: the training sample is a sub-multiset of the set it was drawn from and
-   its rows score identically, so the held-out counts are exact without tagging the
-   full table.
+4. Evaluation: a single pass over the pairs. Each row is scored once per distinct
+   model (a literal array of at most MAX_RUNS_PER_PASS models per pass) and folded
+   into (model, dataset) confusion cells by a map-side partial aggregate, so the work
+   grows with the number of models, not of runs. Per-run counts are assembled from
+   those small cells; the pool is the sum of its datasets. When a run's test rows
+   exclude its training rows, the cells of its training sample under the same model
+   are subtracted: the sample is a sub-multiset of the set it was drawn from and its
+   rows score identically, so the held-out counts are exact without tagging the full
+   table.
 """
 
 from __future__ import annotations
@@ -44,7 +46,7 @@ from pairlink.sources.storage import materialize, spread
 
 POOL = "all"
 
-# Runs evaluated together in one pass; larger grids are evaluated in chunks.
+# Models scored together in one pass over the pairs; more models go in several passes.
 MAX_RUNS_PER_PASS = 2_000
 
 
@@ -203,24 +205,35 @@ def fit_models(
         return dict(pool_.map(fit, unique))
 
 
-_RUN_SIDE_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.LongType()),
-        T.StructField("sample_id", T.StringType()),
-        T.StructField("test_set", T.StringType()),
-        T.StructField("subtract_train", T.BooleanType()),
-        T.StructField("intercept", T.DoubleType()),
-        *[T.StructField(w, T.DoubleType()) for w in WEIGHT_COLUMNS],
-        T.StructField("threshold", T.DoubleType()),
-    ]
-)
-
-
 def _predicted(features: Sequence[str]) -> F.Column:
     margin = linear_margin("intercept", list(WEIGHT_COLUMNS), features)
     return link_decision(sigmoid(margin), F.col("threshold"))
 
 
+def _model_structs(keys: Sequence[str], weights: dict[str, dict[str, float]]) -> list[F.Column]:
+    fields = ("intercept", *WEIGHT_COLUMNS, "threshold")
+    return [
+        F.struct(F.lit(k).alias("fit_key"), *[F.lit(float(weights[k][f])).alias(f) for f in fields])
+        for k in keys
+    ]
+
+
+def _cells(df: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """Confusion cells and class sizes per key, for rows carrying model weights."""
+    y, yhat = F.col("label") == 1.0, _predicted(features) == 1.0
+    return df.groupBy(*keys).agg(
+        F.count_if(y).cast("bigint").alias("links"),
+        F.count_if(~y).cast("bigint").alias("non_links"),
+        F.count_if(y & yhat).cast("bigint").alias("tp"),
+        F.count_if(~y & ~yhat).cast("bigint").alias("tn"),
+        F.count_if(~y & yhat).cast("bigint").alias("fp"),
+        F.count_if(y & ~yhat).cast("bigint").alias("fn"),
+    )
+
+
+_COUNTS = ("links", "non_links", "tp", "tn", "fp", "fn")
+
+
 def evaluate_runs(
     rows: DataFrame,
     samples: DataFrame,
@@ -229,59 +242,68 @@ def evaluate_runs(
     pool: str = POOL,
     features: Sequence[str] = SIMILARITIES,
 ) -> DataFrame:
-    """Confusion counts and test class sizes per run in one pass over ``rows`` per chunk."""
+    """Confusion cells and test class sizes per run.
+
+    Each pair row is scored once per distinct model (not per run) and folded into
+    (model, dataset) cells by a map-side partial aggregate; the pool is the sum of
+    its datasets. Runs that leave out their training rows subtract the cells of the
+    (small) training sample under the same model. All joins below are between tables
+    of models x datasets rows.
+    """
     spark = rows.sparkSession
-    out = None
-    for start in range(0, len(runs), MAX_RUNS_PER_PASS):
-        chunk = runs[start : start + MAX_RUNS_PER_PASS]
-        side_rows = []
-        for r in chunk:
-            w = weights[r.fit.key]
-            side_rows.append(
-                (
-                    int(r.run_id),
-                    r.fit.sample.key,
-                    r.test_set,
-                    bool(r.excludes_training_rows),
-                    w["intercept"],
-                    *[w[c] for c in WEIGHT_COLUMNS],
-                    w["threshold"],
-                )
-            )
-        side = F.broadcast(spark.createDataFrame(side_rows, _RUN_SIDE_SCHEMA))
-        part = _evaluate_chunk(rows, samples, side, {r.test_set for r in chunk}, pool, features)
-        out = part if out is None else out.unionByName(part)
-    return out
+    fit_keys = sorted({r.fit.key for r in runs})
+    per_model = None
+    for start in range(0, len(fit_keys), MAX_RUNS_PER_PASS):
+        chunk = fit_keys[start : start + MAX_RUNS_PER_PASS]
+        scored = spread(rows.select("dataset", "label", *features)).withColumn(
+            "_m", F.explode(F.array(*_model_structs(chunk, weights)))
+        )
+        scored = scored.select("dataset", "label", *features, "_m.*")
+        part = _cells(scored, ["fit_key", "dataset"], features)
+        per_model = part if per_model is None else per_model.unionByName(part)
 
+    run_side = spark.createDataFrame(
+        [(int(r.run_id), r.fit.key, r.fit.sample.key, r.test_set, bool(r.excludes_training_rows)) for r in runs],
+        "run_id bigint, fit_key string, sample_id string, test_set string, subtract_train boolean",
+    )
+    as_test_set = F.explode(F.array(F.col("dataset"), F.lit(pool))).alias("test_set")
+    full = per_model.select("fit_key", as_test_set, *_COUNTS)
+    totals = run_side.join(full, ["fit_key", "test_set"]).groupBy("run_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in _COUNTS]
+    )
 
-def _evaluate_chunk(rows, samples, side, test_sets, pool, features):
-    sets = sorted(test_sets)
-    test_col = F.explode(F.array(F.col("dataset"), F.lit(pool))).alias("test_set")
-    tested = spread(rows.select("dataset", "label", *features)).select(test_col, "label", *features)
-    tested = tested.filter(F.col("test_set").isin(sets))
-    full = tested.join(side, "test_set").select(
-        "run_id", "label", _predicted(features).alias("pred"), F.lit(1).alias("w")
+    needed = sorted({(r.fit.sample.key, r.fit.key) for r in runs if r.excludes_training_rows})
+    if not needed:
+        out = run_side.select("run_id").join(totals, "run_id", "left")
+        return out.select("run_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in _COUNTS])
+    pairs_side = spark.createDataFrame(needed, "sample_id string, fit_key string")
+    structs = F.broadcast(
+        pairs_side.join(
+            spark.createDataFrame(
+                [(k, *[float(weights[k][f]) for f in ("intercept", *WEIGHT_COLUMNS, "threshold")]) for k in fit_keys],
+                "fit_key string, intercept double, "
+                + ", ".join(f"{w} double" for w in WEIGHT_COLUMNS)
+                + ", threshold double",
+            ),
+            "fit_key",
+        )
     )
-    in_test = (F.col("test_set") == F.lit(pool)) | (F.col("test_set") == F.col("dataset"))
-    train_rows = samples.select("sample_id", "dataset", "label", *features)
+    train_scored = samples.select("sample_id", "dataset", "label", *features).join(structs, "sample_id")
+    train_cells = _cells(train_scored, ["sample_id", "fit_key", "dataset"], features)
+    train_full = train_cells.select("sample_id", "fit_key", as_test_set, *_COUNTS)
     minus = (
-        train_rows.join(side.filter(F.col("subtract_train")), "sample_id")
-        .filter(in_test)
-        .select("run_id", "label", _predicted(features).alias("pred"), F.lit(-1).alias("w"))
+        run_side.filter(F.col("subtract_train"))
+        .join(train_full, ["sample_id", "fit_key", "test_set"])
+        .groupBy("run_id")
+        .agg(*[F.sum(c).cast("bigint").alias(f"_t_{c}") for c in _COUNTS])
     )
-    both = full.unionByName(minus)
-    y, yhat = F.col("label") == 1.0, F.col("pred") == 1.0
-
-    def signed(cond):
-        return F.coalesce(F.sum(F.when(cond, F.col("w")).otherwise(F.lit(0))), F.lit(0)).cast("bigint")
-
-    return both.groupBy("run_id").agg(
-        signed(y).alias("test_links"),
-        signed(~y).alias("test_non_links"),
-        signed(y & yhat).alias("tp"),
-        signed(~y & ~yhat).alias("tn"),
-        signed(~y & yhat).alias("fp"),
-        signed(y & ~yhat).alias("fn"),
+    out = run_side.select("run_id").join(totals, "run_id", "left").join(minus, "run_id", "left")
+    return out.select(
+        "run_id",
+        *[
+            (F.coalesce(F.col(c), F.lit(0)) - F.coalesce(F.col(f"_t_{c}"), F.lit(0))).cast("bigint").alias(c)
+            for c in _COUNTS
+        ],
     )
 
 
@@ -306,6 +328,7 @@ def run_experiments(
     models = fit_models(samples, fits, counts, features, parallelism)
     weights = {k: model_weights(m) for k, m in models.items()}
     evaluated = evaluate_runs(pairs_rows, samples, runs, weights, pool, features)
+    evaluated = evaluated.withColumnRenamed("links", "test_links").withColumnRenamed("non_links", "test_non_links")
 
     info_schema = T.StructType(
         [
