@@ -349,6 +349,9 @@ def run_experiments(
         )
     info_df = spark.createDataFrame(info, info_schema)
     results = with_binary_metrics(evaluated.join(F.broadcast(info_df), "run_id"))
+    # One row per run: compute it once here, so reports, results folders and the
+    # returned table do not each repeat the pass over the pairs.
+    results = spark.createDataFrame(results.collect(), results.schema)
     return ExperimentResult(results, models, weights, counts, samples)
 
 

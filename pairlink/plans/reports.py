@@ -81,11 +81,17 @@ def _first_n_job(pairs: DataFrame, out_dir: str, sizes, test_sets) -> tuple[Data
     table = tag_runs(res.results, runs)
     keys = ["train_set", "test_set", "sample_size"]
     sinks.write_long_report(run_report_rows(table, keys), f"{out_dir}/reports", keys)
-    for fit_key, fitted in res.models.items():
-        sinks.save_model(fitted, f"{out_dir}/models/{fit_key}")
+    save_models(res.models, f"{out_dir}/models")
     return table, res, runs
 
 
+def save_models(models: dict[str, PipelineModel], folder: str) -> dict[str, str]:
+    """Save several fitted pipelines side by side (each save is a few small jobs)."""
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(models)))) as pool:
+        paths = pool.map(lambda kv: (kv[0], sinks.save_model(kv[1], f"{folder}/{kv[0]}")), models.items())
+        return dict(paths)
+
+
 def holdout_first_n_report(pairs: DataFrame, out_dir: str, sizes=SIZES) -> DataFrame:
     """First-N holdout on 1_2 at each size: train on the first rows per class, test the rest.
 
