@@ -70,14 +70,15 @@ def test_one_class_sample_is_refused(spark):
         ex.run_experiments(split.usable_rows(pairs), [ex.RunSpec(1, fit, "1_2")])
 
 
-def test_evaluation_plan_has_no_python_and_one_shuffle_of_rows(pairs):
+def test_evaluation_reads_the_pairs_once_without_python(pairs):
     rows = split.usable_rows(pairs)
     fit = ex.FitSpec(ex.SampleSpec("first_n", "1_2", 100), 10, 0.0)
     runs = [ex.RunSpec(i + 1, fit, t) for i, t in enumerate(["1_2", "1_3", "1_4", "1_5", "all"])]
     res = ex.run_experiments(rows, runs)
-    plan = res.results._jdf.queryExecution().executedPlan().toString()
+    evaluated = ex.evaluate_runs(rows, res.samples, runs, res.weights)
+    plan = evaluated._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "BroadcastHashJoin" in plan
+    assert plan.count("link_pairs.parquet") == 1
 
 
 def test_large_samples_take_the_banded_path_with_equal_results(spark, pairs):
