@@ -26,6 +26,9 @@ from pairlink.plans import experiments as ex
 from pairlink.sources import sinks
 
 SIZES = (100, 500, 1000)
+
+# Share of rows the curve bucket bounds are sketched from when scoring is expensive.
+BOUNDS_SAMPLE = 0.05
 DATASETS = ("1_2", "1_3", "1_4", "1_5")
 
 REPORT_SCHEMA = (
@@ -263,7 +266,12 @@ def saved_model_evaluation(pairs: DataFrame, models: DataFrame) -> DataFrame:
     """
     rows = usable_rows(pairs).select("dataset", "label", *SIMILARITIES)
     scored = model.with_each_model(rows, models).withColumnRenamed("threshold", "cutoff")
-    points, _ = curves.cumulative_counts(scored, ["model_id", "dataset", "cutoff"], "margin", "label")
+    # Bucket bounds only balance the work: sketch them from a sample, scored alike.
+    sketch = model.with_each_model(rows.sample(fraction=BOUNDS_SAMPLE, seed=17), models)
+    points, _ = curves.cumulative_counts(
+        scored, ["model_id", "dataset", "cutoff"], "margin", "label",
+        bounds_from=sketch.withColumnRenamed("threshold", "cutoff"),
+    )
     predicted = link_decision(sigmoid("threshold"), F.col("cutoff")) == 1.0
 
     def cells(cond, col):
@@ -391,7 +399,8 @@ def threshold_for_precision(pairs: DataFrame, models: DataFrame, target: float =
     precision reaches ``target`` (so the largest recall among such thresholds)."""
     rows = usable_rows(pairs).select("dataset", "label", *SIMILARITIES)
     scored = model.with_each_model(rows, models)
-    points, _ = curves.cumulative_counts(scored, ["model_id", "dataset"], "score", "label")
+    sketch = model.with_each_model(rows.sample(fraction=BOUNDS_SAMPLE, seed=17), models)
+    points, _ = curves.cumulative_counts(scored, ["model_id", "dataset"], "score", "label", bounds_from=sketch)
     summary = points.select(
         "model_id", "dataset", "threshold",
         (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("precision"),
