@@ -267,20 +267,30 @@ def pending_batch(lines: DataFrame, paths: IngestPaths) -> tuple[DataFrame, str
 
 
 def write_batch(pending: DataFrame, batch: str, paths: IngestPaths) -> None:
-    """Write a batch's loaded rows and quarantined lines (invisible until committed)."""
+    """Write a batch's loaded rows and quarantined lines (invisible until committed).
+
+    Lines are parsed once for both outputs: the parsed lines are cached for the two
+    writes and released afterwards (a lost executor recomputes its part).
+    """
+    from pyspark import StorageLevel
+
     classified = classify_lines(pending).withColumn("load_batch", F.lit(batch))
-    loaded = classified.filter(F.col("reason").isNull()).select(*LOADED_COLUMNS, "load_batch")
-    (
-        loaded.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_batch", "dataset").parquet(paths.pairs)
-    )
-    rejected = classified.filter(F.col("reason").isNotNull()).select(
-        "file_name", F.col("row_order").alias("line_no"), "line", "reason", "load_batch"
-    )
-    (
-        rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_batch").parquet(paths.quarantine)
-    )
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        loaded = classified.filter(F.col("reason").isNull()).select(*LOADED_COLUMNS, "load_batch")
+        (
+            loaded.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("load_batch", "dataset").parquet(paths.pairs)
+        )
+        rejected = classified.filter(F.col("reason").isNotNull()).select(
+            "file_name", F.col("row_order").alias("line_no"), "line", "reason", "load_batch"
+        )
+        (
+            rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("load_batch").parquet(paths.quarantine)
+        )
+    finally:
+        classified.unpersist()
 
 
 def commit_batch(pending: DataFrame, batch: str, paths: IngestPaths) -> None:
