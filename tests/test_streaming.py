@@ -88,3 +88,28 @@ def test_score_stream_equals_batch_scoring(spark, tiny_tables, tmp_path):
     source = streams.stream_table(spark, folder, PAIRS_SCHEMA, files_per_batch=1)
     got = streams.score_stream_to(streams.scored_pairs_stream(source, weights), str(tmp_path / "out"))
     assert _sorted(got) == _sorted(model.score_pairs(pairs, weights))
+
+
+def test_score_stream_resumes_without_loss_or_repeats(spark, tiny_tables, tmp_path):
+    pairs = spark.read.schema(PAIRS_SCHEMA).parquet(f"{tiny_tables}/link_pairs.parquet")
+    first, second = pairs.randomSplit([0.5, 0.5], seed=3)
+    folder = str(tmp_path / "pairs")
+    out_dir = str(tmp_path / "out")
+    weights = {"intercept": -15.0, "w_title": 9.0, "w_artist": 9.5, "w_album": 5.0, "threshold": 0.5}
+    first.write.parquet(folder)
+    streams.score_stream_to(streams.scored_pairs_stream(streams.stream_table(spark, folder, PAIRS_SCHEMA), weights), out_dir)
+    second.write.mode("append").parquet(folder)
+    got = streams.score_stream_to(streams.scored_pairs_stream(streams.stream_table(spark, folder, PAIRS_SCHEMA), weights), out_dir)
+    everything = spark.read.schema(PAIRS_SCHEMA).parquet(folder)
+    assert _sorted(got) == _sorted(model.score_pairs(everything, weights))
+
+
+def test_dedupe_stream_resumes_without_repeats(spark, tmp_path):
+    batches = _scorings()
+    folder = str(tmp_path / "scores")
+    out_dir = str(tmp_path / "out")
+    _write_batches(spark, folder, batches[:1], MATCHER_SCORES_SCHEMA)
+    streams.dedupe_stream_to(streams.stream_table(spark, folder, MATCHER_SCORES_SCHEMA), out_dir)
+    _write_batches(spark, folder, batches[1:], MATCHER_SCORES_SCHEMA)
+    got = streams.dedupe_stream_to(streams.stream_table(spark, folder, MATCHER_SCORES_SCHEMA, files_per_batch=1), out_dir)
+    assert got.count() == got.select("score_id").distinct().count() == 90
