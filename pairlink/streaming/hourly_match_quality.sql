@@ -1,6 +1,6 @@
 -- Per matcher and UTC hour of scoring: scored and judged rows, tp, fp, fn, precision.
 WITH once AS (SELECT DISTINCT * FROM matcher_scores), h AS (
-  SELECT *, CAST(date_trunc('hour', scored_at AT TIME ZONE 'UTC') AS TIMESTAMP) AS window_start,
+  SELECT *, date_trunc('hour', scored_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start,
          verified IS NOT NULL AND decision IS NOT NULL AS judged
   FROM once
 )
