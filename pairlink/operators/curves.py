@@ -124,10 +124,10 @@ def cumulative_counts(
         F.sum("neg").over(running).alias("in_neg"),
         F.row_number().over(in_bucket).alias("in_k"),
     )
-    # Bucket totals are the last running sums of each bucket; ``inside`` is already
-    # partitioned by (group, bucket), so this aggregate needs no further shuffle.
-    per_bucket = inside.groupBy(*by, "b").agg(
-        F.max("in_pos").alias("bpos"), F.max("in_neg").alias("bneg"), F.max("in_k").alias("bk")
+    # Bucket totals: a plain sum over the per-score counts (no sort), giving a table of
+    # at most groups x buckets rows.
+    per_bucket = binned.groupBy(*by, "b").agg(
+        F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"), F.count("*").alias("bk")
     )
     # Totals of the buckets above each bucket: a window over (groups x buckets) rows.
     above = Window.partitionBy(*by).orderBy(F.desc("b")).rowsBetween(Window.unboundedPreceding, -1)
