@@ -491,6 +491,11 @@ def similarity_drift_by_batch_day(spark: SparkSession, tables_dir: str) -> DataF
     return pair_files.similarity_drift_by_batch_day(read_pair_lines(spark, tables_dir))
 
 
+def penalty_grid_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout quality on 1_2 of the first-N model (500 per class) at penalties 0, 0.3, 0.1 and 0.01."""
+    return reports.penalty_grid_holdout(_pairs(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- streams
 
 

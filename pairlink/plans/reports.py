@@ -445,3 +445,21 @@ def stored_model_calibration(pairs: DataFrame, models: DataFrame, bins: int = 10
     return scored.groupBy("model_id", "dataset", score_bin("score", bins).alias("bin")).agg(
         F.count("*").alias("n"), F.avg("score").alias("mean_score"), F.avg("label").alias("link_rate")
     )
+
+
+def penalty_grid_holdout(
+    pairs: DataFrame, reg_grid=(0.0, 0.3, 0.1, 0.01), size: int = 1000, dataset: str = "1_2"
+) -> DataFrame:
+    """Holdout quality of the first-N model refitted at each penalty of a tuning grid,
+    next to the unpenalised one, to show what tuning would change. One shared sample,
+    one fit per penalty, one evaluation pass."""
+    rows = usable_rows(pairs)
+    sample = ex.SampleSpec("first_n", dataset, size)
+    runs = [ex.RunSpec(i + 1, ex.FitSpec(sample, 10, float(r)), dataset) for i, r in enumerate(reg_grid)]
+    res = ex.run_experiments(rows, runs)
+    grid = pairs.sparkSession.createDataFrame(
+        [(r.run_id, r.fit.reg_param) for r in runs], "run_id bigint, reg_param double"
+    )
+    return res.results.join(F.broadcast(grid), "run_id").select(
+        "reg_param", "test_links", "test_non_links", "tp", "tn", "fp", "fn", "precision", "recall", "f1", "accuracy"
+    )

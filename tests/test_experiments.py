@@ -92,3 +92,13 @@ def test_large_samples_take_the_banded_path_with_equal_results(spark, pairs):
     finally:
         spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
     assert got == expected
+
+
+def test_penalty_grid_shares_one_sample_and_counts_add_up(spark, tiny_tables):
+    from pairlink import jobs
+
+    out = {r.reg_param: r for r in jobs.penalty_grid_holdout(spark, tiny_tables).collect()}
+    assert sorted(out) == [0.0, 0.01, 0.1, 0.3]
+    sizes = {(r.test_links, r.test_non_links) for r in out.values()}
+    assert len(sizes) == 1  # the same held-out rows for every penalty
+    assert all(r.tp + r.fn == r.test_links and r.tn + r.fp == r.test_non_links for r in out.values())
