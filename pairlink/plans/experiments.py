@@ -4,13 +4,14 @@ The plan is built for a pair table far larger than any training sample:
 
 1. Class sizes: one aggregate (a few numbers to the driver).
 2. Samples: one pass for all first-N samples (a window trimmed to k rows per task
-   before its shuffle) and one pass for all random samples (a per-row hash test).
-   The union of samples is small and is checkpointed, so each fit re-reads the
-   checkpoint instead of rescanning the pairs.
+   before its shuffle; very large k take the banded path in ``operators.split``) and
+   one pass for all random samples (a per-row hash test). The union of samples is
+   small and is written once as a table in the shared folder, so each fit reads that
+   table instead of rescanning the pairs.
 3. Fits: one Spark ML fit per distinct (sample, iterations, penalty); fits run in a
    small thread pool because each is a chain of tiny Spark jobs.
 4. Evaluation: a single pass over the pairs. Each row is scored once per distinct
-   model (a literal array of at most MAX_RUNS_PER_PASS models per pass) and folded
+   model (a literal array of at most MAX_MODELS_PER_PASS models per pass) and folded
    into (model, dataset) confusion cells by a map-side partial aggregate, so the work
    grows with the number of models, not of runs. Per-run counts are assembled from
    those small cells; the pool is the sum of its datasets. When a run's test rows
@@ -47,7 +48,7 @@ from pairlink.sources.storage import materialize, spread
 POOL = "all"
 
 # Models scored together in one pass over the pairs; more models go in several passes.
-MAX_RUNS_PER_PASS = 2_000
+MAX_MODELS_PER_PASS = 2_000
 
 
 @dataclass(frozen=True)
@@ -253,8 +254,8 @@ def evaluate_runs(
     spark = rows.sparkSession
     fit_keys = sorted({r.fit.key for r in runs})
     per_model = None
-    for start in range(0, len(fit_keys), MAX_RUNS_PER_PASS):
-        chunk = fit_keys[start : start + MAX_RUNS_PER_PASS]
+    for start in range(0, len(fit_keys), MAX_MODELS_PER_PASS):
+        chunk = fit_keys[start : start + MAX_MODELS_PER_PASS]
         scored = spread(rows.select("dataset", "label", *features)).withColumn(
             "_m", F.explode(F.array(*_model_structs(chunk, weights)))
         )
