@@ -7,10 +7,11 @@ Instead:
 
 1. count links and non-links per (group, distinct score) — a partially
    pre-aggregated shuffle, so a score shared by a third of all rows is one row;
-2. cut the score axis into buckets at approximate quantiles of all scores (one
-   sketch-only pass; the bounds are at most 100k doubles) and assign buckets with
-   ``Bucketizer`` (a JVM binary search). A bucket holds about 1/B of all rows in
-   total, so no (group, bucket) window partition can grow with the table;
+2. cut the score axis into B buckets at approximate quantiles of all scores (one
+   sketch-only pass; B is 64 per task slot of the cluster, at most 100k) and assign
+   buckets with ``Bucketizer`` (a JVM binary search). A bucket holds about 1/B of
+   all rows, whatever their groups, so a (group, bucket) window partition is a small
+   share of the table and shrinks as the cluster grows;
 3. finish the running sum inside each (group, bucket) window;
 4. total each (group, bucket), turn those totals into per-bucket offsets with a
    window over the small bucket table, and add each bucket's offset to its rows.
@@ -50,8 +51,13 @@ def _scored(df: DataFrame, by: Sequence[str], score: str, label: str) -> DataFra
 
 
 def _bucket_count(scored: DataFrame, buckets: int | None) -> int:
+    """64 buckets per task slot of the cluster (within MIN/MAX_BUCKETS) unless given.
+
+    Read from the session, not from the data's partitions: asking a plan that
+    contains a shuffle for its partition count would run that shuffle.
+    """
     if buckets is None:
-        buckets = scored.rdd.getNumPartitions() * 64
+        buckets = scored.sparkSession.sparkContext.defaultParallelism * 64
     return max(MIN_BUCKETS, min(MAX_BUCKETS, int(buckets)))
 
 
