@@ -63,13 +63,17 @@ def scored_pairs_stream(pairs: DataFrame, weights: dict) -> DataFrame:
     return score_pairs(pairs, weights)
 
 
-def unique_scorings(scores: DataFrame, late_delay: str = "2 days") -> DataFrame:
+# How far arrival stamps may run out of order before a row counts as a late replay.
+LATE_DELAY = "2 days"
+
+
+def unique_scorings(scores: DataFrame, late_delay: str = LATE_DELAY) -> DataFrame:
     """Each scoring once: replays of a score_id are dropped, however late they come."""
     return scores.withWatermark("received_at", late_delay).dropDuplicates(["score_id", "received_at"])
 
 
-def confusion_counts_stream(scores: DataFrame) -> DataFrame:
-    once = unique_scorings(scores)
+def confusion_counts_stream(scores: DataFrame, late_delay: str = LATE_DELAY) -> DataFrame:
+    once = unique_scorings(scores, late_delay)
     v, d = F.col("verified"), F.col("decision")
     judged = once.filter(v.isNotNull() & d.isNotNull())
     return judged.groupBy("matcher", "dataset").agg(
@@ -81,8 +85,8 @@ def confusion_counts_stream(scores: DataFrame) -> DataFrame:
     )
 
 
-def hourly_quality_stream(scores: DataFrame) -> DataFrame:
-    once = unique_scorings(scores)
+def hourly_quality_stream(scores: DataFrame, late_delay: str = LATE_DELAY) -> DataFrame:
+    once = unique_scorings(scores, late_delay)
     windowed = once.withColumn("window_start", F.window("scored_at", "1 hour").start)
     return matchers.hourly_quality_counts(windowed)
 
@@ -138,10 +142,10 @@ def run_dedupe_stream(
     return dedupe_stream_to(source, out_dir)
 
 
-def dedupe_stream_to(source: DataFrame, out_dir: str) -> DataFrame:
+def dedupe_stream_to(source: DataFrame, out_dir: str, late_delay: str = LATE_DELAY) -> DataFrame:
     spark = source.sparkSession
     q = (
-        unique_scorings(source).writeStream.format("parquet").outputMode("append")
+        unique_scorings(source, late_delay).writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", f"{out_dir}/checkpoint").option("path", f"{out_dir}/unique")
         .trigger(availableNow=True).start()
     )
@@ -171,8 +175,8 @@ def run_confusion_stream(
     return confusion_stream_to(source, out_dir)
 
 
-def confusion_stream_to(source: DataFrame, out_dir: str) -> DataFrame:
-    _complete_to_epochs(confusion_counts_stream(source), out_dir)
+def confusion_stream_to(source: DataFrame, out_dir: str, late_delay: str = LATE_DELAY) -> DataFrame:
+    _complete_to_epochs(confusion_counts_stream(source, late_delay), out_dir)
     return latest_epoch(source.sparkSession, f"{out_dir}/result", COUNTS_SCHEMA)
 
 
@@ -183,6 +187,6 @@ def run_hourly_quality_stream(
     return hourly_stream_to(source, out_dir)
 
 
-def hourly_stream_to(source: DataFrame, out_dir: str) -> DataFrame:
-    _complete_to_epochs(hourly_quality_stream(source), out_dir)
+def hourly_stream_to(source: DataFrame, out_dir: str, late_delay: str = LATE_DELAY) -> DataFrame:
+    _complete_to_epochs(hourly_quality_stream(source, late_delay), out_dir)
     return latest_epoch(source.sparkSession, f"{out_dir}/result", HOURLY_SCHEMA)
