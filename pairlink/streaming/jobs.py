@@ -7,7 +7,7 @@
   (score_id, received_at) under a watermark on ``received_at``. A copy that comes
   after its key's state has expired is older than the watermark and is dropped as
   late, so a replay never passes twice, however late it comes. Rows arrive in
-  ``received_at`` order, so an original is never behind the watermark.
+  ``received_at`` order, so the first copy of a scoring is never behind the watermark.
 * Running counts use complete output mode: their state is one row per group
   (matcher and dataset, or matcher and hour), so it stays small while every late
   row still counts. Each micro-batch's complete result is written under its epoch;
