@@ -67,8 +67,8 @@ def winnow(groups: np.ndarray) -> np.ndarray:
     return np.unique(windows.argmin(1) + np.arange(len(windows)))
 
 
-def align(template: list[int], words: list[int], start: int) -> tuple[int, int, int]:
-    """Align a template with words from about ``start`` on.
+def align(template: list[int], words: list[int], start: int, free: int) -> tuple[int, int, int]:
+    """Align a template with words from about ``start`` on, but none before ``free``.
 
     Returns how many template words are matched in order, and the first and last word of
     the match. Word i of the template may lie up to BAND places off its own.
@@ -80,7 +80,7 @@ def align(template: list[int], words: list[int], start: int) -> tuple[int, int,
         new = [none] * (2 * BAND + 2)
         for k in range(2 * BAND + 1):
             j = start + i + k - BAND
-            if not 0 <= j < len(words):
+            if not free <= j < len(words):
                 continue
             score, matched, first, last = row[k]
             if words[j] == word:
@@ -123,7 +123,7 @@ def scan_licenses(
             for t, place in index[int(groups[hit])]:
                 if hit < seen.get(t, 0):
                     continue
-                matched, first, last = align(forms[t], own, hit - place)
+                matched, first, last = align(forms[t], own, hit - place, seen.get(t, 0))
                 if matched >= min_coverage * len(forms[t]):
                     seen[t] = last + 1
                     yield t, matched / len(forms[t]), int(words.starts[a + first]), int(words.ends[a + last])

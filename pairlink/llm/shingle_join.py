@@ -44,7 +44,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     codes, weights = words.hashes(), mix(powers(0xD6E8FEB86659FD93, size + 1))
     joined = codes * weights[0]
     for k in range(1, size):
-        joined[: len(codes) - k] += codes[k:] * weights[k]
+        joined[: max(len(codes) - k, 0)] += codes[k:] * weights[k]
     out = []
     for a, b in zip(words.first[:-1], words.first[1:]):
         if b - a >= size:
@@ -160,7 +160,7 @@ def link_similar(docs: DataFrame, percent: int = 80, size: int = 5, id: str = "d
     )
     links = materialize(verified(best, texts, percent), "links")
     for candidates in (other_hubs, other_members):
-        groups = materialize(connected_components(links), "groups")
+        groups = connected_components(links, rounds=1)
         more = candidates(met, hubs, groups, percent)
         links = materialize(links.union(verified(more, texts, percent)), "links")
     groups = connected_components(links.union(same_id))
