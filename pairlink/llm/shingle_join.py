@@ -8,10 +8,11 @@ parts with equal parity. An equi-join on these parts, one size band at a time, f
 candidates; a 128-bit parity sketch, whose Hamming distance never exceeds the number of
 differing shingles, discards most false ones; an exact comparison of the sets decides.
 
-Sets of up to about 120 shingles are cut as a whole. Of larger ones, a part of all
+Sets of up to about 240 shingles are cut as a whole. Of larger ones, a part of all
 possible shingles fixed by hash is used, which keeps the number of keys for a text
-constant; a pair exactly at the threshold then escapes all its 48 or more keys with a
-probability below one in a hundred million.
+constant; a pair exactly at the threshold then escapes all its keys with a probability
+of about one in a hundred million. Keys that many unlike texts share, as they do when they
+contain the same passage, are replaced by more selective ones for these texts.
 """
 
 from __future__ import annotations
@@ -28,9 +29,12 @@ from pairlink.llm.words import Words, blocks, mix, powers, text_or_empty, withou
 from pairlink.sources.storage import materialize
 
 KEYS = 48
-SAMPLE = 120
 PART = 5
 SKETCHED = 32
+COMMON = 16
+WIDE = 512
+WIDE_COLUMNS = [f"s{k}" for k in range(WIDE // 64)]
+FINE = {"ratio": 1.25, "count": 100, "part": 8}
 RESULT = ("n_shingles", "component_id")
 
 
@@ -55,28 +59,38 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return out
 
 
-def bands(n: int) -> list[int]:
+def bands(n: int, ratio: float = 2.0) -> list[int]:
     """The size bands of a set: its own, and the next if a similar larger set may lie there."""
-    return sorted({n.bit_length() - 1, (5 * n // 4).bit_length() - 1})
+    return sorted({int(np.log(size * (1 + 1e-9)) / np.log(ratio)) for size in (n, 1.25 * n)})
 
 
-def part_keys(shingles: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the set's parts in a size band, and its 128-bit parity sketch."""
-    lowest = np.uint64((1 << 64) - 1)
-    kept = shingles[shingles <= lowest // np.uint64(max(1, (1 << band) // SAMPLE))]
-    parts = min(KEYS, -(-(2 << band) // PART))
+def sampled(shingles: np.ndarray, share: float) -> np.ndarray:
+    """The shingles whose hash lies in the lowest ``share`` of all hashes."""
+    return shingles if share >= 1 else shingles[shingles < np.uint64(share * 2.0**64)]
+
+
+def part_keys(shingles: np.ndarray, band: int, ratio: float = 2.0, count: int = KEYS, part: int = PART) -> np.ndarray:
+    """Keys of the set's parts in a size band: ``count`` or more, of up to about ``part`` shingles."""
+    top = ratio ** (band + 1)
+    kept = sampled(shingles, count * part / top)
+    parts = min(count, int(np.ceil(top / part)))
     codes, keys = mix(kept ^ np.uint64(0xA5A5A5A5)), []
-    for turn in range(-(-KEYS // parts)):
-        part = (mix(kept + np.uint64(turn + 1)) >> np.uint64(20)) % np.uint64(parts)
-        order = np.argsort(part, kind="stable")
-        part = part[order]
-        heads = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
+    for turn in range(-(-count // parts)):
+        place = (mix(kept + np.uint64(turn + 1)) >> np.uint64(20)) % np.uint64(parts)
+        order = np.argsort(place, kind="stable")
+        place = place[order]
+        heads = np.flatnonzero(np.diff(place, prepend=np.uint64(parts)))
         if len(heads):
-            place = np.uint64((band * KEYS + turn) * KEYS) + part[heads]
-            keys.append(mix(np.bitwise_xor.reduceat(codes[order], heads) ^ mix(place)))
-    few = shingles[shingles <= lowest // np.uint64(max(1, (1 << band) // SKETCHED))]
-    bits = np.bincount((mix(few) & np.uint64(127)).astype(np.int64), minlength=128) & 1
-    return np.concatenate(keys or [np.zeros(0, np.uint64)]), np.packbits(bits.astype(np.uint8)).view(np.int64)
+            own = np.uint64(((part * 1000 + band) * 1000 + turn) * 1000) + place[heads]
+            keys.append(mix(np.bitwise_xor.reduceat(codes[order], heads) ^ mix(own)))
+    return np.concatenate(keys or [np.zeros(0, np.uint64)])
+
+
+def sketch(shingles: np.ndarray, share: float, size: int = 128) -> np.ndarray:
+    """A parity sketch of ``size`` bits, in which each of a share of the shingles turns one bit."""
+    few = sampled(shingles, share)
+    bits = np.bincount((mix(few) & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
 SIGNATURE = "id long, n int, set_a long, set_b long, bands array<struct<band:int,low:long,high:long,keys:array<long>>>"
@@ -89,7 +103,7 @@ def signatures(size: int):
         for block in blocks(batches):
             rows = []
             for key, s in zip(block.column("id").to_pylist(), shingle_sets(block.column("text"), size)):
-                cut = [(b, *part_keys(s, b)) for b in (bands(len(s)) if len(s) else [])]
+                cut = [(b, part_keys(s, b), sketch(s, SKETCHED / 2.0**b)) for b in (bands(len(s)) if len(s) else [])]
                 rows.append({
                     "id": key,
                     "n": len(s),
@@ -159,10 +173,9 @@ def link_similar(docs: DataFrame, percent: int = 80, size: int = 5, id: str = "d
         F.col("id").alias("a"), F.col("first_id").alias("b")
     )
     links = materialize(verified(best, texts, percent), "links")
-    for candidates in (other_hubs, other_members):
-        groups = connected_components(links, rounds=1)
-        more = candidates(met, hubs, groups, percent)
-        links = materialize(links.union(verified(more, texts, percent)), "links")
+    groups = materialize(connected_components(links), "groups")
+    more = rare_key_pairs(met, groups, percent).union(common_key_pairs(met, texts, groups, percent)).distinct()
+    links = links.union(verified(more, texts, percent))
     groups = connected_components(links.union(same_id))
     found = signed.select("id", "n").dropDuplicates(["id", "n"]).join(groups, F.col("id") == F.col("node"), "left")
     found = found.groupBy(F.col("id").alias("own_id")).agg(F.min(F.coalesce("component", "id")).alias("component_id"))
@@ -185,40 +198,74 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where((100 + percent) * F.col("n") >= percent * (F.size("x") + F.size("y"))).select("a", "b")
 
 
-def other_hubs(met: DataFrame, hubs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Texts and the first text of each of their keys, where no links join the two yet."""
-    return apart(hubs.select("a", "b"), groups)
+def with_group(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add the group that each text belongs to so far."""
+    return met.join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id")).drop("node", "component")
+
+
+def open_keys(grouped: DataFrame) -> DataFrame:
+    """Keys whose texts are not all in one group yet, with their number of texts.
 
+    This settles large groups of near copies: their texts need no further comparison.
+    """
+    found = grouped.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.count("*").alias("members"))
+    return found.where("least < most").select("key", "members")
+
+
+def rare_key_pairs(met: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs from different groups that share a key of few texts and have close sketches."""
+    grouped = with_group(met, groups)
+    rows = materialize(grouped.join(open_keys(grouped).where(F.col("members") <= COMMON), "key"), "rare")
+    rows = rows.withColumn("share", F.least(F.lit(1.0), SKETCHED / F.pow(F.lit(2.0), "band")))
+    return pairs_of(rows, percent, ["low", "high"])
 
-def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose texts lie in different groups so far."""
-    a = groups.select(F.col("node").alias("a"), F.col("component").alias("group_a"))
-    b = groups.select(F.col("node").alias("b"), F.col("component").alias("group_b"))
-    return pairs.join(a, "a", "left").join(b, "b", "left").where(
-        F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
-    ).select("a", "b")
 
+def common_key_pairs(met: DataFrame, texts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs from different groups among the texts that have a key in common with many.
 
-def other_members(met: DataFrame, hubs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """All further pairs that share a key, lie in different groups and have close sketches.
+    Such keys come from passages that many otherwise different texts contain. These texts get
+    new keys, more of them and each from more shingles, in narrower size bands: a passage alone
+    hardly ever fills one, while similar texts still share some. A wider sketch goes with them.
+    """
+    grouped = with_group(met, groups)
+    some = grouped.join(open_keys(grouped).where(F.col("members") > COMMON), "key").select("id", "group").distinct()
 
-    A key whose texts are all in one group needs no further comparison, which settles large
-    groups of near copies. The sketch holds a known share of each set, so that the distance
-    of a similar pair is bounded: exactly for small sets, within six deviations for others.
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for id, group, shingles in zip(batch.column("id").to_pylist(), batch.column("group").to_pylist(), batch.column("shingles")):
+                s = shingles.values.to_numpy().view(np.uint64)
+                for band in bands(len(s), FINE["ratio"]):
+                    share = min(1.0, WIDE / 2 / FINE["ratio"] ** (band + 1))
+                    words = dict(zip(WIDE_COLUMNS, sketch(s, share, WIDE).tolist()))
+                    keys = part_keys(s, band, **FINE).view(np.int64)
+                    rows.append({"id": id, "group": group, "n": len(s), "share": share, "keys": keys, **words})
+            yield pa.RecordBatch.from_pylist(rows, schema=kinds)
+
+    longs = ["id", "group", *WIDE_COLUMNS]
+    kinds = pa.schema([*((c, pa.int64()) for c in longs), ("n", pa.int32()), ("share", pa.float64()), ("keys", pa.list_(pa.int64()))])
+    spark_kinds = ", ".join(f"`{c}` long" for c in longs) + ", n int, share double, keys array<long>"
+    fine = texts.join(some, "id").select("id", "group", "shingles").mapInArrow(cut, spark_kinds)
+    fine = materialize(fine, "fine")
+    keys = fine.select("group", F.explode("keys").alias("key"))
+    rows = fine.withColumn("key", F.explode("keys")).drop("keys").join(open_keys(keys).select("key"), "key")
+    return pairs_of(rows, percent, WIDE_COLUMNS)
+
+
+def pairs_of(rows: DataFrame, percent: int, sketched: list[str]) -> DataFrame:
+    """Pairs of texts with the same key, from different groups, of fitting size, with close sketches.
+
+    Sketches hold a known share of each set, so that the distance of a similar pair is bounded:
+    exactly where that is the whole set, within six deviations otherwise.
     """
-    grouped = met.join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id"))
-    mixed = grouped.groupBy("key").agg(F.min("group").alias("low_group"), F.max("group").alias("high_group")).where("low_group < high_group")
-    open_rows = materialize(grouped.join(mixed.select("key"), "key").select("key", "id", "n", "band", "low", "high", "group"), "open")
-    a, b = open_rows.alias("a"), open_rows.alias("b")
-    distance = F.expr("bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)")
-    share = F.greatest(F.lit(1), F.floor(F.pow(F.lit(2.0), F.col("a.band")) / SKETCHED))
-    most = (100 - percent) * (F.col("a.n") + F.col("b.n")) / (100 + percent) / share
-    slack = F.when(share > 1, 6 * F.sqrt(most) + 6).otherwise(0)
-    close = (
+    distance = F.expr(" + ".join(f"bit_count(a.{c} ^ b.{c})" for c in sketched))
+    most = (100 - percent) * (F.col("a.n") + F.col("b.n")) / (100 + percent) * F.col("a.share")
+    slack = F.when(F.col("a.share") < 1, 6 * F.sqrt(most) + 6).otherwise(0)
+    fitting = (
         (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.group") != F.col("b.group"))
         & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")) & (distance <= most + slack)
     )
-    return a.join(b, close).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+    return rows.alias("a").join(rows.alias("b"), fitting).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
 
 def keep_first_of_similar(docs: DataFrame, percent: int = 80, size: int = 5, id: str = "doc_id", text: str = "text") -> DataFrame:
