@@ -354,7 +354,8 @@ def save_experiment_models(pairs: DataFrame, grid: DataFrame, out_dir: str) -> D
     out = []
     for f in fits:
         name = f"{f.sample.method}_{f.sample.train_set}_{f.sample.sample_size}"
-        path = sinks.save_model(fitted[f.key], f"{out_dir}/{name}")
+        # The folder is named by all that tells fits apart, so that none replaces another.
+        path = sinks.save_model(fitted[f.key], f"{out_dir}/{f.key}")
         w = model.model_weights(sinks.load_model(path))
         links, non_links = counts[f.sample.key]
         out.append((name, path, links, non_links, *[w[c] for c in ("intercept", *WEIGHT_COLUMNS, "threshold")]))
@@ -395,18 +396,25 @@ def model_disagreement(pairs: DataFrame, models: DataFrame, model_a: str, model_
 
 
 def threshold_for_precision(pairs: DataFrame, models: DataFrame, target: float = 0.9) -> DataFrame:
-    """Per stored model and dataset: the smallest probability threshold whose link
-    precision reaches ``target`` (so the largest recall among such thresholds)."""
+    """Per stored model and dataset: the smallest threshold whose link precision reaches ``target``.
+
+    A pair is a link when its probability is above the threshold, as in the stored models;
+    the candidates are the probabilities that occur. Where none reaches the target, the row
+    has nulls.
+    """
     rows = usable_rows(pairs).select("dataset", "label", *SIMILARITIES)
     scored = model.with_each_model(rows, models)
     sketch = model.with_each_model(rows.sample(fraction=BOUNDS_SAMPLE, seed=17), models)
     points, _ = curves.cumulative_counts(scored, ["model_id", "dataset"], "score", "label", bounds_from=sketch)
+    links = (F.col("cum_pos") - F.col("pos")).cast("double")
+    others = F.col("cum_neg") - F.col("neg")
     summary = points.select(
         "model_id", "dataset", "threshold",
-        (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("precision"),
-        F.coalesce(F.try_divide(F.col("cum_pos").cast("double"), F.col("P").cast("double")), F.lit(0.0)).alias("recall"),
-    ).filter(F.col("precision") >= F.lit(float(target)))
-    best = summary.groupBy("model_id", "dataset").agg(F.min_by(F.struct("threshold", "precision", "recall"), "threshold").alias("b"))
+        F.try_divide(links, links + others).alias("precision"),
+        F.coalesce(F.try_divide(links, F.col("P").cast("double")), F.lit(0.0)).alias("recall"),
+    )
+    reached = F.when(F.col("precision") >= F.lit(float(target)), F.col("threshold"))
+    best = summary.groupBy("model_id", "dataset").agg(F.min_by(F.struct("threshold", "precision", "recall"), reached).alias("b"))
     return best.select("model_id", "dataset", "b.threshold", "b.precision", "b.recall")
 
 

@@ -1,4 +1,5 @@
--- Per stored model and dataset: the smallest probability threshold with link precision >= 0.9.
+-- Per stored model and dataset: the smallest threshold with link precision >= 0.9, where a pair is
+-- a link when its probability is above the threshold; nulls where none reaches it.
 WITH usable AS (
   SELECT dataset, CAST(verified AS DOUBLE) AS label, title_sim, artist_sim, album_sim
   FROM link_pairs
@@ -16,10 +17,14 @@ WITH usable AS (
          sum(pos) OVER (PARTITION BY model_id, dataset) AS P
   FROM per_score
   WINDOW w AS (PARTITION BY model_id, dataset ORDER BY s DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), above AS (
+  SELECT model_id, dataset, s AS threshold, P, cum_pos - pos AS links, cum_pos - pos + cum_neg - neg AS predicted FROM cum
 ), ok AS (
-  SELECT model_id, dataset, s AS threshold, CAST(cum_pos AS DOUBLE) / (cum_pos + cum_neg) AS precision,
-         CASE WHEN P > 0 THEN CAST(cum_pos AS DOUBLE) / P ELSE 0.0 END AS recall
-  FROM cum WHERE CAST(cum_pos AS DOUBLE) / (cum_pos + cum_neg) >= 0.9
+  SELECT model_id, dataset, min(threshold) AS threshold FROM above
+  WHERE predicted > 0 AND CAST(links AS DOUBLE) / predicted >= 0.9 GROUP BY ALL
 )
-SELECT model_id, dataset, threshold, precision, recall FROM ok
-QUALIFY row_number() OVER (PARTITION BY model_id, dataset ORDER BY threshold) = 1
+SELECT g.model_id, g.dataset, a.threshold, CAST(a.links AS DOUBLE) / a.predicted AS precision,
+       CAST(a.links AS DOUBLE) / a.P AS recall
+FROM (SELECT DISTINCT model_id, dataset FROM above) g
+LEFT JOIN ok USING (model_id, dataset)
+LEFT JOIN above a ON a.model_id = g.model_id AND a.dataset = g.dataset AND a.threshold = ok.threshold

@@ -85,13 +85,16 @@ def dataset_of(file_name: F.Column) -> F.Column:
     return F.when(file_name.startswith("pairs_"), F.substring(file_name, 7, 3))
 
 
-def _data_lines(lines: DataFrame) -> DataFrame:
-    """Non-header, non-blank lines with their delivery's header and split fields."""
+def _data_lines(lines: DataFrame, how: str = "inner") -> DataFrame:
+    """Non-header, non-blank lines with their delivery's header and split fields.
+
+    ``how="left"`` keeps the lines of a delivery without a header line, with a null header.
+    """
     clean = _clean(F.col("line"))
     body = lines.filter((F.col("line_no") > 1) & (F.trim(clean) != F.lit(""))).select(
         "file_name", "received_at", "line_no", "line", F.split(clean, ";", -1).alias("fields")
     )
-    return body.join(_headers(lines), ["file_name", "received_at"], "inner")
+    return body.join(_headers(lines), ["file_name", "received_at"], how)
 
 
 def _parsed(data: DataFrame) -> DataFrame:
@@ -153,11 +156,11 @@ def read_pairs(lines: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Parsed lines of first deliveries with a ``reason``: null when loadable.
 
-    'field_count': the line's field count differs from its header's;
+    'field_count': the line's field count differs from its header's, or there is no header;
     'bad_id': left_id or right_id, trimmed, is not digits only.
     """
-    parsed = _parsed(_data_lines(first_deliveries(lines)))
-    reason = F.when(F.col("_n_fields") != F.col("_n_header"), F.lit("field_count")).when(
+    parsed = _parsed(_data_lines(first_deliveries(lines), "left"))
+    reason = F.when(F.col("_n_fields") != F.coalesce("_n_header", F.lit(-1)), F.lit("field_count")).when(
         F.col("left_id").isNull() | F.col("right_id").isNull(), F.lit("bad_id")
     )
     return parsed.withColumn("reason", reason)

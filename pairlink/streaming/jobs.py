@@ -2,12 +2,10 @@
 
 * Sources are file streams with declared schemas; each job keeps its progress and
   state in a checkpoint folder, so a stopped job resumes where it left off.
-* Replayed scorings (same ``score_id``, identical values, so the same
-  ``received_at``) are dropped with streaming deduplication on
-  (score_id, received_at) under a watermark on ``received_at``. A copy that comes
-  after its key's state has expired is older than the watermark and is dropped as
-  late, so a replay never passes twice, however late it comes. Rows arrive in
-  ``received_at`` order, so the first copy of a scoring is never behind the watermark.
+* Replayed scorings (the same ``score_id`` with identical values) are dropped by their
+  id, without a watermark: a row counts once however late it comes and in whatever order
+  files arrive. The state is one small key for each scoring ever seen and grows with them,
+  so it is kept in RocksDB, on disk, and not in the executors' memory.
 * Running counts use complete output mode: their state is one row per group
   (matcher and dataset, or matcher and hour), so it stays small while every late
   row still counts. Each micro-batch's complete result is written under its epoch;
@@ -18,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pairlink.operators import matchers
 from pairlink.operators.model import score_pairs
@@ -63,17 +62,27 @@ def scored_pairs_stream(pairs: DataFrame, weights: dict) -> DataFrame:
     return score_pairs(pairs, weights)
 
 
-# How far arrival stamps may run out of order before a row counts as a late replay.
-LATE_DELAY = "2 days"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def unique_scorings(scores: DataFrame, late_delay: str = LATE_DELAY) -> DataFrame:
+def start_with_disk_state(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a stream whose state is kept in RocksDB; the session's own setting stays as it was."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def unique_scorings(scores: DataFrame) -> DataFrame:
     """Each scoring once: replays of a score_id are dropped, however late they come."""
-    return scores.withWatermark("received_at", late_delay).dropDuplicates(["score_id", "received_at"])
+    return scores.dropDuplicates(["score_id"])
 
 
-def confusion_counts_stream(scores: DataFrame, late_delay: str = LATE_DELAY) -> DataFrame:
-    once = unique_scorings(scores, late_delay)
+def confusion_counts_stream(scores: DataFrame) -> DataFrame:
+    once = unique_scorings(scores)
     v, d = F.col("verified"), F.col("decision")
     judged = once.filter(v.isNotNull() & d.isNotNull())
     return judged.groupBy("matcher", "dataset").agg(
@@ -85,8 +94,8 @@ def confusion_counts_stream(scores: DataFrame, late_delay: str = LATE_DELAY) ->
     )
 
 
-def hourly_quality_stream(scores: DataFrame, late_delay: str = LATE_DELAY) -> DataFrame:
-    once = unique_scorings(scores, late_delay)
+def hourly_quality_stream(scores: DataFrame) -> DataFrame:
+    once = unique_scorings(scores)
     windowed = once.withColumn("window_start", F.window("scored_at", "1 hour").start)
     return matchers.hourly_quality_counts(windowed)
 
@@ -142,14 +151,14 @@ def run_dedupe_stream(
     return dedupe_stream_to(source, out_dir)
 
 
-def dedupe_stream_to(source: DataFrame, out_dir: str, late_delay: str = LATE_DELAY) -> DataFrame:
+def dedupe_stream_to(source: DataFrame, out_dir: str) -> DataFrame:
     spark = source.sparkSession
-    q = (
-        unique_scorings(source, late_delay).writeStream.format("parquet").outputMode("append")
+    writer = (
+        unique_scorings(source).writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", f"{out_dir}/checkpoint").option("path", f"{out_dir}/unique")
-        .trigger(availableNow=True).start()
+        .trigger(availableNow=True)
     )
-    _run_to_end(q)
+    _run_to_end(start_with_disk_state(writer, spark))
     return spark.read.schema(DEDUPED_SCHEMA).parquet(f"{out_dir}/unique")
 
 
@@ -161,11 +170,11 @@ HOURLY_SCHEMA = (
 
 
 def _complete_to_epochs(result: DataFrame, out_dir: str) -> None:
-    q = (
+    writer = (
         result.writeStream.outputMode("complete").foreachBatch(_epoch_writer(f"{out_dir}/result"))
-        .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start()
+        .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True)
     )
-    _run_to_end(q)
+    _run_to_end(start_with_disk_state(writer, result.sparkSession))
 
 
 def run_confusion_stream(
@@ -175,8 +184,8 @@ def run_confusion_stream(
     return confusion_stream_to(source, out_dir)
 
 
-def confusion_stream_to(source: DataFrame, out_dir: str, late_delay: str = LATE_DELAY) -> DataFrame:
-    _complete_to_epochs(confusion_counts_stream(source, late_delay), out_dir)
+def confusion_stream_to(source: DataFrame, out_dir: str) -> DataFrame:
+    _complete_to_epochs(confusion_counts_stream(source), out_dir)
     return latest_epoch(source.sparkSession, f"{out_dir}/result", COUNTS_SCHEMA)
 
 
@@ -187,6 +196,6 @@ def run_hourly_quality_stream(
     return hourly_stream_to(source, out_dir)
 
 
-def hourly_stream_to(source: DataFrame, out_dir: str, late_delay: str = LATE_DELAY) -> DataFrame:
-    _complete_to_epochs(hourly_quality_stream(source, late_delay), out_dir)
+def hourly_stream_to(source: DataFrame, out_dir: str) -> DataFrame:
+    _complete_to_epochs(hourly_quality_stream(source), out_dir)
     return latest_epoch(source.sparkSession, f"{out_dir}/result", HOURLY_SCHEMA)

@@ -177,3 +177,18 @@ def test_line_numbers_survive_many_splits(spark, tmp_path):
     assert parts > 1
     assert [n for n, _ in got] == list(range(1, 20002))
     assert all(line.startswith(f"{n - 1};") for n, line in got[1:])
+
+
+def test_lines_without_a_header_are_quarantined(spark):
+    """Made-up delivery whose first line is missing: nothing is loaded and nothing lost."""
+    import datetime as dt
+
+    from pairlink.sources import pair_files
+
+    at = dt.datetime(2026, 3, 1)
+    lines = spark.createDataFrame(
+        [("pairs_1_2_a.csv", 2, "1;2;true;0.5;0.5;0.5", at), ("pairs_1_2_a.csv", 3, "3;4;true;0.5;0.5;0.5", at)],
+        "file_name string, line_no long, line string, received_at timestamp",
+    )
+    reasons = [r.reason for r in pair_files.classify_lines(lines).collect()]
+    assert reasons == ["field_count", "field_count"]

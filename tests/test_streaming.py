@@ -113,3 +113,21 @@ def test_dedupe_stream_resumes_without_repeats(spark, tmp_path):
     _write_batches(spark, folder, batches[1:], MATCHER_SCORES_SCHEMA)
     got = streams.dedupe_stream_to(streams.stream_table(spark, folder, MATCHER_SCORES_SCHEMA, files_per_batch=1), out_dir)
     assert got.count() == got.select("score_id").distinct().count() == 90
+
+
+def test_streams_lose_nothing_when_files_arrive_newest_first(spark, tmp_path):
+    """Made-up scorings over months, newest file first, one file per batch, with a restart."""
+    folder = str(tmp_path / "scores")
+    batches = _scorings()[::-1]
+    jobs = {"unique": streams.dedupe_stream_to, "counts": streams.confusion_stream_to, "hours": streams.hourly_stream_to}
+    for part in (batches[:1], batches[1:]):
+        _write_batches(spark, folder, part, MATCHER_SCORES_SCHEMA)
+        got = {}
+        for name, run in jobs.items():
+            source = streams.stream_table(spark, folder, MATCHER_SCORES_SCHEMA, files_per_batch=1)
+            got[name] = _sorted(run(source, str(tmp_path / name)))
+    everything = spark.read.schema(MATCHER_SCORES_SCHEMA).parquet(folder)
+    assert got["unique"] == _sorted(everything.dropDuplicates(["score_id"]))
+    expected = metrics.matcher_confusion_counts(everything).select("matcher", "dataset", "n", "tp", "tn", "fp", "fn")
+    assert got["counts"] == _sorted(expected)
+    assert got["hours"] == _sorted(matchers.hourly_match_quality(everything))
