@@ -1,8 +1,8 @@
 """Where jobs keep materialised intermediates and their own outputs.
 
-Lineage is cut with reliable ``DataFrame.checkpoint()`` into the shared folder the
-cluster names in ``spark.checkpoint.dir``; a lost executor then costs a re-read of
-a small checkpoint instead of a rescan of the pair table. When the session names no
+Lineage is cut by writing tables into the shared folder the cluster names in
+``spark.checkpoint.dir``; a lost executor then costs a re-read of a written table
+instead of a rescan of the source. When the session names no
 such folder, a local session gets a fresh temporary one (as in tests); a cluster
 session is refused, because an executor-local folder would not survive executor loss.
 """
