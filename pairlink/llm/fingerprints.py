@@ -34,8 +34,15 @@ def fingerprints_of(texts: pa.Array) -> list[str]:
     n = len(data)
     codes = BYTE_CODES[data]
     rolling = codes.copy()
+    # The first bytes of a text have no part of the text before them in their window.
+    steps = np.arange(WINDOW - 1)
+    inside = steps < np.diff(marks)[:, None]
+    early, place = (marks[:-1, None] + steps)[inside], np.broadcast_to(steps, inside.shape)[inside]
     for k in range(1, min(WINDOW, n)):
-        rolling[k:] += codes[:-k] * powers(BASE, k + 1)[k]
+        factor = powers(BASE, k + 1)[k]
+        rolling[k:] += codes[:-k] * factor
+        foreign = early[(place < k) & (early >= k)]
+        rolling[foreign] -= codes[foreign - k] * factor
     rolling = mix(rolling)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(codes * powers(BASE, n), out=sums[1:])
