@@ -32,6 +32,7 @@ from pairlink.functions.columns import f_measure_or_zero, ratio, ratio_or_zero
 
 MIN_BUCKETS = 64
 MAX_BUCKETS = 100_000
+ROWS_PER_BUCKET = 100
 # Largest bucket-offset table (rows) that is broadcast rather than shuffled.
 MAX_BROADCAST_OFFSETS = 2_000_000
 
@@ -62,17 +63,22 @@ def _bucket_count(scored: DataFrame, buckets: int | None) -> int:
 
 
 def bucket_plan(scored: DataFrame, by: Sequence[str], buckets: int | None = None) -> tuple[list[float], int]:
-    """Split points for ``Bucketizer`` at approximate quantiles of all scores, and an
-    estimate of the number of groups; both from one sketch-only pass."""
+    """Split points for ``Bucketizer`` at approximate quantiles of the scores, and an
+    estimate of the number of groups.
+
+    The quantiles come from about ROWS_PER_BUCKET rows for each bucket, however large the
+    table: they only balance the work, and what meets in the last task stays bounded.
+    """
     b = _bucket_count(scored, buckets)
     probs = [i / b for i in range(1, b)]
     groups = F.approx_count_distinct(F.struct(*by)) if by else F.lit(1)
-    row = scored.agg(
-        F.percentile_approx("s", probs, 4 * b).alias("q"), groups.alias("g")
-    ).collect()[0]
+    size = scored.agg(F.count("*").alias("n"), groups.alias("g")).collect()[0]
+    share = ROWS_PER_BUCKET * b / max(1, size["n"])
+    some = scored if share >= 1 else scored.sample(share, seed=17)
+    row = some.agg(F.percentile_approx("s", probs, 4 * b).alias("q")).collect()[0]
     qs = row["q"] or []
     inner = sorted({q for q in qs if q == q and q not in (float("inf"), float("-inf"))})
-    return [float("-inf"), *inner, float("inf")], int(row["g"] or 0)
+    return [float("-inf"), *inner, float("inf")], int(size["g"] or 0)
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], broadcast_right: bool | None = None) -> DataFrame:

@@ -6,12 +6,10 @@ Two ways to draw a class-balanced training sample:
 * random: per class, each row trains with probability min(1, k / class size), decided
   by a hash of seed and row keys, so the same rows train on any partitioning.
 
-Neither ever sorts or windows a whole class in one task. First-N finds each class's
-cut-off with a window that Spark trims to k rows per task before the shuffle
-(``WindowGroupLimit``); for k above Spark's limit for that trimming, a sketch
-brackets the k-th row and only the narrow band inside the bracket is windowed. The
-full table is then tagged with plain comparisons against the cut-off. Only
-per-class aggregates (a few numbers) reach the driver.
+Neither ever sorts or windows a whole class in one task. First-N counts rows per block
+of positions to find where each class's k-th row lies, and reads and ranks only the rows
+up to there. The full table is then tagged with plain comparisons against the cut-off.
+Only per-class aggregates (a few numbers) reach the driver.
 """
 
 from __future__ import annotations
@@ -24,6 +22,9 @@ from pyspark.sql import functions as F
 from pairlink.functions.columns import SIMILARITIES, unit_hash
 from pairlink.operators.prepare import drop_incomplete
 
+# Positions in file order that are counted together when looking for the k-th row.
+POSITIONS = 1_000_000
+
 SPLIT_OUTPUT = ("dataset", "row_order", "left_id", "right_id", "label", *SIMILARITIES)
 
 
@@ -41,87 +42,27 @@ def first_rows_per_class(
 ) -> DataFrame:
     """The k first rows of each class (and group in ``by``), with their rank ``rn``.
 
-    For k up to the session's window group limit, ``row_number() <= k`` lets Spark
-    keep only k rows per task and group before the shuffle. Larger k take an exact
-    path that never windows more than a narrow band of rows around the k-th
-    (see ``_first_rows_large_k``).
-    """
-    if k > window_limit(rows.sparkSession):
-        return _first_rows_large_k(rows, k, list(by), list(order))
-    w = Window.partitionBy(*by, "label").orderBy(*[F.col(c).asc() for c in order])
-    return rows.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= F.lit(int(k)))
-
-
-# Rank accuracy of the sketch that brackets the k-th row: the band holds about
-# 4 / SKETCH_ACCURACY of a class's rows.
-SKETCH_ACCURACY = 100_000
-
-
-def window_limit(spark) -> int:
-    """Largest k for which Spark trims a row_number() <= k window before its shuffle."""
-    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-
-
-def _first_rows_large_k(rows: DataFrame, k: int, by: list[str], order: list[str]) -> DataFrame:
-    """Exact first k rows per group for large k, in three aggregate passes and a band.
-
-    1. Count each group (a few numbers to the driver).
-    2. One sketch pass brackets each group's k-th ``order[0]`` value between lo and hi.
-    3. Rows with order[0] < lo are all among the first k (kept by a filter, never
-       windowed); the rows in [lo, hi] are ranked by a window that holds only that
-       band. If a count shows a bracket is off, that side is widened and checked again.
-
-    ``rn`` is the exact rank inside the band and null for the rows below it.
+    Rows are first counted per group and block of positions (``order[0]``). Only rows up
+    to the block that holds a group's k-th row are then read and ranked, so that what is
+    shuffled depends on k and the block length, not on the size of the table.
     """
-    key = order[0]
-    groups = [*by, "label"]
-    sizes = {tuple(r[g] for g in groups): r["n"] for r in rows.groupBy(*groups).agg(F.count("*").alias("n")).collect()}
-
-    def is_group(g):
-        cond = F.lit(True)
-        for c, v in zip(groups, g, strict=True):
-            cond = cond & (F.col(c).eqNullSafe(F.lit(v)))
-        return cond
-
-    need = {g: min(k, n) for g, n in sizes.items()}
-    probs = {g: (max(0.0, need[g] / n - 2.0 / SKETCH_ACCURACY), min(1.0, need[g] / n + 2.0 / SKETCH_ACCURACY))
-             for g, n in sizes.items()}
-    aggs = []
-    names = list(sizes)
-    for i, g in enumerate(names):
-        vals = F.when(is_group(g), F.col(key))
-        aggs.append(F.percentile_approx(vals, list(probs[g]), SKETCH_ACCURACY).alias(f"b{i}"))
-    bounds = rows.agg(*aggs).collect()[0] if aggs else {}
-    bracket = {g: [bounds[f"b{i}"][0], bounds[f"b{i}"][1]] for i, g in enumerate(names)}
-    for _ in range(3):
-        checks = []
-        for i, g in enumerate(names):
-            lo, hi = bracket[g]
-            in_g = is_group(g)
-            below = in_g if lo is None else in_g & (F.col(key) < F.lit(lo))
-            upto = in_g if hi is None else in_g & (F.col(key) <= F.lit(hi))
-            checks += [F.count_if(below).alias(f"l{i}"), F.count_if(upto).alias(f"h{i}")]
-        counted = rows.agg(*checks).collect()[0]
-        ok = True
-        for i, g in enumerate(names):
-            if counted[f"l{i}"] > need[g]:
-                bracket[g][0], ok = None, False
-            if counted[f"h{i}"] < need[g]:
-                bracket[g][1], ok = None, False
-        if ok:
-            break
-    below_any, band_any, offset = F.lit(False), F.lit(False), F.lit(0)
-    for i, g in enumerate(names):
-        lo, hi = bracket[g]
-        in_g = is_group(g)
-        below = F.lit(False) if lo is None else in_g & (F.col(key) < F.lit(lo))
-        band = in_g & ((F.lit(True) if lo is None else F.col(key) >= F.lit(lo)) & (F.lit(True) if hi is None else F.col(key) <= F.lit(hi)))
-        below_any, band_any = below_any | below, band_any | band
-        offset = F.when(in_g, F.lit(int(counted[f"l{i}"]) if lo is not None else 0)).otherwise(offset)
-    head = rows.filter(below_any).withColumn("rn", F.lit(None).cast("int"))
+    groups, position = [*by, "label"], F.col(order[0])
+    counted = rows.groupBy(*groups, F.floor(position / POSITIONS).alias("block")).agg(F.count("*").alias("n"))
+    before = Window.partitionBy(*groups).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    needed = counted.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).filter(F.col("before") < F.lit(int(k)))
+    last_blocks = needed.groupBy(*groups).agg(F.max("block").alias("block")).collect()
+    # Rows without a position come first.
+    near, end = F.lit(False), 0
+    for r in last_blocks:
+        group_end = 0 if r["block"] is None else (r["block"] + 1) * POSITIONS
+        here = position.isNull() if r["block"] is None else position.isNull() | (position < F.lit(group_end))
+        for c in groups:
+            here = here & F.col(c).eqNullSafe(F.lit(r[c]))
+        near, end = near | here, max(end, group_end)
     w = Window.partitionBy(*groups).orderBy(*[F.col(c).asc() for c in order])
-    ranked = rows.filter(band_any).withColumn("rn", (offset + F.row_number().over(w)).cast("int"))
-    return head.unionByName(ranked.filter(F.col("rn") <= F.lit(int(k))))
+    # The first filter says nothing new, but reaches the scan.
+    read = rows.filter(position.isNull() | (position < F.lit(end))).filter(near)
+    return read.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= F.lit(int(k)))
 
 
 def first_n_cutoffs(rows: DataFrame, k: int) -> dict[float, tuple[int, int]]:

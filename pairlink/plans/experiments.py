@@ -23,7 +23,7 @@ The plan is built for a pair table far larger than any training sample:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -42,7 +42,7 @@ from pairlink.functions.columns import (
 )
 from pairlink.operators.metrics import with_binary_metrics
 from pairlink.operators.model import fit_pipeline, model_weights
-from pairlink.operators.split import SPLIT_OUTPUT, first_rows_per_class, train_probability, window_limit
+from pairlink.operators.split import SPLIT_OUTPUT, first_rows_per_class, train_probability
 from pairlink.sources.storage import materialize, spread
 
 POOL = "all"
@@ -108,23 +108,27 @@ def _in_set(train_set: str, pool: str) -> F.Column:
     return F.lit(True) if train_set == pool else F.col("dataset") == F.lit(train_set)
 
 
+def rows_of_sets(rows: DataFrame, sets: Iterable[str], pool: str = POOL) -> DataFrame:
+    """The rows of the named datasets; all rows where the pool is among them."""
+    names = sorted(set(sets))
+    return rows if pool in names else rows.filter(F.col("dataset").isin(names))
+
+
 def draw_samples(rows: DataFrame, specs: Sequence[SampleSpec], pool: str = POOL) -> DataFrame:
     """All training samples as one small table with a ``sample_id`` column, checkpointed.
 
     ``rows`` are complete, labelled pairs with the split output columns.
     """
     cols = list(SPLIT_OUTPUT)
-    rows = spread(rows)
+    rows = spread(rows_of_sets(rows, [s.train_set for s in specs], pool))
     parts: list[DataFrame] = []
     first_n = [s for s in specs if s.method == "first_n"]
-    limit = window_limit(rows.sparkSession)
     set_col = F.explode(F.array(F.col("dataset"), F.lit(pool))).alias("train_set")
     order = ["row_order", "dataset"]
-    small = [s for s in first_n if s.sample_size // 2 <= limit]
-    if small:
-        sets = sorted({s.train_set for s in small})
+    if first_n:
+        sets = sorted({s.train_set for s in first_n})
         tagged = rows.select(set_col, *cols).filter(F.col("train_set").isin(sets))
-        top = first_rows_per_class(tagged, max(s.sample_size // 2 for s in small), by=["train_set"], order=order)
+        top = first_rows_per_class(tagged, max(s.sample_size // 2 for s in first_n), by=["train_set"], order=order)
         # One pass over the trimmed rows: each row lists every sample it belongs to
         # (a smaller sample is a prefix of a larger one).
         member_of = [
@@ -132,15 +136,10 @@ def draw_samples(rows: DataFrame, specs: Sequence[SampleSpec], pool: str = POOL)
                 (F.col("train_set") == F.lit(s.train_set)) & (F.col("rn") <= F.lit(s.sample_size // 2)),
                 F.lit(s.key),
             )
-            for s in small
+            for s in first_n
         ]
         drawn = top.select(F.explode(F.array(*member_of)).alias("sample_id"), *cols)
         parts.append(drawn.filter(F.col("sample_id").isNotNull()))
-    for s in first_n:
-        if s.sample_size // 2 > limit:
-            tagged = rows.select(set_col, *cols).filter(F.col("train_set") == F.lit(s.train_set))
-            top = first_rows_per_class(tagged, s.sample_size // 2, by=["train_set"], order=order)
-            parts.append(top.select(F.lit(s.key).alias("sample_id"), *cols))
     random = [s for s in specs if s.method == "random"]
     if random:
         sizes = {
@@ -253,6 +252,7 @@ def evaluate_runs(
     """
     spark = rows.sparkSession
     fit_keys = sorted({r.fit.key for r in runs})
+    rows = rows_of_sets(rows, [r.test_set for r in runs], pool)
     per_model = None
     for start in range(0, len(fit_keys), MAX_MODELS_PER_PASS):
         chunk = fit_keys[start : start + MAX_MODELS_PER_PASS]

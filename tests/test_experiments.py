@@ -102,3 +102,11 @@ def test_penalty_grid_shares_one_sample_and_counts_add_up(spark, tiny_tables):
     sizes = {(r.test_links, r.test_non_links) for r in out.values()}
     assert len(sizes) == 1  # the same held-out rows for every penalty
     assert all(r.tp + r.fn == r.test_links and r.tn + r.fp == r.test_non_links for r in out.values())
+
+
+def test_only_the_datasets_that_runs_name_are_read(spark, tiny_tables):
+    pairs = spark.read.parquet(f"{tiny_tables}/link_pairs.parquet")
+    plan = lambda sets: ex.rows_of_sets(pairs, sets)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(dataset,1_2)" in plan(["1_2"])
+    assert "In(dataset, [1_2,1_4])" in plan(["1_4", "1_2", "1_2"])
+    assert "PushedFilters: []" in plan(["1_2", ex.POOL])

@@ -171,3 +171,10 @@ def test_matcher_counts_count_replays_once(spark):
     df = spark.createDataFrame(rows, "score_id long, matcher string, dataset string, verified boolean, decision boolean")
     c = metrics.matcher_confusion_counts(df).collect()[0]
     assert (c.n, c.tp, c.fp, c.fn, c.tn) == (3, 1, 1, 1, 0)
+
+
+def test_curves_are_exact_with_bounds_from_few_rows(spark, monkeypatch):
+    scores = spark.range(3000).selectExpr("id % 701 / 701D AS score", "CAST(id % 3 = 0 AS DOUBLE) AS label")
+    exact = sorted(map(tuple, curves.cumulative_counts(scores)[0].collect()))
+    monkeypatch.setattr(curves, "ROWS_PER_BUCKET", 0.5)
+    assert sorted(map(tuple, curves.cumulative_counts(scores, buckets=64)[0].collect())) == exact

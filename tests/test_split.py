@@ -87,8 +87,8 @@ def test_class_and_split_counts(spark, tiny_tables):
     assert sc[(None, None)] == sc[("train", None)] + sc[("test", None)]
 
 
-def test_large_k_path_equals_window(spark, small_tables):
-    """Above the window group limit the banded path gives exactly the same first rows."""
+def test_large_k_equals_window(spark, small_tables):
+    """Above the window group limit, where Spark does not trim, the first rows are the same."""
     pairs = spark.read.parquet(f"{small_tables}/link_pairs.parquet")
     rows = split.usable_rows(pairs, "1_2").select(*split.SPLIT_OUTPUT)
     expected = sorted((r.label, r.row_order) for r in split.first_rows_per_class(rows, 300).collect())
@@ -103,3 +103,30 @@ def test_large_k_path_equals_window(spark, small_tables):
     assert got == expected
     assert tagged == 600
     assert "WindowGroupLimit" not in plan
+
+
+@pytest.mark.parametrize("k", [1, 6, 2500])
+def test_first_rows_equal_a_sort_whatever_the_block_length(made_up, monkeypatch, k):
+    rows = split.usable_rows(made_up, "1_2")
+    every = sorted((r.label, r.row_order) for r in rows.collect())
+    expected = [x for label in (0.0, 1.0) for x in [y for y in every if y[0] == label][:k]]
+    for positions in (1, 7, 1_000_000):
+        monkeypatch.setattr(split, "POSITIONS", positions)
+        got = split.first_rows_per_class(rows, k).collect()
+        assert sorted((r.label, r.row_order) for r in got) == expected
+
+
+def test_first_rows_of_an_empty_dataset(made_up):
+    assert split.first_rows_per_class(split.usable_rows(made_up, "none"), 2500).count() == 0
+    assert split.split_first_n(made_up, "none", 5000).count() == 0
+
+
+def test_first_rows_read_only_up_to_the_kth(spark, tiny_tables, monkeypatch):
+    monkeypatch.setattr(split, "POSITIONS", 10)
+    pairs = spark.read.parquet(f"{tiny_tables}/link_pairs.parquet")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = split.first_rows_per_class(split.usable_rows(pairs, "1_2"), 5)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "LessThan(row_order" in plan[plan.index("PushedFilters") :]
