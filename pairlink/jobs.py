@@ -3,8 +3,11 @@
 Each job takes a SparkSession and the folder holding the stored tables
 (``link_pairs``, ``pair_lines``, ``matcher_scores``, ``link_models``,
 ``experiment_runs``, one Parquet dataset each) and returns a DataFrame. Jobs that
-write (reports, results folders, models, stream sinks) put their output in a fresh
-folder under the session's ``spark.checkpoint.dir`` and return what they read back.
+write (reports, results folders, models, loaded files, stream sinks) put their output in
+``out_dir`` and return what they read back; without it, in a fresh folder under the
+session's ``spark.checkpoint.dir``. A later call with the same ``out_dir`` goes on from
+there: results are appended, reports and models replaced, loaded files skipped and
+streams resumed.
 """
 
 from __future__ import annotations
@@ -274,9 +277,9 @@ def delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pair_files.delivery_report(read_pair_lines(spark, tables_dir))
 
 
-def ingest_pair_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_pair_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load first deliveries into a fresh partitioned pair table and read it back."""
-    root = storage.fresh_dir(spark, "pair-table")
+    root = out_dir or storage.fresh_dir(spark, "pair-table")
     pair_files.ingest_pair_files(read_pair_lines(spark, tables_dir), root)
     return pair_files.read_ingested(spark, root, "pairs")
 
@@ -362,10 +365,10 @@ def saved_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.saved_model_evaluation(_pairs(spark, tables_dir), read_link_models(spark, tables_dir))
 
 
-def load_model_and_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_model_and_score(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit, save, reload and score every complete pair; flags rows the reload scores differently."""
     return reports.load_model_and_score(
-        _pairs(spark, tables_dir), _first_n_sample(spark, tables_dir), storage.fresh_dir(spark, "model")
+        _pairs(spark, tables_dir), _first_n_sample(spark, tables_dir), out_dir or storage.fresh_dir(spark, "model")
     )
 
 
@@ -423,44 +426,44 @@ def dataset_transfer_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def evaluate_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+def evaluate_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every run of the experiment grid; results are appended to a results folder and read back."""
     return reports.evaluate_sweep(
-        _pairs(spark, tables_dir), read_experiment_runs(spark, tables_dir), storage.fresh_dir(spark, "sweep")
+        _pairs(spark, tables_dir), read_experiment_runs(spark, tables_dir), out_dir or storage.fresh_dir(spark, "sweep")
     )
 
 
-def holdout_first_n_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.holdout_first_n_report(_pairs(spark, tables_dir), storage.fresh_dir(spark, "holdout"))
+def holdout_first_n_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return reports.holdout_first_n_report(_pairs(spark, tables_dir), out_dir or storage.fresh_dir(spark, "holdout"))
 
 
-def transfer_first_n_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.transfer_first_n_report(_pairs(spark, tables_dir), storage.fresh_dir(spark, "transfer"))
+def transfer_first_n_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return reports.transfer_first_n_report(_pairs(spark, tables_dir), out_dir or storage.fresh_dir(spark, "transfer"))
 
 
-def run_all_first_n(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.run_all_first_n(_pairs(spark, tables_dir), storage.fresh_dir(spark, "run-all"))
+def run_all_first_n(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return reports.run_all_first_n(_pairs(spark, tables_dir), out_dir or storage.fresh_dir(spark, "run-all"))
 
 
-def random_split_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.random_split_sweep(_pairs(spark, tables_dir), storage.fresh_dir(spark, "random-sweep"))
+def random_split_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return reports.random_split_sweep(_pairs(spark, tables_dir), out_dir or storage.fresh_dir(spark, "random-sweep"))
 
 
-def write_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_results(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     return reports.write_results(
-        _pairs(spark, tables_dir), read_link_models(spark, tables_dir), storage.fresh_dir(spark, "results")
+        _pairs(spark, tables_dir), read_link_models(spark, tables_dir), out_dir or storage.fresh_dir(spark, "results")
     )
 
 
-def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     return reports.write_model_reports(
-        _pairs(spark, tables_dir), read_link_models(spark, tables_dir), storage.fresh_dir(spark, "reports")
+        _pairs(spark, tables_dir), read_link_models(spark, tables_dir), out_dir or storage.fresh_dir(spark, "reports")
     )
 
 
-def save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def save_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     return reports.save_experiment_models(
-        _pairs(spark, tables_dir), read_experiment_runs(spark, tables_dir), storage.fresh_dir(spark, "models")
+        _pairs(spark, tables_dir), read_experiment_runs(spark, tables_dir), out_dir or storage.fresh_dir(spark, "models")
     )
 
 
@@ -499,25 +502,25 @@ def penalty_grid_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 
-def streaming_score_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_score_pairs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     from pairlink.streaming import jobs as streams
 
-    return streams.run_score_stream(spark, tables_dir, storage.fresh_dir(spark, "score-stream"))
+    return streams.run_score_stream(spark, tables_dir, out_dir or storage.fresh_dir(spark, "score-stream"))
 
 
-def streaming_dedupe_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_dedupe_scores(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     from pairlink.streaming import jobs as streams
 
-    return streams.run_dedupe_stream(spark, tables_dir, storage.fresh_dir(spark, "dedupe-stream"))
+    return streams.run_dedupe_stream(spark, tables_dir, out_dir or storage.fresh_dir(spark, "dedupe-stream"))
 
 
-def streaming_confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_confusion_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     from pairlink.streaming import jobs as streams
 
-    return streams.run_confusion_stream(spark, tables_dir, storage.fresh_dir(spark, "confusion-stream"))
+    return streams.run_confusion_stream(spark, tables_dir, out_dir or storage.fresh_dir(spark, "confusion-stream"))
 
 
-def hourly_match_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_match_quality(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     from pairlink.streaming import jobs as streams
 
-    return streams.run_hourly_quality_stream(spark, tables_dir, storage.fresh_dir(spark, "hourly-stream"))
+    return streams.run_hourly_quality_stream(spark, tables_dir, out_dir or storage.fresh_dir(spark, "hourly-stream"))

@@ -84,7 +84,7 @@ def _first_n_job(pairs: DataFrame, out_dir: str, sizes, test_sets) -> tuple[Data
     table = tag_runs(res.results, runs)
     keys = ["train_set", "test_set", "sample_size"]
     sinks.write_long_report(run_report_rows(table, keys), f"{out_dir}/reports", keys)
-    save_models(res.models, f"{out_dir}/models")
+    save_models({f"{r.test_set}/{r.fit.key}": res.models[r.fit.key] for r in runs}, f"{out_dir}/models")
     return table, res, runs
 
 
@@ -115,7 +115,10 @@ def transfer_first_n_report(pairs: DataFrame, out_dir: str, sizes=SIZES) -> Data
 
 
 def run_all_first_n(pairs: DataFrame, out_dir: str, sizes=SIZES) -> DataFrame:
-    """Holdout and the three transfers at every size: twelve evaluations from three fits."""
+    """Holdout and the three transfers at every size: twelve evaluations from three fits.
+
+    A model is saved for each test set and size, so that each evaluation has its own.
+    """
     table, _, _ = _first_n_job(pairs, out_dir, sizes, DATASETS)
     return table.select(
         "sample_size", "train_set", "test_set", "test_links", "test_non_links",

@@ -20,3 +20,10 @@ def test_cli_lists_every_job():
     assert "evaluate_sweep" in names and "streaming_score_pairs" in names
     with pytest.raises(SystemExit):
         cli.main(["no_such_job", "/nowhere"])
+
+
+def test_cli_passes_the_folder_for_written_files(spark, tiny_tables, tmp_path):
+    cli.main(["ingest_pair_files", tiny_tables, "--out-dir", str(tmp_path / "loaded")])
+    assert any((tmp_path / "loaded").iterdir())
+    with pytest.raises(SystemExit):
+        cli.main(["class_counts", tiny_tables, "--out-dir", str(tmp_path / "unused")])
