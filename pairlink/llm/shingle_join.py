@@ -12,7 +12,9 @@ Sets of up to about 240 shingles are cut as a whole. Of larger ones, a part of a
 possible shingles fixed by hash is used, which keeps the number of keys for a text
 constant; a pair exactly at the threshold then escapes all its keys with a probability
 of about one in a hundred million. Keys that many unlike texts share, as they do when they
-contain the same passage, are replaced by more selective ones for these texts.
+contain the same passage, are replaced by more selective ones for these texts. Small sets
+have too few parts for that; they meet through what remains of them when a few shingles
+are left out, which finds every similar pair.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ COMMON = 16
 WIDE = 512
 WIDE_COLUMNS = [f"s{k}" for k in range(WIDE // 64)]
 FINE = {"ratio": 1.25, "count": 100, "part": 8}
+SMALL = 14
 RESULT = ("n_shingles", "component_id")
 
 
@@ -86,6 +89,15 @@ def part_keys(shingles: np.ndarray, band: int, ratio: float = 2.0, count: int =
     return np.concatenate(keys or [np.zeros(0, np.uint64)])
 
 
+def subset_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the set less up to a fifth of its shingles, at most two, and how many are left out."""
+    codes, n = mix(shingles ^ np.uint64(0x5A5A5A5A)), len(shingles)
+    whole = np.bitwise_xor.reduce(codes, keepdims=True)
+    a, b = np.triu_indices(n, 1)
+    keys = [whole, whole ^ codes, whole ^ codes[a] ^ codes[b]][: n // 5 + 1]
+    return np.concatenate(keys), np.repeat(np.arange(len(keys)), [*map(len, keys)])
+
+
 def sketch(shingles: np.ndarray, share: float, size: int = 128) -> np.ndarray:
     """A parity sketch of ``size`` bits, in which each of a share of the shingles turns one bit."""
     few = sampled(shingles, share)
@@ -174,7 +186,8 @@ def link_similar(docs: DataFrame, percent: int = 80, size: int = 5, id: str = "d
     )
     links = materialize(verified(best, texts, percent), "links")
     groups = materialize(connected_components(links), "groups")
-    more = rare_key_pairs(met, groups, percent).union(common_key_pairs(met, texts, groups, percent)).distinct()
+    common = common_key_texts(met, texts, groups)
+    more = rare_key_pairs(met, groups, percent).union(common_key_pairs(common, percent)).union(small_set_pairs(common, percent)).distinct()
     links = links.union(verified(more, texts, percent))
     groups = connected_components(links.union(same_id))
     found = signed.select("id", "n").dropDuplicates(["id", "n"]).join(groups, F.col("id") == F.col("node"), "left")
@@ -220,15 +233,52 @@ def rare_key_pairs(met: DataFrame, groups: DataFrame, percent: int) -> DataFrame
     return pairs_of(rows, percent, ["low", "high"])
 
 
-def common_key_pairs(met: DataFrame, texts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def common_key_texts(met: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """The texts that have a key in common with many from other groups: id, group and shingles."""
+    grouped = with_group(met, groups)
+    some = grouped.join(open_keys(grouped).where(F.col("members") > COMMON), "key").select("id", "group").distinct()
+    return materialize(texts.join(some, "id").select("id", "group", "shingles"), "common")
+
+
+def small_set_pairs(common: DataFrame, percent: int) -> DataFrame:
+    """Pairs from different groups that link all similar sets of up to SMALL shingles.
+
+    Two similar sets both become what they share when their few other shingles are left out.
+    Of all texts that come to the same rest, the one with the fewest left out is similar to
+    each text that is similar to any of them, so pairs with this one are enough, however many
+    texts have the rest in common.
+    """
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, less = [], []
+            for shingles in batch.column("shingles"):
+                found = subset_keys(shingles.values.to_numpy().view(np.uint64))
+                keys.append(found[0].view(np.int64))
+                less.append(found[1].astype(np.int32))
+            rows = np.repeat(np.arange(len(keys)), [*map(len, keys)])
+            kept = [batch.column(c).take(pa.array(rows, pa.int64())) for c in ("id", "group", "n")]
+            columns = [np.concatenate(c) if c else np.zeros(0, kind) for c, kind in ((keys, np.int64), (less, np.int32))]
+            yield pa.RecordBatch.from_arrays([*kept, *map(pa.array, columns)], ["id", "group", "n", "key", "less"])
+
+    small = common.withColumn("n", F.size("shingles")).where(F.col("n") <= SMALL)
+    rows = small.mapInArrow(cut, "id long, group long, n int, key long, less int")
+    rests = rows.groupBy("key").agg(
+        F.min(F.struct("less", "id", "group")).alias("hub"), F.min("group").alias("least"), F.max("group").alias("most")
+    )
+    near = percent * (F.col("n") + F.col("hub.less")) <= 100 * (F.col("n") - F.col("less"))
+    both = rows.join(rests.where("least < most").select("key", "hub"), "key").where(near & (F.col("group") != F.col("hub.group")))
+    return both.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
+
+
+def common_key_pairs(common: DataFrame, percent: int) -> DataFrame:
     """Pairs from different groups among the texts that have a key in common with many.
 
     Such keys come from passages that many otherwise different texts contain. These texts get
     new keys, more of them and each from more shingles, in narrower size bands: a passage alone
     hardly ever fills one, while similar texts still share some. A wider sketch goes with them.
+    Bands that hold small sets only are left to ``small_set_pairs``.
     """
-    grouped = with_group(met, groups)
-    some = grouped.join(open_keys(grouped).where(F.col("members") > COMMON), "key").select("id", "group").distinct()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -236,6 +286,8 @@ def common_key_pairs(met: DataFrame, texts: DataFrame, groups: DataFrame, percen
             for id, group, shingles in zip(batch.column("id").to_pylist(), batch.column("group").to_pylist(), batch.column("shingles")):
                 s = shingles.values.to_numpy().view(np.uint64)
                 for band in bands(len(s), FINE["ratio"]):
+                    if FINE["ratio"] ** (band + 1) <= SMALL + 1:
+                        continue
                     share = min(1.0, WIDE / 2 / FINE["ratio"] ** (band + 1))
                     words = dict(zip(WIDE_COLUMNS, sketch(s, share, WIDE).tolist()))
                     keys = part_keys(s, band, **FINE).view(np.int64)
@@ -245,8 +297,7 @@ def common_key_pairs(met: DataFrame, texts: DataFrame, groups: DataFrame, percen
     longs = ["id", "group", *WIDE_COLUMNS]
     kinds = pa.schema([*((c, pa.int64()) for c in longs), ("n", pa.int32()), ("share", pa.float64()), ("keys", pa.list_(pa.int64()))])
     spark_kinds = ", ".join(f"`{c}` long" for c in longs) + ", n int, share double, keys array<long>"
-    fine = texts.join(some, "id").select("id", "group", "shingles").mapInArrow(cut, spark_kinds)
-    fine = materialize(fine, "fine")
+    fine = materialize(common.mapInArrow(cut, spark_kinds), "fine")
     keys = fine.select("group", F.explode("keys").alias("key"))
     rows = fine.withColumn("key", F.explode("keys")).drop("keys").join(open_keys(keys).select("key"), "key")
     return pairs_of(rows, percent, WIDE_COLUMNS)

@@ -74,6 +74,17 @@ def test_similar_texts(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == similar_by_pairs(rows)
 
 
+def test_many_short_texts_around_one(docs):
+    rows = []
+    for n in (8, 9, 12, 13, 15, 17):
+        base = [f"n{n}w{k}" for k in range(n)]
+        rows += [(n * 1000 + k, " ".join([*base, f"new{k}"])) for k in range(100)]
+        rows.append((n * 1000 + 999, " ".join(base)))
+    found = link_similar(docs([(i, t, None) for i, t in rows])).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == similar_by_pairs(rows)
+    assert {r.component_id for r in found} == {n * 1000 for n in (8, 9, 12, 13, 15, 17)}
+
+
 def test_threshold_is_checked(docs):
     with pytest.raises(ValueError):
         link_similar(docs([]), percent=50)
