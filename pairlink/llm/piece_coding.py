@@ -2,20 +2,20 @@
 
 Pieces of such a model never reach over a space into the next word, so words are merged
 one by one and each Python worker remembers what it has merged. For a word, an agenda holds the
-possible merges, best first; each one taken from it is skipped when a hash of seed,
-variant, word and place falls below the dropout rate. Other seeds, and other variants of a
-word in other texts, thus give other pieces, always the same for the same key, and all of
-them decode to the same text. A rate of 0 gives the model's own encoding.
+possible merges, best first; each one taken from it is skipped at the dropout rate. Which
+ones are skipped is drawn anew wherever a word occurs, from a hash of seed, text and place:
+a word gets varied pieces within a text and between texts, always the same at the same place,
+and all of them decode to the same text. A rate of 0 gives the model's own encoding.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pairlink.llm.words import blocks, text_or_empty, without
+from pairlink.llm.words import BASE, blocks, mix, text_or_empty, without
 
 SPACE = "▁"
 UNIT = re.compile(r" *[^ \t\n\x0B\x0C▁]+| +|[^ ]")
 """What is merged on its own: a word with the spaces before it, or any other blank."""
 
 KNOWN_UNITS = 1_000_000
-"""Merged words that a Python worker remembers from task to task; it starts afresh beyond that."""
+"""Merged words that a Python worker remembers from task to task, and as many with skipped merges; it starts afresh beyond that."""
 
 RESULT = ("piece_ids", "n_pieces", "decoded_equal")
 
@@ -39,9 +39,13 @@ SHORT_UNIT = 64
 NEVER = float("inf")
 
 
-def chance(key: int, length: int, place: int) -> int:
-    """A number below 2 ** 32 that key, length and place of a merge fix."""
-    return ((key ^ (place * 0x9E3779B1 + length * 0x85EBCA77)) * 0xC2B2AE3D >> 7) & 0xFFFFFFFF
+def gap_table(dropout: float) -> np.ndarray:
+    """How many merges are taken before the next skipped one, for each value of 16 random bits."""
+    if dropout <= 0:
+        return np.full(1 << 16, 1 << 31)
+    if dropout >= 1:
+        return np.zeros(1 << 16, np.int64)
+    return (np.log((np.arange(1 << 16) + 0.5) / (1 << 16)) / np.log1p(-dropout)).astype(np.int64)
 
 
 class Pieces:
@@ -63,10 +67,15 @@ class Pieces:
         if any(re.search(rf"[^{SPACE}]{SPACE}|[ \t\n\x0B\x0C]", piece) for piece in self.ids if len(piece) > 1):
             raise ValueError("pieces that reach over a space are not supported")
 
-    def merge(self, unit: str, key: int, skip: int) -> list[str]:
-        """Merge the characters of a word; skip is the dropout rate times 2 ** 32."""
+    def merge(self, unit: str, skips: Iterable[int]) -> tuple[list[str], int]:
+        """Merge the characters of a word, but skip the merges with these rising numbers.
+
+        Returns the pieces and how many merges came up, skipped ones included.
+        """
+        turns, tried = chain(skips, repeat(-1)), 0
+        skip = next(turns)
         if len(unit) <= SHORT_UNIT:
-            return self.merge_short(unit, key, skip)
+            return self.merge_short(unit, turns, skip)
         parts: list[str | None] = [*unit]
         ranks = self.ranks
         after, before = [*range(1, len(parts) + 1)], [*range(-1, len(parts) - 1)]
@@ -77,7 +86,9 @@ class Pieces:
             left = parts[i]
             if left is None or (j := after[i]) >= len(parts) or len(left) + len(parts[j]) != len(joined):
                 continue
-            if skip and chance(key, len(joined), i) < skip:
+            tried += 1
+            if tried - 1 == skip:
+                skip = next(turns)
                 continue
             parts[i], parts[j] = joined, None
             after[i] = k = after[j]
@@ -87,37 +98,39 @@ class Pieces:
                     heappush(agenda, (ranks[p], i, p))
             if (h := before[i]) >= 0 and (p := parts[h] + joined) in ranks:
                 heappush(agenda, (ranks[p], h, p))
-        return [p for p in parts if p is not None]
+        return [p for p in parts if p is not None], tried
 
-    def merge_short(self, unit: str, key: int, skip: int) -> list[str]:
+    def merge_short(self, unit: str, turns: Iterator[int], skip: int) -> tuple[list[str], int]:
         """The same merges, with a plain list as the agenda, which is faster for few characters."""
-        parts, places, rank = [*unit], [*range(len(unit))], self.ranks.get
+        parts, rank, tried = [*unit], self.ranks.get, 0
         agenda = [rank(a + b, NEVER) for a, b in zip(unit, unit[1:])]
         while agenda and (best := min(agenda)) != NEVER:
             i = agenda.index(best)
-            joined = parts[i] + parts[i + 1]
-            if skip and chance(key, len(joined), places[i]) < skip:
+            tried += 1
+            if tried - 1 == skip:
+                skip = next(turns)
                 agenda[i] = NEVER
                 continue
-            parts[i] = joined
-            del parts[i + 1], places[i + 1], agenda[i]
+            parts[i] = joined = parts[i] + parts[i + 1]
+            del parts[i + 1], agenda[i]
             if i < len(agenda):
                 agenda[i] = rank(joined + parts[i + 1], NEVER)
             if i:
                 agenda[i - 1] = rank(parts[i - 1] + joined, NEVER)
-        return parts
+        return parts, tried
 
-    def encode_unit(self, unit: str, key: int, skip: int) -> bytes:
-        """The ids of a word, as the bytes of 32-bit numbers."""
+    def encode_unit(self, unit: str, skips: Iterable[int] = ()) -> tuple[bytes, int]:
+        """The ids of a word, as the bytes of 32-bit numbers, and how many merges came up."""
         if unit == SPACE:
-            return array("i", [self.byte_ids[b] for b in SPACE.encode()]).tobytes()
+            return array("i", [self.byte_ids[b] for b in SPACE.encode()]).tobytes(), 0
         out: list[int] = []
-        for piece in self.merge(unit.replace(" ", SPACE), key, skip):
+        merged, tried = self.merge(unit.replace(" ", SPACE), skips)
+        for piece in merged:
             if piece in self.ids:
                 out.append(self.ids[piece])
             else:
                 out += [self.byte_ids[b] for b in piece.encode()]
-        return array("i", out).tobytes()
+        return array("i", out).tobytes(), tried
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ids, without the space that encoding puts before it."""
@@ -125,38 +138,70 @@ class Pieces:
 
 
 class KnownUnits(dict):
-    """Ids of words by word, merged when first asked for."""
+    """Ids and number of merges by word, merged when first asked for.
+
+    What a word becomes with some merges skipped is kept in ``dropped``, by word and skipped merges.
+    """
 
-    def __init__(self, pieces: Pieces, seed: int, variant: int, dropout: float):
+    def __init__(self, pieces: Pieces, dropout: float):
         super().__init__()
-        self.pieces, self.start, self.skip = pieces, zlib.crc32(f"{seed},{variant}".encode()), int(dropout * (1 << 32))
+        self.pieces, self.gaps = pieces, gap_table(dropout)
+        self.gap_list = self.gaps.tolist()
+        self.dropped: dict[tuple, tuple[bytes, int]] = {}
 
-    def __missing__(self, unit: str) -> bytes:
-        self[unit] = out = self.pieces.encode_unit(unit, zlib.crc32(unit.encode(), self.start), self.skip)
+    def __missing__(self, unit: str) -> tuple[bytes, int]:
+        self[unit] = out = self.pieces.encode_unit(unit)
         return out
 
+    def skips(self, first: int, state: int) -> Iterator[int]:
+        """The numbers of the skipped merges, drawn from a random state."""
+        while True:
+            yield first
+            state = (state * 6364136223846793005 + 1442695040888963407) & 0xFFFFFFFFFFFFFFFF
+            first += 1 + self.gap_list[state >> 48]
+
+    def with_skips(self, unit: str, first: int, state: int) -> bytes:
+        """The ids of a word whose first skipped merge is ``first``."""
+        if len(unit) > SHORT_UNIT:
+            return self.pieces.encode_unit(unit, self.skips(first, state))[0]
+        (ids, tried), path = self[unit], (unit,)
+        for skip in self.skips(first, state):
+            if skip >= tried:
+                break
+            path += (skip,)
+            if (known := self.dropped.get(path)) is None:
+                self.dropped[path] = known = self.pieces.encode_unit(unit, path[1:])
+            ids, tried = known
+        return ids
+
+    def encode(self, text: str, key: int) -> np.ndarray:
+        """The ids of a text; key and place in the text fix which merges are skipped."""
+        units = UNIT.findall(" " + text) if text else []
+        states = mix(np.arange(len(units), dtype=np.uint64) * np.uint64(BASE) + np.uint64(key))
+        firsts = self.gaps[states >> np.uint64(48)].tolist()
+        found = zip(units, firsts, states.tolist(), map(self.__getitem__, units))
+        return np.frombuffer(b"".join([ids if f >= tried else self.with_skips(u, f, s) for u, f, s, (ids, tried) in found]), np.int32)
+
 
 @lru_cache(maxsize=8)
-def known_units(model: bytes, seed: int, variant: int, dropout: float) -> KnownUnits:
+def known_units(model: bytes, dropout: float) -> KnownUnits:
     """The worker's own store of merged words for these settings."""
-    return KnownUnits(Pieces(model), seed, variant, dropout)
+    return KnownUnits(Pieces(model), dropout)
 
 
-def encoder(model: bytes, seed: int, dropout: float, variants: int):
+def encoder(model: bytes, dropout: float):
     """Arrow function that turns (row, key, text) into (row, piece_ids, decoded_equal)."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = [known_units(model, seed, v, dropout) for v in range(variants)]
-        pieces = known[0].pieces
+        known = known_units(model, dropout)
         for block in blocks(batches):
             ids, equal = [], []
-            if sum(map(len, known)) > KNOWN_UNITS:
-                for k in known:
-                    k.clear()
+            for store in (known, known.dropped):
+                if len(store) > KNOWN_UNITS:
+                    store.clear()
             for key, text in zip(block.column("key").to_pylist(), block.column("text").to_pylist()):
-                units = UNIT.findall(" " + text) if text else []
-                ids.append(np.frombuffer(b"".join(map(known[key % variants].__getitem__, units)), np.int32))
-                equal.append(pieces.decode(ids[-1].tolist()) == text)
+                ids.append(known.encode(text, key & 0xFFFFFFFFFFFFFFFF))
+                equal.append(known.pieces.decode(ids[-1].tolist()) == text)
             ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
             lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))
             yield pa.RecordBatch.from_arrays([block.column("row"), lists, pa.array(equal)], ["row", "piece_ids", "decoded_equal"])
@@ -164,13 +209,11 @@ def encoder(model: bytes, seed: int, dropout: float, variants: int):
     return encode
 
 
-def encode_pieces(
-    docs: DataFrame, model_file: str, seed: int = 17, dropout: float = 0.1, variants: int = 1, text: str = "text"
-) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, seed: int = 17, dropout: float = 0.1, text: str = "text") -> DataFrame:
     """Encode every whole text, and decode it again to check that nothing is lost.
 
-    A hash of the text picks one of ``variants`` ways to merge each word. The model file is
-    read by the driver, so that other machines need no copy.
+    Each occurrence of a word draws its own skipped merges. The model file is read by the
+    driver, so that other machines need no copy.
 
     Returns the input columns with piece_ids, n_pieces and decoded_equal; input columns with
     one of these names are replaced. A null text is encoded as the empty text: no pieces.
@@ -182,11 +225,11 @@ def encode_pieces(
     docs = without(docs, RESULT)
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-        F.pmod(F.xxhash64(F.lit(seed), text_or_empty(text)), F.lit(variants)).cast("int").alias("key"),
+        F.xxhash64(F.lit(seed), text_or_empty(text)).alias("key"),
         text_or_empty(text).alias("text"),
     )
     kinds = rows.select("row").schema.add("piece_ids", T.ArrayType(T.IntegerType())).add("decoded_equal", "boolean")
-    coded = rows.mapInArrow(encoder(model, seed, dropout, variants), kinds)
+    coded = rows.mapInArrow(encoder(model, dropout), kinds)
     return coded.select("row.*", "piece_ids", F.size("piece_ids").alias("n_pieces"), "decoded_equal")
 
 

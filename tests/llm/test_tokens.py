@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from pairlink.llm.piece_coding import decode_pieces, encode_pieces
+from pairlink.llm.piece_coding import KnownUnits, Pieces, decode_pieces, encode_pieces
 from pairlink.llm.token_counts import count_tokens
 
 ODD = ["", None, "  ", " a  b\n\n c\t\td ", "é́ ﬁ 😀 漢字", "<|endoftext|> x  <|endoftext|>", "it's  we'll ' s", "\x00 x\r\n;\r", "x" * 5000, "a</s> <0x0A>"]
@@ -43,3 +43,19 @@ def test_pieces(texts):
     assert all(varied[k].piece_ids == again[k] for k in again)
     other = {r.doc_id: r.piece_ids for r in encode_pieces(texts, path, dropout=0.2, seed=3).collect()}
     assert sum(other[k] != again[k] for k in again) > 150
+
+
+def test_a_word_varies_within_and_between_texts(docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(path, "rb") as file:
+        known = KnownUnits(Pieces(file.read()), 0.1)
+    whole, tried = known[" information"]
+    found = [known.encode("information " * 2000, key).tobytes() for key in (1, 2)]
+    assert found[0] != found[1]
+    states = range(0, 1 << 64, (1 << 64) // 5000)
+    ways = [known.with_skips(" information", known.gap_list[s >> 48], s) for s in states]
+    unskipped = sum(known.gap_list[s >> 48] >= tried for s in states) / len(ways)
+    assert len(set(ways)) > 5 and abs(unskipped - 0.9**tried) < 0.01 and ways.count(whole) >= unskipped * len(ways)
+    rows = encode_pieces(docs([(k, " ".join(["information"] * (50 + k)), "s") for k in range(4)]), path).collect()
+    assert all(r.decoded_equal for r in rows)
+    assert all(r.n_pieces % (50 + r.doc_id) for r in rows)
