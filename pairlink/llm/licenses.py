@@ -1,10 +1,11 @@
 """License notices and license texts inside documents.
 
-Every template is reduced to winnowed fingerprints: of each few neighbouring word groups,
-the one with the smallest hash. An inverted index from fingerprint to template and place
-picks candidates: all word groups of a document are looked up in it. Around each hit, the
-template's words are aligned with the document's in a narrow band, which allows words to
-be changed, left out or put in. The result is how much of the template is there, and where.
+An inverted index from fingerprint to template and place picks candidates: all words and word
+groups of a document are looked up in it. Long templates are indexed by all their word groups;
+short ones by single words, one more than a find may lack, so that every find has one of them.
+Around each hit, the template's words are aligned with the document's in a narrow band, which
+allows words to be changed, left out or put in. The result is how much of the template is
+there, and where.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pairlink.llm.words import Words, blocks, mix, powers, text_bytes, text_or_empty, without
 
 GROUP = 3
-WINDOW = 4
+SHORT = 16
 BAND = 8
 MIN_COVERAGE = 0.8
 RESULT = ("license", "coverage", "span_start", "span_end")
@@ -59,12 +60,10 @@ def word_groups(codes: np.ndarray) -> np.ndarray:
     return mix(sum((codes[k : k + n] * weights[k] for k in range(GROUP)), np.zeros(n, np.uint64)))
 
 
-def winnow(groups: np.ndarray) -> np.ndarray:
-    """Places of the smallest hash in each window of groups."""
-    if len(groups) <= WINDOW:
-        return np.arange(len(groups))
-    windows = np.lib.stride_tricks.sliding_window_view(groups, WINDOW)
-    return np.unique(windows.argmin(1) + np.arange(len(windows)))
+def rare_places(lengths: np.ndarray, min_coverage: float) -> list[int]:
+    """Places of a template's longest words, one more than a find may lack."""
+    lacking = sum(m >= min_coverage * len(lengths) for m in range(len(lengths)))
+    return np.argsort(-lengths, kind="stable")[: lacking + 1].tolist()
 
 
 def align(template: list[int], words: list[int], start: int, free: int) -> tuple[int, int, int]:
@@ -109,22 +108,29 @@ def scan_licenses(
     patterns = Words.of(pa.array(list(templates.values())), marks_part=True)
     codes = patterns.hashes()
     forms = [codes[a:b] for a, b in zip(patterns.first[:-1], patterns.first[1:])]
-    index: dict[int, list[tuple[int, int]]] = {}
+    lengths = patterns.ends - patterns.starts
+    by_word: dict[int, list[tuple[int, int]]] = {}
+    by_group: dict[int, list[tuple[int, int]]] = {}
     for t, form in enumerate(forms):
-        groups = word_groups(form)
-        for place in winnow(groups).tolist():
-            index.setdefault(int(groups[place]), []).append((t, place))
-    prints = np.array(sorted(index), np.uint64)
+        if len(form) <= SHORT:
+            for place in rare_places(lengths[patterns.first[t] : patterns.first[t + 1]], min_coverage):
+                by_word.setdefault(int(form[place]), []).append((t, place))
+        else:
+            for place, group in enumerate(word_groups(form).tolist()):
+                by_group.setdefault(group, []).append((t, place))
+    word_prints, group_prints = (np.array(sorted(index), np.uint64) for index in (by_word, by_group))
     forms = [form.tolist() for form in forms]
 
     def finds(words: Words, codes: np.ndarray, a: int, b: int, hits: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
-        own, groups, seen = codes[a:b].tolist(), word_groups(codes[a:b]), {}
+        own, groups, seen = codes[a:b].tolist(), word_groups(codes[a:b]).tolist(), {}
         for hit in hits.tolist():
-            for t, place in index[int(groups[hit])]:
-                if hit < seen.get(t, 0):
+            for t, place in by_word.get(own[hit], []) + (by_group.get(groups[hit], []) if hit < len(groups) else []):
+                free = seen.get(t, 0)
+                if hit < free:
                     continue
-                matched, first, last = align(forms[t], own, hit - place, seen.get(t, 0))
+                matched, first, last = align(forms[t], own, hit - place, free)
                 if matched >= min_coverage * len(forms[t]):
+                    matched, first, last = max((matched, first, last), align(forms[t], own, first, free), key=lambda found: found[0])
                     seen[t] = last + 1
                     yield t, matched / len(forms[t]), int(words.starts[a + first]), int(words.ends[a + last])
 
@@ -132,12 +138,12 @@ def scan_licenses(
         for block in blocks(batches):
             words = Words.of(block.column("text"), marks_part=True)
             codes, marks = words.hashes(), text_bytes(block.column("text"))[1]
-            hits = np.flatnonzero(np.isin(word_groups(codes), prints))
+            hits = np.union1d(np.flatnonzero(np.isin(codes, word_prints)), np.flatnonzero(np.isin(word_groups(codes), group_prints)))
             rows, found = [], []
             for d in np.unique(words.text_of[hits]).tolist():
                 a, b = words.first[d], words.first[d + 1]
                 text, begin = block.column("text")[d].as_py().encode(), int(marks[d])
-                for t, coverage, start, end in finds(words, codes, a, b, hits[(hits >= a) & (hits <= b - GROUP)] - a):
+                for t, coverage, start, end in finds(words, codes, a, b, hits[(hits >= a) & (hits < b)] - a):
                     rows.append(d)
                     found.append((names[t], coverage, len(text[: start - begin].decode()), len(text[: end - begin].decode())))
             columns = [pa.array(c, kind) for c, kind in zip(zip(*found) if found else [[]] * 4, (pa.string(), pa.float64(), pa.int64(), pa.int64()))]

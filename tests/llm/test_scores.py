@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -90,6 +92,18 @@ def test_licenses(docs):
     assert found == [(1, "ISC", 1.0, 5), (2, "MIT", 1.0, 2), (5, "MIT notice", 1.0, 0), (5, "MIT notice", 1.0, 38)]
 
 
+def test_notices_with_one_word_changed_or_left_out(docs):
+    rows, want = [], set()
+    for name in (n for n in TEMPLATES if n.endswith("notice")):
+        words = re.findall(r"\w+", TEMPLATES[name])
+        for k in range(len(words)):
+            for put in (["other"], []):
+                want.add((len(rows), name, round(1 - 1 / len(words), 6)))
+                rows.append((len(rows), " ".join(["Text", "before.", *words[:k], *put, *words[k + 1 :], "and", "after"]), "s"))
+    found = {(r.doc_id, r.license, round(r.coverage, 6)) for r in scan_licenses(docs(rows)).collect()}
+    assert want <= found
+
+
 def test_secrets(docs, spark):
     # Credentials made up for the test.
     code = lambda k: f"{k * 2654435761 % 2**64:016x}{k * 40503977 % 2**64:016x}"
