@@ -1,6 +1,7 @@
 """Secrets such as access tokens in documents, told from harmless strings by a random forest.
 
-A pattern finds every candidate: a long run of letters and digits. Features describe the
+Candidates are long runs of letters and digits, and whatever follows a word such as password
+or token, also if it is short or has other characters. Features describe the
 string itself (length, how its characters follow each other, how much of it is made of
 common word parts), whether it is part of a path or address, and the words before it. A
 random forest trained from labelled findings then removes the false ones.
@@ -26,6 +27,8 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.\-]{16,}")
 BEFORE = 40
 SECRET_WORDS = re.compile(r"(?i)(token|secret|passw(or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|credential|bearer)")
 DIGEST_WORDS = re.compile(r"(?i)(sha\d*|md5|commit|digest|checksum|hash|uuid|guid|revision|etag|integrity)")
+VALUE = re.compile(SECRET_WORDS.pattern + r"""\w*["'`]?(?:\s*[=:]+\s*|\s+is\s+|\s+)(?:(?:bearer|basic)\s+)?["'`]?(?P<value>[^\s"'`]{6,})""")
+"""A secret word and the value after it."""
 ASSIGNED = re.compile(r"[=:]\s*[\"'`]?$")
 WORD_PARTS = "the and ing ion ent ter est ver for tha ere con per pro com sta ment able data name user file path test main page list type time line text code view item".split()
 FEATURES = [
@@ -52,10 +55,25 @@ def describe(candidate: str, before: str, after: str) -> list[float]:
     ]
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Where the candidates are; a long run that meets a value after a secret word is left to that value."""
+    values = []
+    for m in VALUE.finditer(text):
+        start, end = m.span("value")
+        values.append((start, start + max(1, len(text[start:end].rstrip(".,;)")))))
+    spans, k = [*values], 0
+    for m in CANDIDATE.finditer(text):
+        while k < len(values) and values[k][1] <= m.start():
+            k += 1
+        if k == len(values) or values[k][0] >= m.end():
+            spans.append(m.span())
+    return sorted(spans)
+
+
 def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     """Every candidate in every whole text, with its place in characters and its features.
 
-    A candidate has 16 characters or more, a digit among them. Returns the document's columns
+    A candidate has 16 characters or more, or 6 after a secret word. Returns the document's columns
     but the text, once for each candidate; input columns with the name of a new one are
     replaced. Null and empty texts give no row, and an empty table gives an empty one.
     """
@@ -67,10 +85,9 @@ def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
         for block in blocks(batches):
             places, found = [], []
             for d, t in enumerate(block.column("text").to_pylist()):
-                for m in CANDIDATE.finditer(t):
-                    if any(map(str.isdigit, m[0])):
-                        places.append(d)
-                        found.append([m[0], m.start(), m.end(), *describe(m[0], t[max(0, m.start() - BEFORE) : m.start()], t[m.end() : m.end() + 3])])
+                for start, end in candidate_spans(t):
+                    places.append(d)
+                    found.append([t[start:end], start, end, *describe(t[start:end], t[max(0, start - BEFORE) : start], t[end : end + 3])])
             columns = [pa.array(c, k) for c, k in zip(zip(*found) if found else [[]] * len(RESULT), [pa.string(), pa.int64(), pa.int64(), *[pa.float64()] * len(FEATURES)])]
             yield pa.RecordBatch.from_arrays([block.column("row").take(pa.array(places, pa.int64())), *columns], ["row", *RESULT])
 

@@ -113,3 +113,11 @@ def test_secrets(docs, spark):
     rows = docs([(1, f"x token = \"{code(999)}\" y", "s"), (2, f"commit {code(998)}", "s"), (3, None, "s"), (4, "no candidates here", "s")])
     assert [(r.doc_id, r.candidate, r.span_start) for r in scan_secrets(rows, model).collect()] == [(1, code(999), 11)]
     assert find_candidates(rows).count() == 2
+
+
+def test_short_marked_and_digitless_secrets_are_candidates(docs):
+    # Credentials made up for the test.
+    cases = [("password: hunter!x", "hunter!x"), ("pwd='ab!cd@ef#gh$ij%kl'", "ab!cd@ef#gh$ij%kl"), ("my password is Tr0ub4dor&3.", "Tr0ub4dor&3"),
+             ("key QZKXWJVHTGABCDEF end", "QZKXWJVHTGABCDEF"), ("Authorization: Bearer abcdefghijklmnopqr", "abcdefghijklmnopqr")]
+    found = {(r.doc_id, r.candidate) for r in find_candidates(docs([(k, t, "s") for k, (t, _) in enumerate(cases)])).collect()}
+    assert found == {(k, value) for k, (_, value) in enumerate(cases)}
