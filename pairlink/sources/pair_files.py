@@ -149,8 +149,11 @@ def read_pair_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def read_pairs(lines: DataFrame) -> DataFrame:
-    """Typed pair rows from every delivery; repeated lines and deliveries stay repeated."""
-    return _parsed(_data_lines(lines)).select(*PARSED_COLUMNS)
+    """Typed pair rows from every delivery; repeated lines and deliveries stay repeated.
+
+    Lines of a delivery without a header line give rows with null fields.
+    """
+    return _parsed(_data_lines(lines, "left")).select(*PARSED_COLUMNS)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

@@ -192,3 +192,5 @@ def test_lines_without_a_header_are_quarantined(spark):
     )
     reasons = [r.reason for r in pair_files.classify_lines(lines).collect()]
     assert reasons == ["field_count", "field_count"]
+    rows = pair_files.read_pairs(lines).collect()
+    assert sorted((r.row_order, r.dataset, r.left_id, r.title_sim) for r in rows) == [(2, "1_2", None, None), (3, "1_2", None, None)]
