@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairlink.llm import exact_copies, licenses, mixing, piece_coding, quality, shingle_join, token_counts, toxicity
+from pairlink.llm import exact_copies, filter_audit, licenses, mixing, piece_coding, quality, shingle_join, token_counts, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -74,3 +74,13 @@ def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     coded = piece_coding.encode_pieces(docs, vocabulary("piece_bpe_32k.model", tokenizer_dir))
     return coded.select("doc_id", "piece_ids", "n_pieces", "decoded_equal")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove from each source in every order, and what labelled documents that costs."""
+    checked = filter_audit.check_documents(table(spark, tables_dir, "documents").select("doc_id", "text", "source"))
+    labels = table(spark, tables_dir, "labels").groupBy(F.col("doc_id").alias("id")).agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic")
+    )
+    weights = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    return filter_audit.audit_filters(checked.join(labels, "id", "left"), [*"ABCDE"], weights=weights)
