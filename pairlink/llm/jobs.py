@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairlink.llm import exact_copies, filter_audit, licenses, mixing, piece_coding, quality, shingle_join, token_counts, toxicity
+from pairlink.llm import exact_copies, filter_audit, licenses, mixing, piece_coding, quality, repeated_text, shingle_join, token_counts, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -84,3 +84,14 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     weights = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
     return filter_audit.audit_filters(checked.join(labels, "id", "left"), [*"ABCDE"], weights=weights)
+
+
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes that occur elsewhere."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    found = repeated_text.remove_repeats(docs)
+    return found.select(
+        "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept_text")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"), F.sha2("kept_text", 256).alias("kept_sha256"),
+    )
