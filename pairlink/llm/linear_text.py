@@ -7,12 +7,13 @@ say nothing about order, so that a text of any length is scored in one pass.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from pairlink.llm.words import Words, blocks, mix
 
@@ -108,12 +109,13 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, most: int = 4096, penalty:
     return LinearModel(chosen, weights, bias)
 
 
-def score_texts(rows: DataFrame, model: LinearModel) -> DataFrame:
-    """Replace the column text of (row, text) by its score."""
+def text_score(text: Column, model: LinearModel) -> Column:
+    """The score of a text column. Only the text goes to Python, and only the score comes back."""
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            scores = model.score(word_features(block.column("text")))
-            yield pa.RecordBatch.from_arrays([block.column("row"), pa.array(scores)], ["row", "score"])
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            found = [model.score(word_features(b.column("text"))) for b in blocks([pa.RecordBatch.from_arrays([texts], ["text"])])]
+            yield pa.array(np.concatenate(found or [np.zeros(0)]), pa.float64())
 
-    return rows.mapInArrow(score, rows.select("row").schema.add("score", "double"))
+    return score(text)

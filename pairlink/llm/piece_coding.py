@@ -1,7 +1,7 @@
 """Encoding texts into SentencePiece ids with seeded merge-dropout, and decoding them.
 
 Pieces of such a model never reach over a space into the next word, so words are merged
-one by one and each Python worker remembers what it has merged. For a word, an agenda holds the
+by themselves, many words side by side, and each Python worker remembers what it has merged. For a word, an agenda holds the
 possible merges, best first; each one taken from it is skipped at the dropout rate. Which
 ones are skipped is drawn anew wherever a word occurs, from a hash of seed, text and place:
 a word gets varied pieces within a text and between texts, always the same at the same place,
@@ -13,30 +13,27 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pairlink.llm.words import BASE, blocks, mix, text_or_empty, without
+from pairlink.llm.words import BASE, blocks, mix, powers, text_or_empty, without
 
 SPACE = "▁"
-UNIT = re.compile(r" *[^ \t\n\x0B\x0C▁]+| +|[^ ]")
-"""What is merged on its own: a word with the spaces before it, or any other blank."""
-
 KNOWN_UNITS = 1_000_000
-"""Merged words that a Python worker remembers from task to task, and as many with skipped merges; it starts afresh beyond that."""
+"""Merged words that a Python worker remembers from task to task; it starts afresh beyond that."""
 
 RESULT = ("piece_ids", "n_pieces", "decoded_equal")
 
 
 SHORT_UNIT = 64
-NEVER = float("inf")
+NONE = np.iinfo(np.int32).max
 
 
 def gap_table(dropout: float) -> np.ndarray:
@@ -48,6 +45,70 @@ def gap_table(dropout: float) -> np.ndarray:
     return (np.log((np.arange(1 << 16) + 0.5) / (1 << 16)) / np.log1p(-dropout)).astype(np.int64)
 
 
+def next_state(state):
+    """The random state after this one; works on numbers and arrays of 64 bits."""
+    return state * 6364136223846793005 + 1442695040888963407
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of each range, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
+
+
+@dataclass
+class Units:
+    """Words as stretches of an array of code points."""
+
+    codes: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, text: str, marks: Iterable[int] = ()) -> Units:
+        """Cut a text into words; none reaches over one of the marks.
+
+        A word goes with the spaces before it; tabs, line ends and U+2581 stand alone.
+        """
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        space, lone = codes == ord(" "), np.isin(codes, [9, 10, 11, 12, ord(SPACE)])
+        starts = lone | space
+        starts[1:] &= ~(space[1:] & space[:-1])
+        starts[1:] |= lone[:-1]
+        starts[:1] = True
+        starts[[m for m in marks if m < len(codes)]] = True
+        found = np.flatnonzero(starts)
+        return cls(codes, found, np.diff(found, append=len(codes)))
+
+    def text(self, k: int) -> str:
+        """The word itself."""
+        return self.codes[self.starts[k] : self.starts[k] + self.sizes[k]].tobytes().decode("utf-32-le")
+
+    def take(self, some: np.ndarray) -> Units:
+        """Some of the words."""
+        return Units(self.codes, self.starts[some], self.sizes[some])
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        n = len(self.codes)
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(mix(self.codes + np.uint64(1)) * powers(BASE, n), out=sums[1:])
+        return mix((sums[self.starts + self.sizes] - sums[self.starts]) * powers(pow(BASE, -1, 1 << 64), n + 1)[self.starts])
+
+
+@dataclass
+class MergedUnits:
+    """The ids of words, one after the other, and how many merges came up in each."""
+
+    ids: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+    tried: np.ndarray
+
+    def followed_by(self, more: MergedUnits) -> MergedUnits:
+        """These words and then others."""
+        return MergedUnits(*map(np.concatenate, ((self.ids, more.ids), (self.starts, more.starts + len(self.ids)), (self.counts, more.counts), (self.tried, more.tried))))
+
+
 class Pieces:
     """Pieces of a SentencePiece BPE model with byte fallback, and the merging of words."""
 
@@ -74,8 +135,6 @@ class Pieces:
         """
         turns, tried = chain(skips, repeat(-1)), 0
         skip = next(turns)
-        if len(unit) <= SHORT_UNIT:
-            return self.merge_short(unit, turns, skip)
         parts: list[str | None] = [*unit]
         ranks = self.ranks
         after, before = [*range(1, len(parts) + 1)], [*range(-1, len(parts) - 1)]
@@ -100,25 +159,6 @@ class Pieces:
                 heappush(agenda, (ranks[p], h, p))
         return [p for p in parts if p is not None], tried
 
-    def merge_short(self, unit: str, turns: Iterator[int], skip: int) -> tuple[list[str], int]:
-        """The same merges, with a plain list as the agenda, which is faster for few characters."""
-        parts, rank, tried = [*unit], self.ranks.get, 0
-        agenda = [rank(a + b, NEVER) for a, b in zip(unit, unit[1:])]
-        while agenda and (best := min(agenda)) != NEVER:
-            i = agenda.index(best)
-            tried += 1
-            if tried - 1 == skip:
-                skip = next(turns)
-                agenda[i] = NEVER
-                continue
-            parts[i] = joined = parts[i] + parts[i + 1]
-            del parts[i + 1], agenda[i]
-            if i < len(agenda):
-                agenda[i] = rank(joined + parts[i + 1], NEVER)
-            if i:
-                agenda[i - 1] = rank(parts[i - 1] + joined, NEVER)
-        return parts, tried
-
     def encode_unit(self, unit: str, skips: Iterable[int] = ()) -> tuple[bytes, int]:
         """The ids of a word, as the bytes of 32-bit numbers, and how many merges came up."""
         if unit == SPACE:
@@ -132,55 +172,148 @@ class Pieces:
                 out += [self.byte_ids[b] for b in piece.encode()]
         return array("i", out).tobytes(), tried
 
+    @cached_property
+    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The id of each character (-1: none), ids in merging order, and both halves of every merge with its place there."""
+        of_char = np.full(0x110000, -1, np.int32)
+        for piece, i in self.ids.items():
+            if len(piece) == 1 and piece != SPACE:
+                of_char[ord(piece)] = i
+        of_char[ord(" ")] = self.ids.get(SPACE, -1)
+        order = sorted((p for p in self.ids if len(p) > 1 and p.strip(SPACE)), key=self.ranks.__getitem__)
+        if len({self.ranks[p] for p in order}) < len(order):
+            raise ValueError("pieces with equal scores are not supported")
+        halves = [(self.ids[p[:k]] << 32 | self.ids[p[k:]], n) for n, p in enumerate(order) for k in range(1, len(p)) if p[:k] in self.ids and p[k:] in self.ids]
+        pairs, places = np.array(sorted(halves), np.int64).reshape(-1, 2).T
+        return of_char, np.array([self.ids[p] for p in order], np.int32), np.append(pairs, -1), np.append(places, NONE).astype(np.int32)
+
+    def places(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The place in merging order of each pair of ids, NONE where they don't merge."""
+        _, _, pairs, places = self.tables
+        wanted = left.astype(np.int64) << 32 | right
+        found = np.searchsorted(pairs[:-1], wanted)
+        return np.where((pairs[found] == wanted) & (left >= 0) & (right >= 0), places[found], NONE)
+
+    def merge_many(self, words: Units, skip: np.ndarray, state: np.ndarray, gaps: np.ndarray) -> MergedUnits:
+        """What ``encode_unit`` gives for each word, all merged side by side.
+
+        The first merge to skip and a random state, which fixes the later ones, go with each word.
+        """
+        ids, blank = self.tables[0][words.codes], words.codes == ord(" ")
+        # Runs of spaces have pieces of equal rank; these words are rare and merged one by one.
+        unknown = np.append(0, np.cumsum((ids < 0) | (blank & np.append(blank[1:], False))))
+        odd = (unknown[words.starts + words.sizes] > unknown[words.starts]) | (words.sizes > SHORT_UNIT)
+        tried, counts, found = np.zeros(len(odd), np.int64), np.zeros(len(odd), np.int64), []
+        for k in np.flatnonzero(odd).tolist():
+            raw, tried[k] = self.encode_unit(words.text(k), skipped(int(skip[k]), int(state[k]), gaps))
+            found.append((np.array([k]), np.frombuffer(raw, np.int32)))
+            counts[k] = len(found[-1][1])
+        low = 0
+        for high in (6, 10, 16, 32, SHORT_UNIT):
+            rows = np.flatnonzero(~odd & (words.sizes > low) & (words.sizes <= high))
+            low = high
+            for part in np.array_split(rows, len(rows) // 20000 + 1) if len(rows) else []:
+                places = np.arange(high)
+                inside = places < words.sizes[part, None]
+                chars = np.where(inside, ids[np.where(inside, words.starts[part, None] + places, 0)], -1)
+                merged, tried[part] = self.merge_rows(chars, skip[part], state[part], gaps)
+                counts[part] = (merged >= 0).sum(1)
+                found.append((part, merged[merged >= 0]))
+        starts = np.cumsum(counts) - counts
+        flat = np.empty(int(counts.sum()), np.int32)
+        for part, values in found:
+            flat[ranges(starts[part], counts[part])] = values
+        return MergedUnits(flat, starts, counts, tried)
+
+    def merge_rows(self, ids: np.ndarray, skip: np.ndarray, state: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge the ids in each row (-1 after its end); also returns how many merges came up."""
+        done, turns = ids.copy(), np.zeros(len(ids), np.int64)
+        rows, turn = np.arange(len(ids)), 0
+        agenda = np.full(ids.shape, NONE, np.int32)
+        agenda[:, :-1] = self.places(ids[:, :-1], ids[:, 1:])
+        columns = np.arange(ids.shape[1])
+        while len(rows):
+            at = agenda.argmin(axis=1)
+            best = agenda[np.arange(len(rows)), at]
+            over = best == NONE
+            if over.any():
+                done[rows[over]], turns[rows[over]] = ids[over], turn
+                rows, ids, agenda, skip, state, at, best = (x[~over] for x in (rows, ids, agenda, skip, state, at, best))
+            left_out = np.flatnonzero(skip == turn)
+            agenda[left_out, at[left_out]] = NONE
+            state[left_out] = next_state(state[left_out])
+            taken = np.flatnonzero(skip != turn)
+            skip[left_out] += 1 + gaps[state[left_out] >> np.uint64(48)]
+            turn += 1
+            if not len(taken):
+                continue
+            at, n = at[taken], np.arange(len(taken))
+            shift = np.minimum(columns + (columns > at[:, None]), len(columns) - 1)
+            now, order = np.take_along_axis(ids[taken], shift, 1), np.take_along_axis(agenda[taken], shift, 1)
+            now[:, -1], order[:, -1] = -1, NONE
+            now[n, at] = new = self.tables[1][best[taken]]
+            order[n, at] = np.where(at + 1 < len(columns), self.places(new, now[n, np.minimum(at + 1, len(columns) - 1)]), NONE)
+            before = np.flatnonzero(at > 0)
+            order[before, at[before] - 1] = self.places(now[before, at[before] - 1], new[before])
+            ids[taken], agenda[taken] = now, order
+        return done, turns
+
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ids, without the space that encoding puts before it."""
         return b"".join(map(self.texts.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
-class KnownUnits(dict):
-    """Ids and number of merges by word, merged when first asked for.
+def skipped(first: int, state: int, gaps: np.ndarray) -> Iterator[int]:
+    """The numbers of the skipped merges, from the first one and a random state."""
+    while True:
+        yield first
+        state = next_state(state) & 0xFFFFFFFFFFFFFFFF
+        first += 1 + int(gaps[state >> 48])
 
-    What a word becomes with some merges skipped is kept in ``dropped``, by word and skipped merges.
-    """
+
+class KnownUnits:
+    """Words merged without skips, found by their hash."""
 
     def __init__(self, pieces: Pieces, dropout: float):
-        super().__init__()
         self.pieces, self.gaps = pieces, gap_table(dropout)
-        self.gap_list = self.gaps.tolist()
-        self.dropped: dict[tuple, tuple[bytes, int]] = {}
-
-    def __missing__(self, unit: str) -> tuple[bytes, int]:
-        self[unit] = out = self.pieces.encode_unit(unit)
-        return out
-
-    def skips(self, first: int, state: int) -> Iterator[int]:
-        """The numbers of the skipped merges, drawn from a random state."""
-        while True:
-            yield first
-            state = (state * 6364136223846793005 + 1442695040888963407) & 0xFFFFFFFFFFFFFFFF
-            first += 1 + self.gap_list[state >> 48]
-
-    def with_skips(self, unit: str, first: int, state: int) -> bytes:
-        """The ids of a word whose first skipped merge is ``first``."""
-        if len(unit) > SHORT_UNIT:
-            return self.pieces.encode_unit(unit, self.skips(first, state))[0]
-        (ids, tried), path = self[unit], (unit,)
-        for skip in self.skips(first, state):
-            if skip >= tried:
-                break
-            path += (skip,)
-            if (known := self.dropped.get(path)) is None:
-                self.dropped[path] = known = self.pieces.encode_unit(unit, path[1:])
-            ids, tried = known
-        return ids
-
-    def encode(self, text: str, key: int) -> np.ndarray:
-        """The ids of a text; key and place in the text fix which merges are skipped."""
-        units = UNIT.findall(" " + text) if text else []
-        states = mix(np.arange(len(units), dtype=np.uint64) * np.uint64(BASE) + np.uint64(key))
-        firsts = self.gaps[states >> np.uint64(48)].tolist()
-        found = zip(units, firsts, states.tolist(), map(self.__getitem__, units))
-        return np.frombuffer(b"".join([ids if f >= tried else self.with_skips(u, f, s) for u, f, s, (ids, tried) in found]), np.int32)
+        self.forget()
+
+    def forget(self) -> None:
+        """Start afresh."""
+        none = np.zeros(0, np.int64)
+        self.hashes, self.places = np.zeros(0, np.uint64), none
+        self.merged = MergedUnits(none.astype(np.int32), none, none, none)
+
+    def find(self, words: Units, hashes: np.ndarray) -> np.ndarray:
+        """The place in ``merged`` of each word; hashes are distinct and rising. New words are merged first."""
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.flatnonzero(np.append(self.hashes, np.uint64(0))[at] != hashes) if len(self.hashes) else np.arange(len(hashes))
+        if len(new):
+            never, calm = np.full(len(new), 1 << 40), np.zeros(len(new), np.uint64)
+            places = np.arange(len(new)) + len(self.merged.counts)
+            self.merged = self.merged.followed_by(self.pieces.merge_many(words.take(new), never, calm, self.gaps))
+            self.places = np.insert(self.places, at[new], places)
+            self.hashes = np.insert(self.hashes, at[new], hashes[new])
+        return self.places[np.searchsorted(self.hashes, hashes)]
+
+    def encode(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
+        """The ids of each text; its key and the place in the text fix which merges are skipped."""
+        sizes = np.array([len(t) + 1 if t else 0 for t in texts], np.int64)
+        marks = np.append(0, np.cumsum(sizes))
+        words = Units.of("".join([" " + t for t in texts if t]), marks)
+        ends = np.searchsorted(words.starts, marks)
+        hashes, first, same = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        place = self.find(words.take(first), hashes)[same]
+        turn = np.arange(len(place), dtype=np.uint64) - np.repeat(ends[:-1], np.diff(ends)).astype(np.uint64)
+        states = mix(turn * np.uint64(BASE) + np.repeat(np.array(keys, np.int64).view(np.uint64), np.diff(ends)))
+        skips = self.gaps[states >> np.uint64(48)]
+        hit = np.flatnonzero(skips < self.merged.tried[place])
+        every = self.merged.followed_by(self.pieces.merge_many(words.take(hit), skips[hit], states[hit], self.gaps))
+        place[hit] = np.arange(len(hit)) + len(self.merged.counts)
+        counts = every.counts[place]
+        ids = every.ids[ranges(every.starts[place], counts)]
+        bounds = np.append(0, np.cumsum(counts))[ends].tolist()
+        return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=8)
@@ -189,24 +322,25 @@ def known_units(model: bytes, dropout: float) -> KnownUnits:
     return KnownUnits(Pieces(model), dropout)
 
 
-def encoder(model: bytes, dropout: float):
-    """Arrow function that turns (row, key, text) into (row, piece_ids, decoded_equal)."""
+def encoded(key: Column, text: Column, model: bytes, dropout: float) -> Column:
+    """The ids of a text column, and whether they decode to it. Nothing else goes to Python."""
 
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("struct<piece_ids:array<int>,decoded_equal:boolean>")
+    def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         known = known_units(model, dropout)
-        for block in blocks(batches):
-            ids, equal = [], []
-            for store in (known, known.dropped):
-                if len(store) > KNOWN_UNITS:
-                    store.clear()
-            for key, text in zip(block.column("key").to_pylist(), block.column("text").to_pylist()):
-                ids.append(known.encode(text, key & 0xFFFFFFFFFFFFFFFF))
-                equal.append(known.pieces.decode(ids[-1].tolist()) == text)
-            ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
-            lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))
-            yield pa.RecordBatch.from_arrays([block.column("row"), lists, pa.array(equal)], ["row", "piece_ids", "decoded_equal"])
+        for columns in batches:
+            ids, equal = [np.zeros(0, np.int32)], []
+            for block in blocks([pa.RecordBatch.from_arrays([*columns], ["key", "text"])]):
+                if len(known.hashes) > KNOWN_UNITS:
+                    known.forget()
+                texts = block.column("text").to_pylist()
+                found = known.encode(texts, block.column("key").to_pylist())
+                equal += [known.pieces.decode(i.tolist()) == text for i, text in zip(found, texts)]
+                ids += found
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([*map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids)))
+            yield pa.StructArray.from_arrays([lists, pa.array(equal, pa.bool_())], ["piece_ids", "decoded_equal"])
 
-    return encode
+    return encode(key, text)
 
 
 def encode_pieces(docs: DataFrame, model_file: str, seed: int = 17, dropout: float = 0.1, text: str = "text") -> DataFrame:
@@ -223,14 +357,11 @@ def encode_pieces(docs: DataFrame, model_file: str, seed: int = 17, dropout: flo
     with open(model_file, "rb") as file:
         model = file.read()
     docs = without(docs, RESULT)
-    rows = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-        F.xxhash64(F.lit(seed), text_or_empty(text)).alias("key"),
-        text_or_empty(text).alias("text"),
+    key = F.xxhash64(F.lit(seed), text_or_empty(text))
+    coded = docs.select("*", encoded(key, text_or_empty(text), model, dropout).alias("coded__"))
+    return coded.select(
+        *[F.col(f"`{c}`") for c in docs.columns], "coded__.piece_ids", F.size("coded__.piece_ids").alias("n_pieces"), "coded__.decoded_equal"
     )
-    kinds = rows.select("row").schema.add("piece_ids", T.ArrayType(T.IntegerType())).add("decoded_equal", "boolean")
-    coded = rows.mapInArrow(encoder(model, dropout), kinds)
-    return coded.select("row.*", "piece_ids", F.size("piece_ids").alias("n_pieces"), "decoded_equal")
 
 
 def decode_pieces(coded: DataFrame, model_file: str, ids: str = "piece_ids") -> DataFrame:

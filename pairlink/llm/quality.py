@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairlink.llm.label_model import LabelModel, fit_label_model
-from pairlink.llm.linear_text import LinearModel, fit, score_texts, word_features
+from pairlink.llm.linear_text import LinearModel, fit, text_score, word_features
 from pairlink.llm.words import Words, blocks, text_or_empty, without
 from pairlink.sources.storage import materialize
 
@@ -101,6 +101,4 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
     that name is replaced. A null or empty text gets the score of a text without features.
     An empty table gives an empty one.
     """
-    docs = without(docs, RESULT)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), text_or_empty(text).alias("text"))
-    return score_texts(rows, model.scorer).select("row.*", F.col("score").alias("quality_score"))
+    return without(docs, RESULT).withColumn("quality_score", text_score(text_or_empty(text), model.scorer))

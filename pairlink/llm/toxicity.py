@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairlink.llm.label_model import LabelModel, fit_label_model
-from pairlink.llm.linear_text import BITS, LinearModel, feature_table, fit, score_texts, word_features, writing
+from pairlink.llm.linear_text import BITS, LinearModel, feature_table, fit, text_score, word_features, writing
 from pairlink.llm.words import blocks, text_or_empty, without
 from pairlink.sources.storage import materialize
 
@@ -143,6 +143,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", th
     A null or empty text gets the score of a text without features. An empty table gives an
     empty one.
     """
-    docs = without(docs, RESULT)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), text_or_empty(text).alias("text"))
-    return score_texts(rows, model.classifier).select("row.*", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    scored = without(docs, RESULT).withColumn("score", text_score(text_or_empty(text), model.classifier))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 
+import numpy as np
 import pytest
 
-from pairlink.llm.piece_coding import KnownUnits, Pieces, decode_pieces, encode_pieces
+from pairlink.llm.piece_coding import SPACE, KnownUnits, Pieces, Units, decode_pieces, encode_pieces, gap_table, skipped
 from pairlink.llm.token_counts import count_tokens
 
 ODD = ["", None, "  ", " a  b\n\n c\t\td ", "é́ ﬁ 😀 漢字", "<|endoftext|> x  <|endoftext|>", "it's  we'll ' s", "\x00 x\r\n;\r", "x" * 5000, "a</s> <0x0A>"]
@@ -45,17 +47,41 @@ def test_pieces(texts):
     assert sum(other[k] != again[k] for k in again) > 150
 
 
+def plain_merges(pieces, word, skips):
+    """Merge a word by taking the best pair again and again; a skipped pair is left until a side of it changes."""
+    parts, barred, turn = [*word.replace(" ", SPACE)], set(), 0
+    while found := [(pieces.ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in pieces.ranks and i not in barred]:
+        i = min(found)[1]
+        if turn in skips:
+            barred.add(i)
+        else:
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            barred = {b - (b > i) for b in barred if b not in (i - 1, i, i + 1)}
+        turn += 1
+    return [i for p in parts for i in ([pieces.ids[p]] if p in pieces.ids else [pieces.byte_ids[b] for b in p.encode()])]
+
+
+def test_skipped_merges(stored):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        pieces = Pieces(file.read())
+    texts = [r.text for r in stored.where("text IS NOT NULL").limit(30).collect()] + ["a  b   c", "漢字 x", "z" * 100]
+    words = Units.of(" " + " ".join(texts))
+    n = len(words.starts)
+    gaps = gap_table(0.3)
+    states = np.random.default_rng(1).integers(0, 1 << 63, n).astype(np.uint64)
+    firsts = gaps[states >> np.uint64(48)]
+    found = pieces.merge_many(words, firsts.copy(), states.copy(), gaps)
+    for k in range(n):
+        skips = set(itertools.takewhile(lambda s: s < 400, skipped(int(firsts[k]), int(states[k]), gaps)))
+        assert found.ids[found.starts[k] :][: found.counts[k]].tolist() == plain_merges(pieces, words.text(k), skips)
+
+
 def test_a_word_varies_within_and_between_texts(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     with open(path, "rb") as file:
         known = KnownUnits(Pieces(file.read()), 0.1)
-    whole, tried = known[" information"]
-    found = [known.encode("information " * 2000, key).tobytes() for key in (1, 2)]
-    assert found[0] != found[1]
-    states = range(0, 1 << 64, (1 << 64) // 5000)
-    ways = [known.with_skips(" information", known.gap_list[s >> 48], s) for s in states]
-    unskipped = sum(known.gap_list[s >> 48] >= tried for s in states) / len(ways)
-    assert len(set(ways)) > 5 and abs(unskipped - 0.9**tried) < 0.01 and ways.count(whole) >= unskipped * len(ways)
+    found = known.encode([" ".join(["information"] * 2000)] * 2, [1, 2])
+    assert found[0].tobytes() != found[1].tobytes()
     rows = encode_pieces(docs([(k, " ".join(["information"] * (50 + k)), "s") for k in range(4)]), path).collect()
     assert all(r.decoded_equal for r in rows)
     assert all(r.n_pieces % (50 + r.doc_id) for r in rows)
