@@ -169,14 +169,13 @@ def link_similar(docs: DataFrame, percent: int = 80, size: int = 5, id: str = "d
         signed.where("n > 0 AND id IS NOT NULL").groupBy("set_a", "set_b").agg(F.min("id").alias("first_id")), "sets"
     )
     alone = signed.join(sets, (signed.id == sets.first_id) & (signed.set_a == sets.set_a) & (signed.set_b == sets.set_b), "left_semi")
-    parts = alone.select("id", "n", F.explode("bands").alias("b")).select(
-        "id", "n", "b.band", "b.low", "b.high", F.explode("b.keys").alias("key")
-    )
+    in_bands = alone.select("id", "n", F.explode("bands").alias("b"))
+    parts = in_bands.select("id", "b.band", F.explode("b.keys").alias("key"))
     shared = parts.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     met = materialize(parts.join(shared.select("key", "hub"), "key"), "met")
 
-    texts = given.join(met.select("id").distinct(), "id", "left_semi").mapInArrow(sets_of(size), "id long, shingles array<long>")
-    texts = materialize(texts.dropDuplicates(["id"]), "shingles")
+    texts = given.join(met.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    texts = materialize(texts.mapInArrow(sets_of(size), "id long, shingles array<long>"), "shingles")
     hubs = materialize(
         met.where("id <> hub").groupBy(F.col("id").alias("a"), F.col("hub").alias("b")).agg(F.count("*").alias("keys")), "hubs"
     )
@@ -187,8 +186,9 @@ def link_similar(docs: DataFrame, percent: int = 80, size: int = 5, id: str = "d
     links = materialize(verified(best, texts, percent), "links")
     groups = materialize(connected_components(links), "groups")
     common = common_key_texts(met, texts, groups)
-    more = rare_key_pairs(met, groups, percent).union(common_key_pairs(common, percent)).union(small_set_pairs(common, percent)).distinct()
-    links = links.union(verified(more, texts, percent))
+    rare = rare_key_pairs(met, groups, in_bands.select("id", "n", "b.band", "b.low", "b.high"), percent)
+    more = materialize(rare.union(common_key_pairs(common, percent)).union(small_set_pairs(common, percent)).distinct(), "pairs")
+    links = links.union(materialize(verified(more, texts, percent), "links"))
     groups = connected_components(links.union(same_id))
     found = signed.select("id", "n").dropDuplicates(["id", "n"]).join(groups, F.col("id") == F.col("node"), "left")
     found = found.groupBy(F.col("id").alias("own_id")).agg(F.min(F.coalesce("component", "id")).alias("component_id"))
@@ -225,10 +225,13 @@ def open_keys(grouped: DataFrame) -> DataFrame:
     return found.where("least < most").select("key", "members")
 
 
-def rare_key_pairs(met: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs from different groups that share a key of few texts and have close sketches."""
+def rare_key_pairs(met: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs from different groups that share a key of few texts and have close sketches.
+
+    ``sketches`` has the size and sketch of each text (id) in each size band.
+    """
     grouped = with_group(met, groups)
-    rows = materialize(grouped.join(open_keys(grouped).where(F.col("members") <= COMMON), "key"), "rare")
+    rows = materialize(grouped.join(open_keys(grouped).where(F.col("members") <= COMMON), "key").join(sketches, ["id", "band"]), "rare")
     rows = rows.withColumn("share", F.least(F.lit(1.0), SKETCHED / F.pow(F.lit(2.0), "band")))
     return pairs_of(rows, percent, ["low", "high"])
 
@@ -291,16 +294,16 @@ def common_key_pairs(common: DataFrame, percent: int) -> DataFrame:
                     share = min(1.0, WIDE / 2 / FINE["ratio"] ** (band + 1))
                     words = dict(zip(WIDE_COLUMNS, sketch(s, share, WIDE).tolist()))
                     keys = part_keys(s, band, **FINE).view(np.int64)
-                    rows.append({"id": id, "group": group, "n": len(s), "share": share, "keys": keys, **words})
+                    rows.append({"id": id, "group": group, "band": band, "n": len(s), "share": share, "keys": keys, **words})
             yield pa.RecordBatch.from_pylist(rows, schema=kinds)
 
     longs = ["id", "group", *WIDE_COLUMNS]
-    kinds = pa.schema([*((c, pa.int64()) for c in longs), ("n", pa.int32()), ("share", pa.float64()), ("keys", pa.list_(pa.int64()))])
-    spark_kinds = ", ".join(f"`{c}` long" for c in longs) + ", n int, share double, keys array<long>"
+    kinds = pa.schema([*((c, pa.int64()) for c in longs), ("band", pa.int32()), ("n", pa.int32()), ("share", pa.float64()), ("keys", pa.list_(pa.int64()))])
+    spark_kinds = ", ".join(f"`{c}` long" for c in longs) + ", band int, n int, share double, keys array<long>"
     fine = materialize(common.mapInArrow(cut, spark_kinds), "fine")
-    keys = fine.select("group", F.explode("keys").alias("key"))
-    rows = fine.withColumn("key", F.explode("keys")).drop("keys").join(open_keys(keys).select("key"), "key")
-    return pairs_of(rows, percent, WIDE_COLUMNS)
+    keys = fine.select("id", "band", "group", F.explode("keys").alias("key"))
+    rows = keys.join(open_keys(keys).select("key"), "key").join(fine.drop("keys", "group"), ["id", "band"])
+    return pairs_of(materialize(rows, "fine-keys"), percent, WIDE_COLUMNS)
 
 
 def pairs_of(rows: DataFrame, percent: int, sketched: list[str]) -> DataFrame:
