@@ -2,7 +2,7 @@
 
 Each job takes a SparkSession and the folder holding the stored tables
 (``link_pairs``, ``pair_lines``, ``matcher_scores``, ``link_models``,
-``experiment_runs``, one Parquet dataset each) and returns a DataFrame. Jobs that
+``experiment_runs``, ``source_records``, one Parquet dataset each) and returns a DataFrame. Jobs that
 write (reports, results folders, models, loaded files, stream sinks) put their output in
 ``out_dir`` and return what they read back; without it, in a fresh folder under the
 session's ``spark.checkpoint.dir``. A later call with the same ``out_dir`` goes on from
@@ -12,13 +12,13 @@ streams resumed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairlink.functions.columns import SIMILARITIES, WEIGHT_COLUMNS
-from pairlink.operators import curves, matchers, metrics, model, prepare, profile, split
+from pairlink.operators import curves, matchers, metrics, model, prepare, profile, record_links, recordings, review, split
+from pairlink.plans import comparison, delivered, reports
 from pairlink.plans import experiments as ex
-from pairlink.plans import reports
 from pairlink.sources import pair_files, storage
 from pairlink.sources.tables import (
     read_experiment_runs,
@@ -26,6 +26,7 @@ from pairlink.sources.tables import (
     read_matcher_scores,
     read_pair_lines,
     read_pairs_table,
+    read_source_records,
 )
 
 DATASETS = ("1_2", "1_3", "1_4", "1_5")
@@ -372,6 +373,49 @@ def load_model_and_score(spark: SparkSession, tables_dir: str, out_dir: str | No
     )
 
 
+# ---------------------------------------------------------------- records and recordings
+
+
+def resolve_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recording that each verified record belongs to."""
+    return recordings.resolve_recordings(_pairs(spark, tables_dir))
+
+
+def one_to_one_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each matcher's final links, every record once per dataset."""
+    return recordings.one_to_one_links(_scores(spark, tables_dir))
+
+
+def link_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Candidate pairs of records with the same first title word, and the saved classifier's decisions."""
+    return record_links.link_records(
+        read_source_records(spark, tables_dir), _stored_model(spark, tables_dir), out_dir or storage.fresh_dir(spark, "records")
+    )
+
+
+def similar_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records with nearly equal titles, whatever their first words."""
+    return record_links.similar_titles(read_source_records(spark, tables_dir))
+
+
+def merged_catalogue(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One entry for each recording that linked record texts describe."""
+    out_dir = out_dir or storage.fresh_dir(spark, "catalogue")
+    return record_links.merge_records(read_source_records(spark, tables_dir), link_records(spark, tables_dir, out_dir), out_dir)
+
+
+def pairs_to_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset, the 100 pairs without a verdict that the saved classifier is least sure about."""
+    return review.pairs_to_verify(_pairs(spark, tables_dir), _stored_model(spark, tables_dir))
+
+
+def score_pair_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decisions of the saved classifier on delivered files; files scored into ``out_dir`` before are skipped."""
+    return delivered.score_pair_files(
+        read_pair_lines(spark, tables_dir), _stored_model(spark, tables_dir), out_dir or storage.fresh_dir(spark, "scored-files")
+    )
+
+
 # ---------------------------------------------------------------- experiments
 
 
@@ -413,6 +457,26 @@ def evaluate_pooled(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def evaluate_pair_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The first-N experiment straight from delivered files: three sizes, every dataset."""
+    return delivered.evaluate_pair_files(read_pair_lines(spark, tables_dir), out_dir or storage.fresh_dir(spark, "file-experiment"))
+
+
+def transfer_learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """F1 on the other datasets of models from growing first-N samples of 1_2, and what each size gains."""
+    runs, res = _run_first_n(_usable(spark, tables_dir), "1_2", [100, 500, 1000, 2000, 5000], ["1_3", "1_4", "1_5"])
+    smaller = F.lag("f1").over(Window.partitionBy("test_set").orderBy("sample_size"))
+    return reports.tag_runs(res.results, runs).select(
+        "sample_size", "test_set", "train_links", "train_non_links", "test_links", "test_non_links",
+        "tp", "tn", "fp", "fn", "precision", "recall", "f1", (F.col("f1") - smaller).alias("f1_gain"),
+    )
+
+
+def classifier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logistic regression beside three kinds of trees, trained on the first 500 rows per class of 1_2."""
+    return comparison.compare_classifiers(_pairs(spark, tables_dir), "1_2", DATASETS)
+
+
 def dataset_transfer_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on each dataset's first-N sample in turn and test on every dataset (16 runs, 4 fits)."""
     rows = _usable(spark, tables_dir)

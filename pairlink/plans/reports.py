@@ -72,7 +72,8 @@ def run_report_rows(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return values.unionByName(sinks.decision_curve_points(full, keys))
 
 
-def _first_n_job(pairs: DataFrame, out_dir: str, sizes, test_sets) -> tuple[DataFrame, ex.ExperimentResult, list]:
+def first_n_job(pairs: DataFrame, out_dir: str, sizes, test_sets, model_per_test: bool = True) -> tuple[DataFrame, ex.ExperimentResult, list]:
+    """Train on the first rows of 1_2 at each size, evaluate on each test set, write reports and models."""
     rows = usable_rows(pairs)
     runs, run_id = [], 1
     for size in sizes:
@@ -84,7 +85,7 @@ def _first_n_job(pairs: DataFrame, out_dir: str, sizes, test_sets) -> tuple[Data
     table = tag_runs(res.results, runs)
     keys = ["train_set", "test_set", "sample_size"]
     sinks.write_long_report(run_report_rows(table, keys), f"{out_dir}/reports", keys)
-    save_models({f"{r.test_set}/{r.fit.key}": res.models[r.fit.key] for r in runs}, f"{out_dir}/models")
+    save_models({f"{r.test_set}/{r.fit.key}" if model_per_test else r.fit.key: res.models[r.fit.key] for r in runs}, f"{out_dir}/models")
     return table, res, runs
 
 
@@ -101,7 +102,7 @@ def holdout_first_n_report(pairs: DataFrame, out_dir: str, sizes=SIZES) -> DataF
     Writes one report per size (replacing that size's earlier report) and saves the
     model per size. Returns one row per size.
     """
-    table, _, _ = _first_n_job(pairs, out_dir, sizes, ["1_2"])
+    table, _, _ = first_n_job(pairs, out_dir, sizes, ["1_2"])
     return table.select(
         "sample_size", "train_links", "train_non_links", "test_links", "test_non_links",
         "intercept", *WEIGHT_COLUMNS, "tp", "tn", "fp", "fn", "accuracy",
@@ -110,7 +111,7 @@ def holdout_first_n_report(pairs: DataFrame, out_dir: str, sizes=SIZES) -> DataF
 
 def transfer_first_n_report(pairs: DataFrame, out_dir: str, sizes=SIZES) -> DataFrame:
     """First-N sample of 1_2 at each size; one model per size tests every row of 1_3, 1_4, 1_5."""
-    table, _, _ = _first_n_job(pairs, out_dir, sizes, ["1_3", "1_4", "1_5"])
+    table, _, _ = first_n_job(pairs, out_dir, sizes, ["1_3", "1_4", "1_5"])
     return table.select("sample_size", "test_set", "test_links", "test_non_links", "tp", "tn", "fp", "fn")
 
 
@@ -119,7 +120,7 @@ def run_all_first_n(pairs: DataFrame, out_dir: str, sizes=SIZES) -> DataFrame:
 
     A model is saved for each test set and size, so that each evaluation has its own.
     """
-    table, _, _ = _first_n_job(pairs, out_dir, sizes, DATASETS)
+    table, _, _ = first_n_job(pairs, out_dir, sizes, DATASETS)
     return table.select(
         "sample_size", "train_set", "test_set", "test_links", "test_non_links",
         "tp", "tn", "fp", "fn", "accuracy", "precision", "recall", "f1",

@@ -79,12 +79,23 @@ EXPERIMENT_RUNS_SCHEMA = T.StructType(
     ]
 )
 
+SOURCE_RECORDS_SCHEMA = T.StructType(
+    [
+        T.StructField("record_id", T.LongType()),
+        T.StructField("source", T.IntegerType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("artist", T.StringType()),
+        T.StructField("album", T.StringType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "link_pairs": PAIRS_SCHEMA,
     "pair_lines": PAIR_LINES_SCHEMA,
     "matcher_scores": MATCHER_SCORES_SCHEMA,
     "link_models": LINK_MODELS_SCHEMA,
     "experiment_runs": EXPERIMENT_RUNS_SCHEMA,
+    "source_records": SOURCE_RECORDS_SCHEMA,
 }
 
 
@@ -115,3 +126,7 @@ def read_link_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_experiment_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "experiment_runs")
+
+
+def read_source_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "source_records")
