@@ -34,7 +34,7 @@ KEYS = 48
 PART = 5
 SKETCHED = 32
 COMMON = 16
-WIDE = 512
+WIDE = 1024
 WIDE_COLUMNS = [f"s{k}" for k in range(WIDE // 64)]
 FINE = {"ratio": 1.25, "count": 100, "part": 8}
 SMALL = 14
