@@ -29,8 +29,10 @@ SPACE = "▁"
 KNOWN_UNITS = 1_000_000
 """Merged words that a Python worker remembers from task to task; it starts afresh beyond that."""
 
-RESULT = ("piece_ids", "n_pieces", "decoded_equal")
+BLOCK_BYTES = 1 << 19
+"""Text bytes whose words are merged side by side."""
 
+RESULT = ("piece_ids", "n_pieces", "decoded_equal")
 
 SHORT_UNIT = 64
 NONE = np.iinfo(np.int32).max
@@ -330,7 +332,7 @@ def encoded(key: Column, text: Column, model: bytes, dropout: float) -> Column:
         known = known_units(model, dropout)
         for columns in batches:
             ids, equal = [np.zeros(0, np.int32)], []
-            for block in blocks([pa.RecordBatch.from_arrays([*columns], ["key", "text"])]):
+            for block in blocks([pa.RecordBatch.from_arrays([*columns], ["key", "text"])], size=BLOCK_BYTES):
                 if len(known.hashes) > KNOWN_UNITS:
                     known.forget()
                 texts = block.column("text").to_pylist()
