@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairlink.functions.columns import SIMILARITIES, WEIGHT_COLUMNS
-from pairlink.operators import curves, matchers, metrics, model, prepare, profile, record_links, recordings, review, split
+from pairlink.operators import (
+    calibration, curves, intervals, match_weights as weighing, matchers, metrics, model, prepare, profile, record_links, recordings, review, split,
+)
 from pairlink.plans import comparison, delivered, reports
 from pairlink.plans import experiments as ex
 from pairlink.sources import pair_files, storage
@@ -416,6 +418,28 @@ def score_pair_files(spark: SparkSession, tables_dir: str, out_dir: str | None =
     )
 
 
+def retrain_and_promote(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Retrain on all pairs; the new classifier is saved only if it links delivered files better than the stored one."""
+    return delivered.retrain_and_promote(
+        _pairs(spark, tables_dir), read_pair_lines(spark, tables_dir), _stored_model(spark, tables_dir), out_dir or storage.fresh_dir(spark, "promotion")
+    )
+
+
+def match_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each level of each similarity says about a link, learnt without verdicts."""
+    return weighing.match_weights(_pairs(spark, tables_dir))
+
+
+def metric_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall and F1 of each matcher with confidence intervals."""
+    return intervals.metric_intervals(_scores(spark, tables_dir))
+
+
+def calibrated_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scoring's link probability, in the order of the scores."""
+    return calibration.calibrated_scores(_scores(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- experiments
 
 
