@@ -16,7 +16,7 @@ from pairlink import jobs
 from pairlink.reference_sql import reference_sql
 from tests.conftest import rows_match
 
-TABLES = ("link_pairs", "pair_lines", "matcher_scores", "link_models", "experiment_runs")
+TABLES = ("link_pairs", "pair_lines", "matcher_scores", "link_models", "experiment_runs", "source_records")
 SQL = reference_sql()
 
 
