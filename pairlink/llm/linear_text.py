@@ -53,6 +53,17 @@ def word_features(texts: pa.Array) -> list[np.ndarray]:
     return [np.unique(table[a:b]) for a, b in zip(first[:-1], first[1:])]
 
 
+def feature_counts(texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many texts have each feature, and the sum of their labels; some texts are counted at a time."""
+    seen, hits = np.zeros(1 << BITS, np.int64), np.zeros(1 << BITS)
+    for a in range(0, len(texts), 1000):
+        part = texts[a : a + 1000]
+        flat = np.concatenate(part)
+        seen += np.bincount(flat, minlength=1 << BITS)
+        hits += np.bincount(flat, np.repeat(labels[a : a + 1000], [*map(len, part)]), minlength=1 << BITS)
+    return seen, hits
+
+
 @dataclass
 class LinearModel:
     """A logistic score from feature numbers: weights of some features, 0 for all others."""
@@ -79,11 +90,7 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, most: int = 4096, penalty:
     n, positive = len(labels), labels.sum()
     prior = (positive + 0.5) / (n + 1)
     bias = float(np.log(prior / (1 - prior)))
-    sizes = np.array([len(t) for t in texts], np.int64)
-    flat = np.concatenate(texts) if n else np.zeros(0, np.int32)
-    rows = np.repeat(np.arange(n, dtype=np.int32), sizes)
-    seen = np.bincount(flat, minlength=1 << BITS)
-    hits = np.bincount(flat, labels[rows], minlength=1 << BITS)
+    seen, hits = feature_counts(texts, labels)
     share = (hits + 4 * prior) / (seen + 4)
     gain = seen * (share * np.log(share / prior) + (1 - share) * np.log((1 - share) / (1 - prior)))
     gain[seen < 3] = 0
@@ -93,8 +100,8 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, most: int = 4096, penalty:
         return LinearModel(np.zeros(0, np.int32), np.zeros(0), bias)
     place = np.full(1 << BITS, -1, np.int32)
     place[chosen] = np.arange(len(chosen), dtype=np.int32)
-    columns = place[flat]
-    rows, columns = rows[columns >= 0], columns[columns >= 0]
+    used = [c[c >= 0] for c in (place[t] for t in texts)]
+    rows, columns = np.repeat(np.arange(n, dtype=np.int32), [*map(len, used)]), np.concatenate(used)
     rare = np.sqrt((n - positive) / positive)
     share = np.where(labels > 0.5, max(rare, 1), max(1 / rare, 1))
     weights, speed, scale = np.zeros(len(chosen)), np.zeros(len(chosen)), np.zeros(len(chosen))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairlink.llm.label_model import LabelModel, fit_label_model
-from pairlink.llm.linear_text import BITS, LinearModel, feature_table, fit, text_score, word_features, writing
+from pairlink.llm.linear_text import BITS, LinearModel, feature_counts, feature_table, fit, text_score, word_features, writing
 from pairlink.llm.words import blocks, text_or_empty, without
 from pairlink.sources.storage import materialize
 
@@ -65,8 +65,7 @@ def learnt_voters(texts: list[np.ndarray], labels: np.ndarray) -> list[np.ndarra
     """Features that labelled toxic texts have far more frequently than others, dealt to voters."""
     if not len(texts):
         return []
-    flat, rows = np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    seen, hits = np.bincount(flat), np.bincount(flat, labels[rows])
+    seen, hits = feature_counts(texts, labels)
     prior = (labels.sum() + 0.5) / (len(labels) + 1)
     lift = (hits + prior) / (seen + 1) / prior
     gain = np.where((lift >= MIN_LIFT) & (hits >= 3), hits * np.log(np.maximum(lift, 1)), 0)
