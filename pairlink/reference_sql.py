@@ -3,7 +3,7 @@
 Each ``<job>.sql`` file lies beside the module that computes the job. The SQL is
 DuckDB dialect over the stored tables registered as views under their names
 (``link_pairs``, ``pair_lines``, ``matcher_scores``, ``link_models``,
-``experiment_runs``); tests run it next to the Spark job and compare the results.
+``experiment_runs``, ``source_records``); tests run it next to the Spark job and compare the results.
 """
 
 from __future__ import annotations
