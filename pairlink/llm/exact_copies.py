@@ -1,11 +1,12 @@
 """Exact copies of texts, found by sorting the texts themselves.
 
 Texts are normalised (each run of blanks becomes one space) and dealt to range partitions
-by splitters that Spark samples, then sorted within each partition with spilling to disk.
-Equal texts are now neighbours, and a full comparison of each text with the one before
-finds the runs. The id is the last part of the sort key, so that a text with very many
-copies spreads over several partitions; runs cut by a partition's edge are put together
-again by the digest of their text, of which there are two for each partition at most.
+by their opening, at splitters that Spark samples; each partition is then sorted by the
+whole text, spilling to disk. Equal texts are now neighbours, and a full comparison of each
+text with the one before finds the runs. Between texts with one opening, the ranges are cut
+by digest and id, so that the splitters stay short and a text with very many copies spreads
+over several partitions. Runs cut by a partition's edge are put together again by the
+digest of their text, of which there are two for each partition at most.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pairlink.llm.words import BLANKS, text_or_empty, without
 from pairlink.sources.storage import materialize
 
 RESULT = ("keep_id", "group_size", "kept", "text_sha256")
-HEAD_CHARS = 24
+OPENING = 24
 
 
 def number_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,15 +64,15 @@ def mark_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", keep_te
     kept = [c for c in docs.columns if c != text or keep_text]
     plain = F.regexp_replace(text_or_empty(text), BLANKS, " ")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(id).alias("id"), plain.alias("sorted_text"))
-    rows = rows.withColumn("digest", F.sha2("sorted_text", 256))
-    order = [F.substring("sorted_text", 1, HEAD_CHARS), F.col("digest"), F.col("id").asc_nulls_last()]
-    dealt = rows.repartitionByRange(*order).sortWithinPartitions(*order[:2], "sorted_text", order[2])
+    rows = rows.withColumn("opening", F.substring("sorted_text", 1, OPENING)).withColumn("digest", F.sha2("sorted_text", 256))
+    by_id = F.col("id").asc_nulls_last()
+    dealt = rows.repartitionByRange("opening", "digest", by_id).sortWithinPartitions("sorted_text", by_id)
     kinds = T.StructType([f for f in rows.schema if f.name != "sorted_text"]).add("run", "long").add("place", "long")
     runs = materialize(dealt.mapInArrow(number_runs, kinds), "runs")
 
-    sizes = runs.groupBy("run").agg(F.min("id").alias("least"), F.count("*").alias("n"), F.first("digest").alias("digest"))
-    part = F.shiftright("run", 40)
-    ends = sizes.groupBy(part.alias("part")).agg(F.min("run").alias("first_run"), F.max("run").alias("last_run"))
+    sizes = runs.groupBy("run").agg(F.min("id").alias("least"), F.count("*").alias("n"), F.first("opening").alias("opening"), F.first("digest").alias("digest"))
+    part, place = F.shiftright("run", 40), F.struct("opening", "digest")
+    ends = sizes.groupBy(part.alias("part")).agg(F.min_by("run", place).alias("first_run"), F.max_by("run", place).alias("last_run"))
     edges = ends.select(F.explode(F.array_distinct(F.array("first_run", "last_run"))).alias("run"))
     whole = sizes.join(F.broadcast(edges), "run").groupBy("digest").agg(
         F.min("least").alias("all_least"), F.sum("n").alias("all_n"), F.min("run").alias("head_run"), F.count("*").alias("pieces")

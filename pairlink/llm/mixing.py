@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pairlink.llm.sampling import chance
 from pairlink.llm.words import WORD, text_or_empty, without
+from pairlink.sources.storage import materialize
 
 RESULT = ("size", "source_size", "target", "copies")
+BROADCAST_SOURCES = 200_000
+"""Up to so many sources, every task gets the table of targets; beyond, documents meet it by source."""
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -46,8 +50,8 @@ def plan_copies(
 
     A source's repetition rate is its target (see ``source_targets``) over its size in
     words. Each document is taken floor(rate) times, and once more with a probability equal
-    to the fraction: a hash of seed, id and text decides, so that reruns agree. Documents
-    of one source are never brought together.
+    to the fraction: a hash of seed, id and text decides, so that reruns agree. Only the
+    table of sources is shuffled, not the documents, up to ``BROADCAST_SOURCES`` sources.
 
     Returns the input columns with size (words), source_size, target and copies; input
     columns with one of these names are replaced. A null text has size 0. Documents without
@@ -56,20 +60,17 @@ def plan_copies(
     empty one.
     """
     docs = without(docs, RESULT)
-    sized = docs.withColumn("size", F.regexp_count(text_or_empty(text), F.lit(WORD)).cast("long"))
-    sizes = sized.groupBy(F.col(source).alias("source")).agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, weights, share, most).select(
-        F.col("source").alias("target_source"), "source_size", "target", (F.col("target") / F.nullif("source_size", F.lit(0))).alias("target_rate")
+    size = F.regexp_count(text_or_empty(text), F.lit(WORD)).cast("long")
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(source).alias("name"), size.alias("size"), chance(seed, id, text).alias("draw")
     )
-    rate = F.coalesce("target_rate", F.lit(0.0))
-    copies = F.floor(rate) + (chance(seed, id, text) < rate - F.floor(rate)).cast("long")
-    joined = sized.join(targets, F.col(source).eqNullSafe(F.col("target_source")), "left")
-    return joined.withColumn("copies", copies).drop("target_source", "target_rate")
-
-
-def chance(seed: int, *names: str) -> Column:
-    """A number from 0 to just below 1 that a row's columns and the seed fix."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *names), 11) / F.lit(float(1 << 53))
+    sizes = rows.groupBy(F.col("name").alias("source")).agg(F.sum("size").alias("source_size"))
+    targets = materialize(source_targets(sizes, weights, share, most), "targets")
+    if targets.count() <= BROADCAST_SOURCES:
+        targets = F.broadcast(targets)
+    rate = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
+    copies = F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("long")
+    return rows.join(targets, F.col("name").eqNullSafe(F.col("source")), "left").select("row.*", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairlink.llm.label_model import LabelModel, fit_label_model
-from pairlink.llm.linear_text import LinearModel, fit, text_score, word_features
+from pairlink.llm.linear_text import LinearModel, fit, text_score
+from pairlink.llm.sampling import pick_ids, training_texts
 from pairlink.llm.words import Words, blocks, text_or_empty, without
 from pairlink.sources.storage import materialize
 
@@ -84,14 +85,9 @@ def learn_quality(docs: DataFrame, id: str = "doc_id", text: str = "text", train
     opened = lambda ballots: ballots[:, None] // places % 3 - 1
     model = fit_label_model(opened(table["votes"].to_numpy(np.int64)), table["count"].to_numpy(float))
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(word_features(block.column("text")), pa.list_(pa.int32())), block.column("votes")], ["features", "votes"])
-
-    some = cast.where("id IS NOT NULL").orderBy(F.xxhash64("id", F.lit(5)), "id").limit(training_rows)
-    sample = docs.join(F.broadcast(some), "id").select("text", "votes").mapInArrow(read, "features array<int>, votes long").toArrow()
-    texts = [f.values.to_numpy(zero_copy_only=False) for f in sample.column("features")]
-    return QualityModel(model, fit(texts, model.posterior(opened(sample.column("votes").to_numpy()))))
+    ballot = lambda block: (heuristic_votes(block.column("text")) + 1) @ places
+    texts, marks = training_texts(docs, pick_ids(cast, training_rows), ballot)
+    return QualityModel(model, fit(texts, model.posterior(opened(marks.astype(np.int64)))))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:

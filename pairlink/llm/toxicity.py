@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pairlink.llm.label_model import LabelModel, fit_label_model
 from pairlink.llm.linear_text import BITS, LinearModel, feature_counts, feature_table, fit, text_score, word_features, writing
+from pairlink.llm.sampling import pick_ids, training_texts
 from pairlink.llm.words import blocks, text_or_empty, without
 from pairlink.sources.storage import materialize
 
@@ -87,19 +88,6 @@ def votes_of(ballot: np.ndarray, voters: int) -> np.ndarray:
     return np.where(ballot[:, None] >> np.arange(voters) & 1, 1, -1)
 
 
-def gather(docs: DataFrame, rows: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
-    """Features and labels of the few texts whose id is in rows (id, label)."""
-
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            found = pa.array(word_features(block.column("text")), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([found, block.column("label")], ["features", "label"])
-
-    table = docs.join(F.broadcast(rows), "id").select("text", "label").mapInArrow(read, "features array<int>, label double").toArrow()
-    features = [f.values.to_numpy(zero_copy_only=False) for f in table.column("features")]
-    return features, table.column("label").to_numpy()
-
-
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic",
     labelled_rows: int = LABELLED_ROWS, unlabelled_rows: int = UNLABELLED_ROWS,
@@ -113,8 +101,7 @@ def learn_toxicity(
     """
     docs = docs.select(F.col(id).alias("id"), text_or_empty(text).alias("text"))
     known = labels.where(f"`{id}` IS NOT NULL AND `{label}` IS NOT NULL").groupBy(F.col(id).alias("id")).agg(F.max(label).cast("double").alias("label"))
-    order = F.xxhash64("id", F.lit(5))
-    texts, truth = gather(docs, known.orderBy(order, "id").limit(labelled_rows))
+    texts, truth = training_texts(docs, known.join(F.broadcast(pick_ids(known, labelled_rows)), "id"), lambda block: block.column("label").to_numpy())
     voters = fixed_voters() + learnt_voters(texts, truth)
 
     def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,8 +115,7 @@ def learn_toxicity(
     ).toPandas()
     combinations = votes_of(table["votes"].to_numpy(np.int64), len(voters))
     model = fit_label_model(combinations, table["n"].to_numpy(float), table[["no", "yes"]].to_numpy(float))
-    rest = cast.where("label IS NULL AND id IS NOT NULL").select("id", F.lit(-1.0).alias("label")).distinct()
-    more, _ = gather(docs, rest.orderBy(order, "id").limit(unlabelled_rows))
+    more, _ = training_texts(docs, pick_ids(cast.where("label IS NULL"), unlabelled_rows), lambda block: np.zeros(block.num_rows))
     guesses = model.posterior(votes_of(ballots(more, voters), len(voters)))
     return ToxicityModel(voters, model, fit(texts + more, np.concatenate([truth, guesses])))
 

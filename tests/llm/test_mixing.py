@@ -40,3 +40,11 @@ def test_taken_words_come_near_targets(spark):
     for r in found:
         assert abs(words[r.source] - r["max(target)"]) < 0.04 * r["max(target)"] and taken[r.source] > 0
     assert plan_copies(table.limit(0)).count() == 0
+
+
+def test_clashing_columns_and_plan(spark, docs):
+    table = docs([(1, "a b", "x"), (2, "c", "y")]).selectExpr("*", "7 AS target_rate", "8 AS draw", "9 AS name", "1 AS size")
+    planned = plan_copies(table)
+    assert sorted((r.doc_id, r.target_rate, r.draw, r.name, r["size"]) for r in planned.collect()) == [(1, 7, 8, 9, 2), (2, 7, 8, 9, 1)]
+    # The documents themselves are not shuffled.
+    assert "Exchange hashpartitioning" not in planned._jdf.queryExecution().executedPlan().toString()

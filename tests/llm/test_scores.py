@@ -12,6 +12,7 @@ from pairlink.llm.fingerprints import add_fingerprints, compare_fingerprints, ed
 from pairlink.llm.label_model import fit_label_model
 from pairlink.llm.licenses import TEMPLATES, scan_licenses
 from pairlink.llm.quality import learn_quality, score_quality
+from pairlink.llm.sampling import pick_ids, training_texts
 from pairlink.llm.secret_scan import find_candidates, learn_secrets, scan_secrets
 from pairlink.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -121,3 +122,14 @@ def test_short_marked_and_digitless_secrets_are_candidates(docs):
              ("key QZKXWJVHTGABCDEF end", "QZKXWJVHTGABCDEF"), ("Authorization: Bearer abcdefghijklmnopqr", "abcdefghijklmnopqr")]
     found = {(r.doc_id, r.candidate) for r in find_candidates(docs([(k, t, "s") for k, (t, _) in enumerate(cases)])).collect()}
     assert found == {(k, value) for k, (_, value) in enumerate(cases)}
+
+
+def test_training_texts_with_repeated_ids(spark):
+    rows = spark.range(3000).selectExpr("if(id < 1000, -1, id) AS id", "concat('word', id % 5, ' x') AS text").unionAll(spark.sql("SELECT CAST(NULL AS LONG), 'no id'"))
+    picked = pick_ids(rows, 200)
+    ids = {r.id for r in picked.collect()}
+    assert len(ids) == 200 and ids == {r.id for r in pick_ids(rows.repartition(5), 200).collect()}
+    every = spark.createDataFrame([(-1, 1.0), (1500, 0.0)], "id long, label double")
+    texts, marks = training_texts(rows, every, lambda block: block.column("label").to_numpy())
+    assert len(texts) == 2 and sorted(marks) == [0, 1]
+    assert pick_ids(rows.limit(0), 5).count() == 0
