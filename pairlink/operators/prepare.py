@@ -19,8 +19,10 @@ from pairlink.functions.columns import (
     is_complete,
     label_from_verdict,
 )
+from pairlink.sources.storage import together
 
 PAIR_COLUMNS = (*PAIR_KEYS, "verified", *SIMILARITIES)
+PAIR = ("dataset", "left_id", "right_id")
 
 
 def encode_label(pairs: DataFrame, verdict: str = "verified", label: str = "label") -> DataFrame:
@@ -117,11 +119,11 @@ def conflicting_verdicts(pairs: DataFrame) -> DataFrame:
     """Pairs that carry both a link and a non-link verdict in the same dataset.
 
     Copies (equal dataset and row_order) count once. The first aggregate collapses
-    copies, the second folds each pair's rows into one summary.
+    copies, the second folds each pair's rows into one summary; one shuffle serves both.
     """
-    keys = ["dataset", "left_id", "right_id"]
+    keys = PAIR
     rows = (
-        pairs.filter(F.col("verified").isNotNull())
+        together(pairs.filter(F.col("verified").isNotNull()).select(*keys, "row_order", "verified"), *keys)
         .groupBy(*keys, "row_order")
         .agg(F.first("verified").alias("verified"))
     )

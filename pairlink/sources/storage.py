@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+ROWS_PER_TASK = 250_000
+
 
 def shared_dir(spark: SparkSession) -> str:
     """Base folder for checkpoints and job outputs, read from the session."""
@@ -57,3 +59,14 @@ def spread(df: DataFrame) -> DataFrame:
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def together(df: DataFrame, *keys: str) -> DataFrame:
+    """The same rows, those with equal keys in one partition, about ROWS_PER_TASK in each.
+
+    Grouping by these keys, or by them and more, then needs no other shuffle, and a task
+    holds no more groups in memory when the table grows. It suits keys that few rows share:
+    merging rows before the shuffle would fill the memory of a task with a whole file split.
+    """
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))
+    return df.repartition(parts, *keys)
