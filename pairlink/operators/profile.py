@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairlink.functions.columns import SIMILARITIES, is_complete, is_usable_value, sum_where
-from pairlink.operators.prepare import PAIR_COLUMNS, drop_incomplete
+from pairlink.operators.prepare import PAIR, PAIR_COLUMNS, drop_incomplete
+from pairlink.sources.storage import together
 
 
 def _feature_stack(features: Sequence[str], value_of) -> str:
@@ -24,7 +25,7 @@ def _feature_stack(features: Sequence[str], value_of) -> str:
 
 def pair_quality_report(pairs: DataFrame, features: Sequence[str] = SIMILARITIES) -> DataFrame:
     """Per dataset: repeats, re-listed pairs, missing and invalid values, usable rows."""
-    distinct_rows = pairs.groupBy(*PAIR_COLUMNS).agg(F.count("*").alias("copies"))
+    distinct_rows = together(pairs.select(*PAIR_COLUMNS), *PAIR).groupBy(*PAIR_COLUMNS).agg(F.count("*").alias("copies"))
     any_nan = F.lit(False)
     out_of_range = F.lit(False)
     for f in features:
@@ -32,32 +33,25 @@ def pair_quality_report(pairs: DataFrame, features: Sequence[str] = SIMILARITIES
         any_nan = any_nan | F.coalesce(F.isnan(c), F.lit(False))
         out_of_range = out_of_range | F.coalesce(~F.isnan(c) & ((c < 0) | (c > 1)), F.lit(False))
     complete = is_complete(features)
-    per_dataset = distinct_rows.groupBy("dataset").agg(
-        F.sum("copies").cast("bigint").alias("n_rows"),
-        (F.sum("copies") - F.count("*")).cast("bigint").alias("repeated_rows"),
-        sum_where(F.col("verified").isNull(), "copies").alias("null_verified"),
-        sum_where(F.col("title_sim").isNull(), "copies").alias("null_title"),
-        sum_where(F.col("artist_sim").isNull(), "copies").alias("null_artist"),
-        sum_where(F.col("album_sim").isNull(), "copies").alias("null_album"),
-        sum_where(any_nan, "copies").alias("nan_rows"),
-        sum_where(out_of_range, "copies").alias("out_of_range_rows"),
-        sum_where(complete, "copies").alias("complete_rows"),
-        sum_where(complete & F.col("verified"), "copies").alias("links"),
-        sum_where(complete & ~F.col("verified"), "copies").alias("non_links"),
-    )
-    relisted = (
-        distinct_rows.groupBy("dataset", "left_id", "right_id")
-        .agg(F.countDistinct("row_order").alias("orders"))
-        .groupBy("dataset")
-        .agg(F.count_if(F.col("orders") > 1).cast("bigint").alias("relisted_pairs"))
-    )
-    report = per_dataset.join(relisted, "dataset", "left")
-    return report.select(
-        "dataset", "n_rows", "repeated_rows",
-        F.coalesce("relisted_pairs", F.lit(0)).cast("bigint").alias("relisted_pairs"),
-        "null_verified", "null_title", "null_artist", "null_album",
-        "nan_rows", "out_of_range_rows", "complete_rows", "links", "non_links",
+    counted = {
+        "null_verified": F.col("verified").isNull(),
+        "null_title": F.col("title_sim").isNull(),
+        "null_artist": F.col("artist_sim").isNull(),
+        "null_album": F.col("album_sim").isNull(),
+        "nan_rows": any_nan,
+        "out_of_range_rows": out_of_range,
+        "complete_rows": complete,
+        "links": complete & F.col("verified"),
+        "non_links": complete & ~F.col("verified"),
+    }
+    per_pair = distinct_rows.groupBy(*PAIR).agg(
+        F.sum("copies").alias("n_rows"),
+        (F.sum("copies") - F.count("*")).alias("repeated_rows"),
+        F.coalesce(F.min("row_order") < F.max("row_order"), F.lit(False)).cast("int").alias("relisted_pairs"),
+        *[sum_where(cond, "copies").alias(name) for name, cond in counted.items()],
     )
+    names = ("n_rows", "repeated_rows", "relisted_pairs", *counted)
+    return per_pair.groupBy("dataset").agg(*[F.sum(c).cast("bigint").alias(c) for c in names])
 
 
 def feature_stats(pairs: DataFrame, features: Sequence[str] = SIMILARITIES) -> DataFrame:

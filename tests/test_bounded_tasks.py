@@ -43,3 +43,9 @@ def test_conflicting_verdicts(pairs, dealt):
     found = prepare.conflicting_verdicts(pairs.withColumn("verified", F.col("row_order") < 300))
     assert found.count() == 300
     assert dealt[0][0] == 30 and dealt[0][1] < 120
+
+
+def test_pair_quality_report(pairs, dealt):
+    row = profile.pair_quality_report(pairs.union(pairs.limit(7))).first()
+    assert (row.n_rows, row.repeated_rows, row.relisted_pairs, row.complete_rows) == (907, 7, 300, 907)
+    assert dealt[0][0] == 31 and dealt[0][1] < 120
