@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pairlink.functions.columns import is_usable_value
 from pairlink.operators.components import connected_components
 from pairlink.operators.metrics import one_row_per_score
-from pairlink.sources.storage import materialize
+from pairlink.operators.prepare import PAIR
+from pairlink.sources.storage import materialize, together
 
 LEFT_SOURCE = "1"
 """Source of all left records. It sorts before every dataset's name, so a left record names each group."""
@@ -30,12 +31,14 @@ def resolve_recordings(pairs: DataFrame) -> DataFrame:
     record_id, recording_id (the smallest left record of the group) and n_records for every
     record with a link.
     """
-    latest = pairs.filter(F.col("verified").isNotNull()).groupBy("dataset", "left_id", "right_id").agg(
-        F.max(F.struct("row_order", "verified")).alias("last")
+    place = F.coalesce("row_order", F.lit(-(2**63)))
+    latest = together(pairs.filter(F.col("verified").isNotNull()).select(*PAIR, "row_order", "verified"), *PAIR).groupBy(*PAIR).agg(
+        F.max(F.when(F.col("verified"), place)).alias("link"), F.max(F.when(~F.col("verified"), place)).alias("other")
     )
+    linked = latest.filter(F.col("link").isNotNull() & (F.col("other").isNull() | (F.col("link") >= F.col("other"))))
     left = F.struct(F.lit(LEFT_SOURCE).alias("source"), F.col("left_id").alias("record_id"))
     right = F.struct(F.col("dataset").alias("source"), F.col("right_id").alias("record_id"))
-    found = connected_components(materialize(latest.filter("last.verified").select(left.alias("a"), right.alias("b")), "links"))
+    found = connected_components(materialize(linked.select(left.alias("a"), right.alias("b")), "links"))
     found = materialize(found.select("node", F.col("component.record_id").alias("recording_id")), "recordings")
     sizes = found.groupBy("recording_id").agg(F.count("*").alias("n_records"))
     return found.join(sizes, "recording_id").select("node.source", "node.record_id", "recording_id", "n_records")

@@ -49,3 +49,10 @@ def test_pair_quality_report(pairs, dealt):
     row = profile.pair_quality_report(pairs.union(pairs.limit(7))).first()
     assert (row.n_rows, row.repeated_rows, row.relisted_pairs, row.complete_rows) == (907, 7, 300, 907)
     assert dealt[0][0] == 31 and dealt[0][1] < 120
+
+
+def test_resolve_recordings(spark, dealt):
+    rows = [("1_2", 1, 1, 7, True, None, None, None), ("1_2", 2, 1, 7, False, None, None, None), ("1_2", 3, 2, 8, False, None, None, None), ("1_2", 4, 2, 8, True, None, None, None)]
+    found = recordings.resolve_recordings(spark.createDataFrame(rows, PAIRS_SCHEMA))
+    assert sorted(map(tuple, found.collect())) == [("1", 2, 2, 2), ("1_2", 8, 2, 2)]
+    assert len(dealt) == 1
