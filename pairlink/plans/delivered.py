@@ -42,7 +42,8 @@ def evaluate_pair_files(lines: DataFrame, out_dir: str, sizes=SIZES, train_set:
     ``out_dir``/results, replaces the reports of these runs and saves one model per size. Without
     links or non-links to train on there are no rows and nothing is written.
     """
-    rows = in_file_order(pair_files.loadable_pairs(lines).filter("dataset IS NOT NULL"))
+    # Lines are parsed once; every later step reads the typed rows.
+    rows = in_file_order(materialize(usable_rows(pair_files.loadable_pairs(lines).filter("dataset IS NOT NULL")).drop("label"), "file-pairs"))
     classes = {label for (label,) in class_sizes(usable_rows(rows, train_set))}
     if not {0.0, 1.0} <= classes:
         return lines.sparkSession.createDataFrame([], EVALUATION_SCHEMA)

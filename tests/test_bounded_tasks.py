@@ -56,3 +56,18 @@ def test_resolve_recordings(spark, dealt):
     found = recordings.resolve_recordings(spark.createDataFrame(rows, PAIRS_SCHEMA))
     assert sorted(map(tuple, found.collect())) == [("1", 2, 2, 2), ("1_2", 8, 2, 2)]
     assert len(dealt) == 1
+
+
+def test_delivered_lines_are_parsed_once(spark, monkeypatch, tmp_path):
+    text = ["left_id;right_id;verified;title-title;artist-artist;album-album", "1;2;true;0.9;0.9;0.9", "1;3;false;0.1;0.2;0.1"]
+    rows = [("pairs_1_2_a.csv", n, line) for n, line in enumerate(text, 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string").withColumn("received_at", F.timestamp_seconds(F.lit(0)))
+
+    def job(rows, *_, **__):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        raise StopIteration("split(" in plan)
+
+    monkeypatch.setattr(delivered, "first_n_job", job)
+    with pytest.raises(StopIteration) as found:
+        delivered.evaluate_pair_files(lines, str(tmp_path))
+    assert found.value.value is False
