@@ -28,7 +28,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairlink.functions.columns import f_measure_or_zero, ratio, ratio_or_zero
+from pairlink.functions.columns import f_measure_or_zero, ratio, ratio_or_zero, sum_where
 
 MIN_BUCKETS = 64
 MAX_BUCKETS = 100_000
@@ -39,16 +39,17 @@ MAX_BROADCAST_OFFSETS = 2_000_000
 
 # Column names the curve computations use for themselves; grouping columns must differ.
 RESERVED = {"s", "y", "b", "pos", "neg", "in_pos", "in_neg", "in_k", "bpos", "bneg", "bk",
-            "off_pos", "off_neg", "off_k", "p", "n", "k", "threshold", "point", "cum_pos", "cum_neg"}
+            "off_pos", "off_neg", "off_k", "times", "p", "n", "k", "threshold", "point", "cum_pos", "cum_neg"}
 
 
-def _scored(df: DataFrame, by: Sequence[str], score: str, label: str) -> DataFrame:
+def _scored(df: DataFrame, by: Sequence[str], score: str, label: str, copies: str | None = None) -> DataFrame:
     clash = sorted(c for c in by if c.lower() in RESERVED)
     if clash:
         raise ValueError(f"grouping columns {clash} clash with curve column names; rename them first")
     s, y = F.col(score), F.col(label)
     usable = s.isNotNull() & ~F.isnan(s) & y.isNotNull()
-    return df.filter(usable).select(*by, s.cast("double").alias("s"), y.cast("double").alias("y"))
+    times = [] if copies is None else [F.col(copies).alias("times")]
+    return df.filter(usable).select(*by, s.cast("double").alias("s"), y.cast("double").alias("y"), *times)
 
 
 def _bucket_count(scored: DataFrame, buckets: int | None) -> int:
@@ -104,6 +105,7 @@ def cumulative_counts(
     label: str = "label",
     buckets: int | None = None,
     bounds_from: DataFrame | None = None,
+    copies: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Per group and distinct score: counts at the score and at or above it.
 
@@ -115,15 +117,16 @@ def cumulative_counts(
     ``bounds_from`` (same columns as ``df``) may supply the rows the bucket bounds are
     sketched from, e.g. the raw scan before a de-duplicating shuffle: the bounds only
     balance the work, so a superset with repeated rows serves as well and saves
-    running that shuffle twice.
+    running that shuffle twice. ``copies`` names a column that says how many equal rows
+    each row of ``df`` stands for.
     """
     by = list(by)
-    scored = _scored(df, by, score, label)
+    scored = _scored(df, by, score, label, copies)
     sketched = scored if bounds_from is None else _scored(bounds_from, by, score, label)
     splits, groups = bucket_plan(sketched, by, buckets)
+    times = F.lit(1) if copies is None else F.col("times")
     per_score = scored.groupBy(*by, "s").agg(
-        F.count_if(F.col("y") == 1.0).cast("bigint").alias("pos"),
-        F.count_if(F.col("y") != 1.0).cast("bigint").alias("neg"),
+        sum_where(F.col("y") == 1.0, times).alias("pos"), sum_where(F.col("y") != 1.0, times).alias("neg")
     )
     binned = Bucketizer(splits=splits, inputCol="s", outputCol="_b").transform(per_score)
     binned = binned.withColumn("b", F.col("_b").cast("int")).drop("_b")

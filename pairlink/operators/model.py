@@ -185,12 +185,14 @@ def with_each_model(
     models: DataFrame,
     keys: Sequence[str] = ("model_id",),
     features: Sequence[str] = SIMILARITIES,
+    spread_first: bool = True,
 ) -> DataFrame:
     """Score every pair under every model of a (size-checked) model table in one pass.
 
     The models become a literal array of structs that each row explodes, so the
     pair table is read once, never shuffled and never joined. Adds the model keys,
-    ``threshold``, ``margin``, ``score`` and ``prediction``.
+    ``threshold``, ``margin``, ``score`` and ``prediction``. Pairs that come from a shuffle
+    lie evenly over the tasks already and need no ``spread_first``.
     """
     rows = model_rows(models, keys)
     if not rows:
@@ -199,7 +201,7 @@ def with_each_model(
     structs = [F.struct(*[F.lit(r[f]).alias(f) for f in fields]) for r in rows]
     from pairlink.sources.storage import spread
 
-    exploded = spread(pairs).withColumn("_m", F.explode(F.array(*structs)))
+    exploded = (spread(pairs) if spread_first else pairs).withColumn("_m", F.explode(F.array(*structs)))
     exploded = exploded.select("*", *[F.col(f"_m.{f}").alias(f) for f in fields]).drop("_m")
     margin = linear_margin("intercept", list(WEIGHT_COLUMNS), features)
     out = exploded.withColumn("margin", margin).withColumn("score", sigmoid("margin"))

@@ -24,6 +24,7 @@ from pairlink.operators import curves, metrics, model
 from pairlink.operators.split import usable_rows
 from pairlink.plans import experiments as ex
 from pairlink.sources import sinks
+from pairlink.sources.storage import together
 
 SIZES = (100, 500, 1000)
 
@@ -262,6 +263,17 @@ def write_model_reports(pairs: DataFrame, models: DataFrame, out_dir: str) -> Da
     return stored.select("model_id", "section", "name", "value")
 
 
+def scored_once(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Each distinct combination of dataset, label and similarities, scored by every model.
+
+    ``copies`` says how many rows have it. The shuffle that counts them also deals the rows
+    out evenly, so that a task scores a small part of the table, however large its files are.
+    """
+    alike = ("dataset", "label", *SIMILARITIES)
+    counted = together(rows.select(*alike), *alike).groupBy(*alike).agg(F.count("*").alias("copies"))
+    return model.with_each_model(counted, models, spread_first=False)
+
+
 def saved_model_evaluation(pairs: DataFrame, models: DataFrame) -> DataFrame:
     """Confusion cells, link-class metrics and exact ROC area of every stored model on every dataset.
 
@@ -269,12 +281,12 @@ def saved_model_evaluation(pairs: DataFrame, models: DataFrame) -> DataFrame:
     same per-(model, dataset, margin) counts as the ROC area: one scoring pass.
     """
     rows = usable_rows(pairs).select("dataset", "label", *SIMILARITIES)
-    scored = model.with_each_model(rows, models).withColumnRenamed("threshold", "cutoff")
+    scored = scored_once(rows, models).withColumnRenamed("threshold", "cutoff")
     # Bucket bounds only balance the work: sketch them from a sample, scored alike.
     sketch = model.with_each_model(rows.sample(fraction=BOUNDS_SAMPLE, seed=17), models)
     points, _ = curves.cumulative_counts(
         scored, ["model_id", "dataset", "cutoff"], "margin", "label",
-        bounds_from=sketch.withColumnRenamed("threshold", "cutoff"),
+        bounds_from=sketch.withColumnRenamed("threshold", "cutoff"), copies="copies",
     )
     predicted = link_decision(sigmoid("threshold"), F.col("cutoff")) == 1.0
 
@@ -407,9 +419,9 @@ def threshold_for_precision(pairs: DataFrame, models: DataFrame, target: float =
     has nulls.
     """
     rows = usable_rows(pairs).select("dataset", "label", *SIMILARITIES)
-    scored = model.with_each_model(rows, models)
+    scored = scored_once(rows, models)
     sketch = model.with_each_model(rows.sample(fraction=BOUNDS_SAMPLE, seed=17), models)
-    points, _ = curves.cumulative_counts(scored, ["model_id", "dataset"], "score", "label", bounds_from=sketch)
+    points, _ = curves.cumulative_counts(scored, ["model_id", "dataset"], "score", "label", bounds_from=sketch, copies="copies")
     links = (F.col("cum_pos") - F.col("pos")).cast("double")
     others = F.col("cum_neg") - F.col("neg")
     summary = points.select(

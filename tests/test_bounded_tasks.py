@@ -71,3 +71,18 @@ def test_delivered_lines_are_parsed_once(spark, monkeypatch, tmp_path):
     with pytest.raises(StopIteration) as found:
         delivered.evaluate_pair_files(lines, str(tmp_path))
     assert found.value.value is False
+
+
+def test_stored_models_score_equal_rows_once(spark, pairs, dealt):
+    models = spark.createDataFrame([(1, "m", "1_2", 10, "first_n", -1.0, 2.0, 0.0, 0.0, 0.5, None)], LINK_MODELS_SCHEMA)
+    twice = pairs.union(pairs)
+    row = reports.saved_model_evaluation(twice, models).first()
+    assert (row.n, row.tp, row.fp, row.fn, row.tn) == (1800, 398, 400, 502, 500)
+    assert dealt[0][0] == 60
+    assert reports.threshold_for_precision(twice, models, 0.4).count() == 1
+
+
+def test_counted_rows_weigh_as_many(spark):
+    one = spark.createDataFrame([(0.9, 1.0, 3), (0.5, 0.0, 2), (0.5, 1.0, 1)], "score double, label double, times_seen long")
+    points, _ = curves.cumulative_counts(one, copies="times_seen")
+    assert [tuple(r) for r in points.select("threshold", "cum_pos", "cum_neg").orderBy(F.desc("threshold")).collect()] == [(0.9, 3, 0), (0.5, 4, 2)]
