@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -98,6 +99,38 @@ def test_short_and_repeated_titles_find_each_other(spark):
     assert found == {(i, j) for i, a in enumerate(given) for j, b in enumerate(given) if a and b and 5 * edits(a, b) <= max(len(a), len(b))}
 
 
+def test_titles_of_any_length_find_all_their_changed_copies(spark):
+    # Made-up titles of up to 60 letters, each with copies that differ in as many places as allowed.
+    draw, titles = random.Random(5), set()
+    for n in range(1, 61):
+        for _ in range(12):
+            title = copy = "".join(draw.choice("abcdefghijklmnopé") for _ in range(n))
+            for _ in range(n // 5):
+                at, kind = draw.randrange(len(copy)), draw.choice(["swap", "lose", "add", "lose first", "add first"])
+                at = 0 if kind.endswith("first") else at
+                copy = copy[:at] + ("" if kind.startswith("lose") else draw.choice("xyz")) + copy[at + (not kind.startswith("add")):]
+            titles |= {(title, copy)}
+    rows = [(2 * k + s, 1 + s, t[s], None, None) for k, t in enumerate(sorted(titles)) for s in (0, 1)]
+    stored = spark.createDataFrame(rows, "record_id long, source int, title string, artist string, album string")
+    found = {(r.left_id, r.right_id) for r in record_links.similar_titles(stored).collect()}
+    close = {(2 * k, 2 * k + 1) for k, (a, b) in enumerate(sorted(titles)) if 5 * edits(a, b) <= max(len(a), len(b))}
+    assert close <= found and len(close) > 600
+
+
+def test_titles_that_share_a_word_are_hardly_compared(spark, monkeypatch):
+    # Made-up titles: all have a word in common, and each belongs to many records.
+    word = F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 16)
+    one = spark.range(1000).select("id", F.concat(F.lit("love "), word).alias("title"))
+    stored = one.crossJoin(spark.range(2, 12).withColumnRenamed("id", "copy")).select(
+        (F.col("id") * 100 + F.col("copy")).alias("record_id"), (F.col("copy") % 2 + 1).cast("int").alias("source"),
+        "title", F.lit("x").alias("artist"), F.lit("y").alias("album"),
+    )
+    pairs, whole = [], record_links.title_candidates
+    monkeypatch.setattr(record_links, "title_candidates", lambda *a: pairs.append(whole(*a)) or pairs[0])
+    assert record_links.similar_titles(stored).count() == 1000 * 5 * 5
+    assert pairs[0].count() < 1000 * 999 / 2 * 0.01
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_catalogue_merges_linked_records(spark, data_root, tmp_path, folder):
     tables = f"{data_root}/{folder}"
