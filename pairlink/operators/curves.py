@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairlink.functions.columns import f_measure_or_zero, ratio, ratio_or_zero, sum_where
+from pairlink.sources.storage import materialize
 
 MIN_BUCKETS = 64
 MAX_BUCKETS = 100_000
@@ -177,6 +178,48 @@ def cumulative_counts(
     return points, totals
 
 
+def lowest_threshold(
+    df: DataFrame, by: Sequence[str], target: float, score: str = "score", label: str = "label", bounds_from: DataFrame | None = None
+) -> DataFrame:
+    """Per group, the smallest occurring score above which the precision is at least ``target``.
+
+    Returns *by, threshold, precision, recall; the last three are null where no score reaches it.
+    Links and non-links are first counted per bucket of scores, which shuffles no rows. The
+    counts tell which buckets can hold the threshold, and only their scores are sorted.
+    ``bounds_from`` is the same as in ``cumulative_counts``.
+    """
+    by = list(by)
+    scored = _scored(df, by, score, label)
+    splits, _ = bucket_plan(scored if bounds_from is None else _scored(bounds_from, by, score, label), by)
+    binned = Bucketizer(splits=splits, inputCol="s", outputCol="_b").transform(scored).withColumn("b", F.col("_b").cast("int")).drop("_b")
+    counts = [sum_where(F.col("y") == 1.0, F.lit(1)).alias("pos"), sum_where(F.col("y") != 1.0, F.lit(1)).alias("neg")]
+    per_bucket = materialize(binned.groupBy(*by, "b").agg(*counts), "buckets")
+
+    above = Window.partitionBy(*by).orderBy(F.desc("b")).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*by)
+    offsets = per_bucket.select(
+        *by, "b", "pos", F.sum("pos").over(whole).alias("P"),
+        F.coalesce(F.sum("pos").over(above), F.lit(0)).alias("off_pos"), F.coalesce(F.sum("neg").over(above), F.lit(0)).alias("off_neg"),
+    )
+    # A bucket's highest score surely reaches the target if all above the bucket do. No score of it
+    # does if even all its links, without its non-links, are too few.
+    surely = ratio("off_pos", F.col("off_pos") + F.col("off_neg")) >= F.lit(float(target))
+    perhaps = ratio(F.col("off_pos") + F.col("pos"), F.col("off_pos") + F.col("pos") + F.col("off_neg")) >= F.lit(float(target))
+    offsets = offsets.withColumn("k", F.min(F.when(surely, F.col("b"))).over(whole))
+    offsets = offsets.filter(perhaps & (F.col("b") <= F.coalesce("k", "b"))).select(*by, "b", "P", "off_pos", "off_neg")
+
+    near = _null_safe_join(binned, offsets, [*by, "b"], broadcast_right=True)
+    near = near.groupBy(*by, "b", "P", "off_pos", "off_neg", "s").agg(*counts)
+    higher = Window.partitionBy(*by, "b").orderBy(F.desc("s")).rowsBetween(Window.unboundedPreceding, -1)
+    links = F.col("off_pos") + F.coalesce(F.sum("pos").over(higher), F.lit(0))
+    others = F.col("off_neg") + F.coalesce(F.sum("neg").over(higher), F.lit(0))
+    points = near.select(*by, F.col("s").alias("threshold"), ratio(links, links + others).alias("precision"), ratio_or_zero(links, "P").alias("recall"))
+    reached = points.filter(F.col("precision") >= F.lit(float(target)))
+    nothing = [F.lit(None).cast("double").alias(c) for c in ("threshold", "precision", "recall")]
+    best = reached.union(per_bucket.select(*by, *nothing)).groupBy(*by).agg(F.min_by(F.struct("threshold", "precision", "recall"), "threshold").alias("best"))
+    return best.select(*by, "best.threshold", "best.precision", "best.recall")
+
+
 def _expand(points: DataFrame, by: Sequence[str], parts: list) -> DataFrame:
     """Each points row becomes its own curve point(s) plus any end points it anchors.
 

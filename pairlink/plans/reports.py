@@ -419,19 +419,8 @@ def threshold_for_precision(pairs: DataFrame, models: DataFrame, target: float =
     has nulls.
     """
     rows = usable_rows(pairs).select("dataset", "label", *SIMILARITIES)
-    scored = scored_once(rows, models)
     sketch = model.with_each_model(rows.sample(fraction=BOUNDS_SAMPLE, seed=17), models)
-    points, _ = curves.cumulative_counts(scored, ["model_id", "dataset"], "score", "label", bounds_from=sketch, copies="copies")
-    links = (F.col("cum_pos") - F.col("pos")).cast("double")
-    others = F.col("cum_neg") - F.col("neg")
-    summary = points.select(
-        "model_id", "dataset", "threshold",
-        F.try_divide(links, links + others).alias("precision"),
-        F.coalesce(F.try_divide(links, F.col("P").cast("double")), F.lit(0.0)).alias("recall"),
-    )
-    reached = F.when(F.col("precision") >= F.lit(float(target)), F.col("threshold"))
-    best = summary.groupBy("model_id", "dataset").agg(F.min_by(F.struct("threshold", "precision", "recall"), reached).alias("b"))
-    return best.select("model_id", "dataset", "b.threshold", "b.precision", "b.recall")
+    return curves.lowest_threshold(model.with_each_model(rows, models), ["model_id", "dataset"], target, bounds_from=sketch)
 
 
 def seed_spread_sweep(

@@ -86,3 +86,23 @@ def test_counted_rows_weigh_as_many(spark):
     one = spark.createDataFrame([(0.9, 1.0, 3), (0.5, 0.0, 2), (0.5, 1.0, 1)], "score double, label double, times_seen long")
     points, _ = curves.cumulative_counts(one, copies="times_seen")
     assert [tuple(r) for r in points.select("threshold", "cum_pos", "cum_neg").orderBy(F.desc("threshold")).collect()] == [(0.9, 3, 0), (0.5, 4, 2)]
+
+
+def test_the_lowest_precise_threshold_needs_few_scores_sorted(spark, monkeypatch):
+    rows = [(g, (n * 7919 % 2000) / 2000, float(n * 7919 % 2000 > cut + n % 900)) for g, cut in (("a", 600), ("b", 1100), (None, 3000)) for n in range(2000)]
+    expected = {}
+    for group in ("a", "b", None):
+        links = others = 0
+        best = (None, None, None)
+        every = sum(y for g, _, y in rows if g == group)
+        for _, s, y in sorted((r for r in rows if r[0] == group), key=lambda r: -r[1]):
+            if links + others and links / (links + others) >= 0.9:
+                best = (s, links / (links + others), links / every)
+            links, others = links + y, others + 1 - y
+        expected[group] = best
+    sorted_rows, join = [], curves._null_safe_join
+    monkeypatch.setattr(curves, "_null_safe_join", lambda *a, **k: sorted_rows.append(join(*a, **k)) or sorted_rows[-1])
+    df = spark.createDataFrame(rows, "g string, score double, label double")
+    found = {r.g: (r.threshold, r.precision, r.recall) for r in curves.lowest_threshold(df, ["g"], 0.9).collect()}
+    assert found == expected and expected["a"][0] and expected["b"][0] and expected[None][0] is None
+    assert sorted_rows[0].count() < 600
