@@ -310,11 +310,12 @@ def pairs_of(rows: DataFrame, percent: int, sketched: list[str]) -> DataFrame:
     """Pairs of texts with the same key, from different groups, of fitting size, with close sketches.
 
     Sketches hold a known share of each set, so that the distance of a similar pair is bounded:
-    exactly where that is the whole set, within six deviations otherwise.
+    exactly where that is the whole set, within six deviations otherwise. The larger the share,
+    the smaller the deviation of how many differing shingles are in it.
     """
     distance = F.expr(" + ".join(f"bit_count(a.{c} ^ b.{c})" for c in sketched))
     most = (100 - percent) * (F.col("a.n") + F.col("b.n")) / (100 + percent) * F.col("a.share")
-    slack = F.when(F.col("a.share") < 1, 6 * F.sqrt(most) + 6).otherwise(0)
+    slack = F.when(F.col("a.share") < 1, 6 * F.sqrt(most * (1 - F.col("a.share"))) + 6).otherwise(0)
     fitting = (
         (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.group") != F.col("b.group"))
         & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")) & (distance <= most + slack)

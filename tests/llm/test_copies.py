@@ -6,9 +6,11 @@ import hashlib
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from pairlink.operators.components import connected_components
+from pairlink.llm import shingle_join
 from pairlink.llm.exact_copies import drop_copies, mark_copies
 from pairlink.llm.shingle_join import keep_first_of_similar, link_similar
 
@@ -94,3 +96,14 @@ def test_components_of_chains(spark):
     links = [(k, k + 1) for k in range(1, 40)] + [(100, 90), (95, 100), (7, 7)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert sorted(found) == [(k, 1) for k in range(1, 41)] + [(90, 90), (95, 90), (100, 90)]
+
+
+def test_texts_that_share_long_passages_are_not_paired(spark):
+    # Made-up shingle sets just too large to be sketched whole: 40 with 65 % in common, and one similar pair.
+    draw = np.random.default_rng(3)
+    fresh = lambda n: draw.integers(-(2**63), 2**63 - 1, n)
+    passage, near = fresh(355), fresh(450)
+    sets = [np.concatenate([passage, fresh(95)]) for _ in range(40)] + [near, np.concatenate([near[:405], fresh(45)])]
+    common = spark.createDataFrame([(k, k, s.tolist()) for k, s in enumerate(sets)], "id long, group long, shingles array<long>")
+    found = shingle_join.common_key_pairs(common, 80).distinct().collect()
+    assert (40, 41) in {tuple(r) for r in found} and len(found) < 40
