@@ -26,11 +26,14 @@ from pyspark.sql import functions as F
 from pairlink.llm.words import BASE, blocks, mix, powers, text_or_empty, without
 
 SPACE = "▁"
-KNOWN_UNITS = 1_000_000
-"""Merged words that a Python worker remembers from task to task; it starts afresh beyond that."""
+KNOWN_BYTES = 32 << 20
+"""Memory for the merged words that a Python worker remembers from task to task; it starts afresh beyond that."""
 
 BLOCK_BYTES = 1 << 19
-"""Text bytes whose words are merged side by side."""
+"""Text bytes whose words are merged side by side and whose ids are handed on together."""
+
+CELLS = 1 << 17
+"""Characters, fillings included, of the words of like length that are merged in one step."""
 
 RESULT = ("piece_ids", "n_pieces", "decoded_equal")
 
@@ -106,6 +109,16 @@ class MergedUnits:
     counts: np.ndarray
     tried: np.ndarray
 
+    @property
+    def nbytes(self) -> int:
+        """The memory that they take."""
+        return sum(x.nbytes for x in (self.ids, self.starts, self.counts, self.tried))
+
+    def take(self, some: np.ndarray) -> MergedUnits:
+        """Some of the words, without the ids of the others."""
+        counts = self.counts[some]
+        return MergedUnits(self.ids[ranges(self.starts[some], counts)], np.cumsum(counts) - counts, counts, self.tried[some])
+
     def followed_by(self, more: MergedUnits) -> MergedUnits:
         """These words and then others."""
         return MergedUnits(*map(np.concatenate, ((self.ids, more.ids), (self.starts, more.starts + len(self.ids)), (self.counts, more.counts), (self.tried, more.tried))))
@@ -214,7 +227,7 @@ class Pieces:
         for high in (6, 10, 16, 32, SHORT_UNIT):
             rows = np.flatnonzero(~odd & (words.sizes > low) & (words.sizes <= high))
             low = high
-            for part in np.array_split(rows, len(rows) // 20000 + 1) if len(rows) else []:
+            for part in np.array_split(rows, len(rows) * high // CELLS + 1) if len(rows) else []:
                 places = np.arange(high)
                 inside = places < words.sizes[part, None]
                 chars = np.where(inside, ids[np.where(inside, words.starts[part, None] + places, 0)], -1)
@@ -286,8 +299,13 @@ class KnownUnits:
         self.hashes, self.places = np.zeros(0, np.uint64), none
         self.merged = MergedUnits(none.astype(np.int32), none, none, none)
 
-    def find(self, words: Units, hashes: np.ndarray) -> np.ndarray:
-        """The place in ``merged`` of each word; hashes are distinct and rising. New words are merged first."""
+    @property
+    def nbytes(self) -> int:
+        """The memory that they take."""
+        return self.merged.nbytes + self.hashes.nbytes + self.places.nbytes
+
+    def find(self, words: Units, hashes: np.ndarray) -> MergedUnits:
+        """The words, merged; hashes are distinct and rising. New words are merged first."""
         at = np.searchsorted(self.hashes, hashes)
         new = np.flatnonzero(np.append(self.hashes, np.uint64(0))[at] != hashes) if len(self.hashes) else np.arange(len(hashes))
         if len(new):
@@ -296,7 +314,7 @@ class KnownUnits:
             self.merged = self.merged.followed_by(self.pieces.merge_many(words.take(new), never, calm, self.gaps))
             self.places = np.insert(self.places, at[new], places)
             self.hashes = np.insert(self.hashes, at[new], hashes[new])
-        return self.places[np.searchsorted(self.hashes, hashes)]
+        return self.merged.take(self.places[np.searchsorted(self.hashes, hashes)])
 
     def encode(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
         """The ids of each text; its key and the place in the text fix which merges are skipped."""
@@ -304,14 +322,14 @@ class KnownUnits:
         marks = np.append(0, np.cumsum(sizes))
         words = Units.of("".join([" " + t for t in texts if t]), marks)
         ends = np.searchsorted(words.starts, marks)
-        hashes, first, same = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        place = self.find(words.take(first), hashes)[same]
+        hashes, first, place = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        merged = self.find(words.take(first), hashes)
         turn = np.arange(len(place), dtype=np.uint64) - np.repeat(ends[:-1], np.diff(ends)).astype(np.uint64)
         states = mix(turn * np.uint64(BASE) + np.repeat(np.array(keys, np.int64).view(np.uint64), np.diff(ends)))
         skips = self.gaps[states >> np.uint64(48)]
-        hit = np.flatnonzero(skips < self.merged.tried[place])
-        every = self.merged.followed_by(self.pieces.merge_many(words.take(hit), skips[hit], states[hit], self.gaps))
-        place[hit] = np.arange(len(hit)) + len(self.merged.counts)
+        hit = np.flatnonzero(skips < merged.tried[place])
+        every = merged.followed_by(self.pieces.merge_many(words.take(hit), skips[hit], states[hit], self.gaps))
+        place[hit] = np.arange(len(hit)) + len(merged.counts)
         counts = every.counts[place]
         ids = every.ids[ranges(every.starts[place], counts)]
         bounds = np.append(0, np.cumsum(counts))[ends].tolist()
@@ -324,25 +342,35 @@ def known_units(model: bytes, dropout: float) -> KnownUnits:
     return KnownUnits(Pieces(model), dropout)
 
 
-def encoded(key: Column, text: Column, model: bytes, dropout: float) -> Column:
-    """The ids of a text column, and whether they decode to it. Nothing else goes to Python."""
+def piece_encoder(model: bytes, dropout: float):
+    """Function that turns batches of (key, text) into piece ids and whether they decode to the text.
+
+    A batch may be large, so the ids of each block are handed on before the next one is encoded.
+    """
 
-    @F.arrow_udf("struct<piece_ids:array<int>,decoded_equal:boolean>")
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         known = known_units(model, dropout)
-        for columns in batches:
-            ids, equal = [np.zeros(0, np.int32)], []
-            for block in blocks([pa.RecordBatch.from_arrays([*columns], ["key", "text"])], size=BLOCK_BYTES):
-                if len(known.hashes) > KNOWN_UNITS:
-                    known.forget()
-                texts = block.column("text").to_pylist()
-                found = known.encode(texts, block.column("key").to_pylist())
-                equal += [known.pieces.decode(i.tolist()) == text for i, text in zip(found, texts)]
-                ids += found
-            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([*map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids)))
+        for block in blocks((pa.RecordBatch.from_arrays([*columns], ["key", "text"]) for columns in batches), size=BLOCK_BYTES):
+            if known.nbytes > KNOWN_BYTES:
+                known.forget()
+            texts = block.column("text").to_pylist()
+            ids = known.encode(texts, block.column("key").to_pylist())
+            equal = [known.pieces.decode(i.tolist()) == text for i, text in zip(ids, texts)]
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids)))
             yield pa.StructArray.from_arrays([lists, pa.array(equal, pa.bool_())], ["piece_ids", "decoded_equal"])
 
-    return encode(key, text)
+    return encode
+
+
+def encoded(key: Column, text: Column, model: bytes, dropout: float) -> Column:
+    """The ids of a text column, and whether they decode to it. Nothing else goes to Python."""
+    encode = piece_encoder(model, dropout)
+
+    @F.arrow_udf("struct<piece_ids:array<int>,decoded_equal:boolean>")
+    def of_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return encode(batches)
+
+    return of_batches(key, text)
 
 
 def encode_pieces(docs: DataFrame, model_file: str, seed: int = 17, dropout: float = 0.1, text: str = "text") -> DataFrame:

@@ -6,9 +6,11 @@ import itertools
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from pairlink.llm.piece_coding import SPACE, KnownUnits, Pieces, Units, decode_pieces, encode_pieces, gap_table, skipped
+from pairlink.llm import piece_coding
+from pairlink.llm.piece_coding import SPACE, KnownUnits, Pieces, Units, decode_pieces, encode_pieces, gap_table, known_units, piece_encoder, skipped
 from pairlink.llm.token_counts import count_tokens
 
 ODD = ["", None, "  ", " a  b\n\n c\t\td ", "é́ ﬁ 😀 漢字", "<|endoftext|> x  <|endoftext|>", "it's  we'll ' s", "\x00 x\r\n;\r", "x" * 5000, "a</s> <0x0A>"]
@@ -85,3 +87,22 @@ def test_a_word_varies_within_and_between_texts(docs):
     rows = encode_pieces(docs([(k, " ".join(["information"] * (50 + k)), "s") for k in range(4)]), path).collect()
     assert all(r.decoded_equal for r in rows)
     assert all(r.n_pieces % (50 + r.doc_id) for r in rows)
+
+
+def test_a_large_batch_takes_no_more_memory_than_its_blocks(stored, monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    texts = pa.array(["", *(r.text or "" for r in stored.limit(300).collect())])
+    batches = [(pa.array(range(len(texts))), texts), (pa.array([], pa.int64()), texts[:0])]
+    whole = pa.concat_arrays(piece_encoder(model, 0.1)(iter(batches)))
+    monkeypatch.setattr(piece_coding, "BLOCK_BYTES", 5000)
+    monkeypatch.setattr(piece_coding, "KNOWN_BYTES", 50_000)
+    parts, kept = [], []
+    for part in piece_encoder(model, 0.1)(iter(batches)):
+        parts.append(part)
+        kept.append(known_units(model, 0.1).nbytes)
+    longest = max(len(t.as_py().encode()) for t in texts)
+    assert max(len(p.field("piece_ids").flatten()) for p in parts) <= max(5000, longest)
+    assert max(kept[1:]) < 50_000 + 100 * max(5000, longest)
+    assert len(parts) > 10 and pa.concat_arrays(parts).equals(whole)
+    assert len(whole) == len(texts) and all(whole.field("decoded_equal").to_pylist())
